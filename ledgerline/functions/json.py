@@ -27,12 +27,20 @@ def _path(key: str) -> str:
 
 
 def json_value(text: Column) -> Column:
-    """The variant of `text` when the whole text is one JSON value, else NULL."""
+    """The variant of `text` when the whole text is one JSON value, else NULL.
+
+    Inside `[...]` a text can still close the bracket itself (`{..}] junk`), and
+    the parser would stop there. Such a text holds a `]`, and it cannot also
+    parse as the value of `{"v": ...}`, where a stray `]` is an error; only texts
+    holding a `]` pay for that second parse.
+    """
     wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
     single = F.try_variant_get(wrapped, "$[0]", "variant").isNotNull() & F.try_variant_get(
         wrapped, "$[1]", "variant"
     ).isNull()
-    return F.when(single, F.try_variant_get(wrapped, "$[0]", "variant"))
+    in_object = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}"))).isNotNull()
+    whole = F.when(F.instr(text, "]") > 0, in_object).otherwise(F.lit(True))
+    return F.when(single & whole, F.try_variant_get(wrapped, "$[0]", "variant"))
 
 
 def json_object(text: Column) -> Column:
