@@ -49,6 +49,18 @@ def json_object(text: Column) -> Column:
     return F.when(is_object(value), value)
 
 
+def decoded_once(value: Column) -> Column:
+    """`value`, computed once per row even when later filters read fields of it.
+
+    Catalyst pushes a filter below the projection that decodes a line and inlines
+    the decode into the filter, where common subexpressions are not shared, so
+    every field test would re-parse the text. A nondeterministic identity is a
+    projection filters cannot be pushed through; apply raw-column filters (such
+    as a dataset or line range) before decoding so they still reach the scan.
+    """
+    return F.when(F.spark_partition_id() >= 0, value)
+
+
 def is_object(value: Column) -> Column:
     return F.coalesce(F.schema_of_variant(value).startswith("OBJECT"), F.lit(False))
 

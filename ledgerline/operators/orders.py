@@ -45,7 +45,7 @@ def decode_lines(lines: DataFrame, line_col: str = "line", keep: tuple[str, ...]
     """
     keep = tuple(c for c in (keep if keep is not None else lines.columns) if c != line_col)
     line = F.col(line_col)
-    obj = J.json_object(line)
+    obj = J.decoded_once(J.json_object(line))
     staged = lines.select(
         *keep,
         line.alias(line_col),
