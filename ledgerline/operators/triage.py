@@ -57,7 +57,7 @@ def decode_responses(responses: DataFrame) -> DataFrame:
     return decode_spans(responses.select("response_id", "response")).select("response_id", "decoded_by", "top_type")
 
 
-def assess(df: DataFrame, keep: tuple[str, ...], text_col: str = "response") -> DataFrame:
+def assess(df: DataFrame, keep: tuple[str, ...], text_col: str = "response", keep_text: bool = False) -> DataFrame:
     """Validated assessment fields and `reject_reason` for every row of `df`."""
     decoded = decode_spans(df.select(*keep, text_col), text_col)
     value = F.col("_value")
@@ -86,6 +86,7 @@ def assess(df: DataFrame, keep: tuple[str, ...], text_col: str = "response") ->
     valid = F.col("reject_reason").isNull()
     return with_reason.select(
         *keep,
+        *([text_col] if keep_text else []),
         *[F.when(valid, F.col(f"_{f}")).alias(f) for f in ASSESSMENT_FIELDS],
         "reject_reason",
     )
@@ -117,7 +118,7 @@ def team_message(team: Column, summary: Column) -> Column:
 def team_messages(assessments: DataFrame, key: str = "response_id",
                   routes: dict[str, str] = DEFAULT_ROUTES) -> DataFrame:
     keys = [key, "ticket_id"] if key != "ticket_id" else ["ticket_id"]
-    valid = with_route(assessments.where(F.col("reject_reason").isNull()), routes)
+    valid = with_route(assessments.where(F.col("reject_reason").isNull()).drop("route"), routes)
     return valid.select(*keys, "route", team_message(F.col("owning_team"), F.col("summary")).alias("message"))
 
 
