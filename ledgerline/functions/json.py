@@ -45,8 +45,9 @@ def json_value(text: Column) -> Column:
 
 def json_object(text: Column) -> Column:
     """The variant of `text` when, apart from JSON white space, it is exactly one JSON object."""
-    value = json_value(text)
-    return F.when(is_object(value), value)
+    # A text that is exactly one JSON value is an object when it opens with a brace;
+    # testing the text avoids walking the decoded object's fields.
+    return F.when(text.rlike(r"^[ \t\n\r]*\{"), json_value(text))
 
 
 def decoded_once(value: Column) -> Column:
