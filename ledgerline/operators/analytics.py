@@ -96,3 +96,28 @@ def revenue_percentiles(curated: DataFrame, accuracy: int = 10000) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("n"), pct.alias("_p"))
         .select("dataset_id", "n", F.col("_p")[0].alias("p50"), F.col("_p")[1].alias("p90"), F.col("_p")[2].alias("p99"))
     )
+
+
+def backdated_orders(curated: DataFrame, days: int = 30, accuracy: int = 10000) -> DataFrame:
+    """Curated orders dated more than `days` before their dataset's median order time.
+
+    Mis-dated or very late records land in the wrong day's revenue; this lists
+    them with how far back they sit. The median is approximate (one small
+    sketch per dataset); the join is against one row per dataset.
+    """
+    micros = F.unix_micros("order_ts")
+    medians = (
+        curated.where(F.col("order_ts").isNotNull())
+        .groupBy("dataset_id")
+        .agg(F.percentile_approx(micros, 0.5, accuracy).alias("_median"))
+    )
+    j = curated.where(F.col("order_ts").isNotNull()).join(medians, "dataset_id")
+    behind = (F.col("_median") - micros) / F.lit(MICROS_PER_DAY)
+    return j.where(behind > F.lit(days)).select(
+        "dataset_id",
+        "order_id",
+        "customer_id",
+        "order_ts",
+        F.timestamp_micros(F.col("_median")).alias("dataset_median_ts"),
+        behind.cast("double").alias("days_before_median"),
+    )

@@ -80,3 +80,7 @@ def approx_distinct_customers(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def revenue_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.revenue_percentiles(O.curate_orders_with_dataset(_lines(spark, tables_dir)))
+
+
+def backdated_orders(spark: SparkSession, tables_dir: str, days: int = 30) -> DataFrame:
+    return A.backdated_orders(O.curate_orders_with_dataset(_lines(spark, tables_dir)), days)

@@ -2,7 +2,11 @@
 
 import pytest
 
+from pyspark.sql import functions as F
+
+from ledgerline.operators import orders as O
 from ledgerline.operators.order_sql import RAW_ORDERS_CTE
+from ledgerline.sources.tables import read_table
 from ledgerline.plans import orders, triage
 
 from .oracle import duckdb_rows
@@ -54,3 +58,16 @@ def test_latency_percentiles_ranks(spark, sf):
         assert r.n == len(vals[r.model])
         for q, x in ((0.5, r.p50), (0.95, r.p95), (0.99, r.p99)):
             assert _rank_ok(vals[r.model], x, q)
+
+
+def test_backdated_orders_against_their_median(spark, sf):
+    rows = orders.backdated_orders(spark, sf).collect()
+    assert rows, "the test tables hold back-dated orders"
+    for r in rows:
+        assert (r.dataset_median_ts - r.order_ts).total_seconds() / 86400 > 30
+        assert abs(r.days_before_median - (r.dataset_median_ts - r.order_ts).total_seconds() / 86400) < 1e-6
+    medians = {r.dataset_id: r.dataset_median_ts for r in rows}
+    c = O.curate_orders_with_dataset(read_table(spark, sf, "order_lines")).where(F.col("order_ts").isNotNull())
+    for ds, med in medians.items():
+        expected = c.where((F.col("dataset_id") == ds) & (F.col("order_ts") < F.lit(med) - F.expr("INTERVAL 30 DAYS"))).count()
+        assert expected == sum(1 for r in rows if r.dataset_id == ds)
