@@ -2,7 +2,9 @@
 
 `try_parse_json` stops after the first value and ignores what follows it, so a
 text is decoded inside square brackets: it is exactly one JSON value only when
-the bracketed text is an array of exactly one element.
+the bracketed text is an array of exactly one element. The decoded value is kept
+in that one-element array (a "boxed" value) and fields are read by path under
+`$[0]`, which avoids copying the object out of the array for every row.
 """
 
 from __future__ import annotations
@@ -16,35 +18,37 @@ JSON_SPACE = "[ \\t\\n\\r]"
 INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 NUMBER_PATTERN = "^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
 
+ROOT = "$[0]"
 
-def trim_json_space(text: Column) -> Column:
-    return F.regexp_replace(text, f"^{JSON_SPACE}+|{JSON_SPACE}+$", "")
 
+def child(path: str, key: str) -> str:
+    escaped = key.replace("\\", "\\\\").replace("'", "\\'")
+    return f"{path}['{escaped}']"
 
-def _path(key: str) -> str:
-    escaped = key.replace("'", "\\'")
-    return f"$['{escaped}']"
+
+def box(text: Column) -> Column:
+    """Parses `[text]`; NULL when that is not valid JSON."""
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
 
 
 def json_value(text: Column) -> Column:
-    """The variant of `text` when the whole text is one JSON value, else NULL.
+    """The boxed value of `text` when the whole text is one JSON value, else NULL.
 
     Inside `[...]` a text can still close the bracket itself (`{..}] junk`), and
     the parser would stop there. Such a text holds a `]`, and it cannot also
     parse as the value of `{"v": ...}`, where a stray `]` is an error; only texts
     holding a `]` pay for that second parse.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    single = F.try_variant_get(wrapped, "$[0]", "variant").isNotNull() & F.try_variant_get(
-        wrapped, "$[1]", "variant"
-    ).isNull()
+    boxed = box(text)
+    # `[text]` holds an element unless the text is blank; a second element means two values.
+    single = text.rlike(r"[^ \t\n\r]") & F.try_variant_get(boxed, "$[1]", "variant").isNull()
     in_object = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}"))).isNotNull()
     whole = F.when(F.instr(text, "]") > 0, in_object).otherwise(F.lit(True))
-    return F.when(single & whole, F.try_variant_get(wrapped, "$[0]", "variant"))
+    return F.when(boxed.isNotNull() & single & whole, boxed)
 
 
 def json_object(text: Column) -> Column:
-    """The variant of `text` when, apart from JSON white space, it is exactly one JSON object."""
+    """The boxed value of `text` when, apart from JSON white space, it is exactly one JSON object."""
     # A text that is exactly one JSON value is an object when it opens with a brace;
     # testing the text avoids walking the decoded object's fields.
     return F.when(text.rlike(r"^[ \t\n\r]*\{"), json_value(text))
@@ -62,41 +66,57 @@ def decoded_once(value: Column) -> Column:
     return F.when(F.spark_partition_id() >= 0, value)
 
 
-def is_object(value: Column) -> Column:
-    return F.coalesce(F.schema_of_variant(value).startswith("OBJECT"), F.lit(False))
-
+def at(boxed: Column, path: str) -> Column:
+    """The variant at `path`, or NULL when absent."""
+    return F.try_variant_get(boxed, path, "variant")
 
-def field(value: Column, key: str) -> Column:
-    """The variant under `key`, or NULL when the key is absent."""
-    return F.try_variant_get(value, _path(key), "variant")
 
-
-def value_kind(value: Column) -> Column:
-    """Kind of a variant: object, array, string, number, boolean or null (JSON null); NULL for NULL."""
-    s = F.schema_of_variant(value)
+def kind(schema: Column) -> Column:
+    """object, array, string, number, boolean or null (JSON null) for a variant schema string."""
     return (
-        F.when(s.startswith("OBJECT"), F.lit("object"))
-        .when(s.startswith("ARRAY"), F.lit("array"))
-        .when(s == "STRING", F.lit("string"))
-        .when(s.rlike(NUMBER_PATTERN), F.lit("number"))
-        .when(s == "BOOLEAN", F.lit("boolean"))
-        .when(s == "VOID", F.lit("null"))
+        F.when(schema.startswith("OBJECT"), F.lit("object"))
+        .when(schema.startswith("ARRAY"), F.lit("array"))
+        .when(schema == "STRING", F.lit("string"))
+        .when(schema.rlike(NUMBER_PATTERN), F.lit("number"))
+        .when(schema == "BOOLEAN", F.lit("boolean"))
+        .when(schema == "VOID", F.lit("null"))
     )
 
 
-def string_field(value: Column, key: str) -> Column:
-    """A JSON string under `key`; numbers, booleans, nulls and nesting give NULL."""
-    v = field(value, key)
+def value_kind(boxed: Column) -> Column:
+    """Kind of the boxed value; NULL for NULL."""
+    return kind(F.regexp_extract(F.schema_of_variant(boxed), r"^ARRAY<(.*)>$", 1))
+
+
+def is_object_at(boxed: Column, path: str = ROOT) -> Column:
+    return F.coalesce(F.schema_of_variant(at(boxed, path)).startswith("OBJECT"), F.lit(False))
+
+
+def string_at(boxed: Column, path: str) -> Column:
+    """A JSON string at `path`; numbers, booleans, nulls and nesting give NULL."""
+    v = at(boxed, path)
     return F.when(F.schema_of_variant(v) == "STRING", F.try_variant_get(v, "$", "string"))
 
 
-def integer_field(value: Column, key: str) -> Column:
-    """A JSON integer under `key` as bigint; 2.5, "2" and out-of-range numbers give NULL."""
-    v = field(value, key)
+def integer_at(boxed: Column, path: str) -> Column:
+    """A JSON integer at `path` as bigint; 2.5, "2" and out-of-range numbers give NULL."""
+    v = at(boxed, path)
     return F.when(F.schema_of_variant(v).isin(*INTEGER_TYPES), F.try_variant_get(v, "$", "bigint"))
 
 
-def number_field(value: Column, key: str) -> Column:
-    """Any JSON number under `key` as double; quoted numbers give NULL."""
-    v = field(value, key)
+def number_at(boxed: Column, path: str) -> Column:
+    """Any JSON number at `path` as double; quoted numbers give NULL."""
+    v = at(boxed, path)
     return F.when(F.schema_of_variant(v).rlike(NUMBER_PATTERN), F.try_variant_get(v, "$", "double"))
+
+
+def string_field(boxed: Column, key: str) -> Column:
+    return string_at(boxed, child(ROOT, key))
+
+
+def integer_field(boxed: Column, key: str) -> Column:
+    return integer_at(boxed, child(ROOT, key))
+
+
+def number_field(boxed: Column, key: str) -> Column:
+    return number_at(boxed, child(ROOT, key))

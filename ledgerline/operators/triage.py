@@ -35,7 +35,7 @@ def extract_object_spans(responses: DataFrame) -> DataFrame:
 
 
 def decode_spans(df: DataFrame, text_col: str = "response") -> DataFrame:
-    """Adds `_value` (variant), `decoded_by` and `top_type` for the span of `text_col`.
+    """Adds `_value` (the boxed variant), `decoded_by` and `top_type` for the span of `text_col`.
 
     Spark decodes strict JSON; the fallback UDF is handed NULL for those rows,
     so Python only works on the spans Spark could not read.
@@ -47,7 +47,7 @@ def decode_spans(df: DataFrame, text_col: str = "response") -> DataFrame:
     strict = F.col("_strict").isNotNull()
     return staged.select(
         *[c for c in df.columns],
-        F.when(strict, F.col("_strict")).otherwise(F.try_parse_json(F.col("_fb.value_json"))).alias("_value"),
+        F.when(strict, F.col("_strict")).otherwise(J.box(F.col("_fb.value_json"))).alias("_value"),
         F.when(strict, F.lit("json")).otherwise(F.col("_fb.decoded_by")).alias("decoded_by"),
         F.when(strict, J.value_kind(F.col("_strict"))).otherwise(F.col("_fb.top_type")).alias("top_type"),
     )
@@ -61,15 +61,19 @@ def assess(df: DataFrame, keep: tuple[str, ...], text_col: str = "response", kee
     """Validated assessment fields and `reject_reason` for every row of `df`."""
     decoded = decode_spans(df.select(*keep, text_col), text_col)
     value = F.col("_value")
-    inner = J.field(value, "parameters")
-    use_inner = (F.col("top_type") == "object") & J.is_object(inner)
-    payload = F.when(use_inner, inner).otherwise(value)
+    inner_path = J.child(J.ROOT, "parameters")
+    is_obj = F.col("top_type") == "object"
+    use_inner = is_obj & J.is_object_at(value, inner_path)
+
+    def read(f: str) -> Column:
+        return F.when(use_inner, J.string_at(value, J.child(inner_path, f))).otherwise(J.string_field(value, f))
+
     staged = decoded.select(
         *keep,
         text_col,
         "decoded_by",
-        F.coalesce(J.is_object(payload), F.lit(False)).alias("_is_obj"),
-        *[J.string_field(payload, f).alias(f"_{f}") for f in ASSESSMENT_FIELDS],
+        F.coalesce(is_obj, F.lit(False)).alias("_is_obj"),
+        *[read(f).alias(f"_{f}") for f in ASSESSMENT_FIELDS],
     )
     all_strings = F.lit(True)
     for f in ASSESSMENT_FIELDS:
