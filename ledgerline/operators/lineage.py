@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerline.sources.files import checkpointed
+
 EVENT_IDENTITY = ("event_type", "event_time", "run", "job", "inputs", "outputs")
 TERMINAL = ("COMPLETE", "FAIL")
 
@@ -94,7 +96,7 @@ def lineage_edges(events: DataFrame) -> DataFrame:
 
 def _checkpointed(df: DataFrame) -> DataFrame:
     """Cuts the plan with a reliable checkpoint in the session's checkpoint folder."""
-    return df.checkpoint(eager=True)
+    return checkpointed(df)
 
 
 def lineage_upstream_closure(edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:

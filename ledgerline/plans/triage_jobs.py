@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ledgerline.operators import triage as T
 from ledgerline.operators.inference import TRIAGE_SYSTEM_PROMPT, ModelFactory, generate_text
 from ledgerline.schemas import DEFAULT_TICKET
+from ledgerline.sources.files import checkpointed
 
 
 def deliver(parsed: DataFrame, out_root: str, key: str = "response_id", text_col: str = "response") -> None:
@@ -28,7 +29,7 @@ def deliver(parsed: DataFrame, out_root: str, key: str = "response_id", text_col
 
 def team_queues_run(spark: SparkSession, responses: DataFrame, out_root: str) -> DataFrame:
     """Parses every stored response once, delivers the three tables, returns the queue rows."""
-    parsed = T.assess(responses, ("response_id", "ticket_id"), "response", keep_text=True).checkpoint(eager=True)
+    parsed = checkpointed(T.assess(responses, ("response_id", "ticket_id"), "response", keep_text=True))
     deliver(parsed, out_root)
     return spark.read.parquet(f"{out_root}/queue").select("response_id", "ticket_id", "route", "message")
 
@@ -52,6 +53,6 @@ def triage_tickets(
     answers.write.mode("overwrite").parquet(f"{out_root}/responses")
     stored = spark.read.parquet(f"{out_root}/responses")
     parsed = T.with_route(T.assess(stored, ("ticket_id", "error"), "response", keep_text=True))
-    full = parsed.checkpoint(eager=True)
+    full = checkpointed(parsed)
     deliver(full, out_root, key="ticket_id")
     return full.select("ticket_id", "response", "error", *T.ASSESSMENT_FIELDS, "reject_reason", "route")

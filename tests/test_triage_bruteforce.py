@@ -57,3 +57,56 @@ def test_parse_matches_python(spark, request, folder):
     mismatches = [(r["response_id"], r["response"], got[r["response_id"]], expected(r["response"]))
                   for r in rows if got[r["response_id"]] != expected(r["response"])]
     assert not mismatches, mismatches[:5]
+
+
+ROUTES = {"platform": "handle_platform_ticket", "spark": "handle_spark_ticket", "lineage": "handle_lineage_ticket"}
+
+
+def _tables(tables):
+    responses = pq.read_table(os.path.join(tables, "responses.parquet")).to_pylist()
+    tickets = pq.read_table(os.path.join(tables, "tickets.parquet")).to_pylist()
+    return tickets, responses
+
+
+@pytest.mark.parametrize("folder", ["sf", "odd"])
+def test_ticket_queries_match_python(spark, request, folder):
+    from ledgerline.plans import triage as P
+
+    tables = request.getfixturevalue(folder)
+    tickets, responses = _tables(tables)
+    by_ticket = {}
+    for r in responses:
+        by_ticket.setdefault(r["ticket_id"], []).append(r)
+
+    latest, backlog = {}, {}
+    for t in tickets:
+        rs = by_ticket.get(t["ticket_id"], [])
+        if rs:
+            last = max(rs, key=lambda r: (r["attempt"], r["response_id"]))
+            reason, fields = expected(last["response"])
+        else:
+            reason, fields = "no_response", None
+        route = ROUTES[fields[2]] if fields else None
+        latest[t["ticket_id"]] = (len(rs), reason, fields, route)
+        if not any(expected(r["response"])[0] is None for r in rs):
+            backlog[t["ticket_id"]] = (len(rs), reason if rs else "no_call")
+
+    got = {r.ticket_id: (r.attempts, r.reject_reason,
+                         None if r.reject_reason else (r.summary, r.priority, r.owning_team, r.reply), r.route)
+           for r in P.ticket_latest_assessment(spark, tables).collect()}
+    assert got == latest
+
+    got_backlog = {r.ticket_id: (r.attempts, r.last_reason) for r in P.triage_backlog(spark, tables).collect()}
+    assert got_backlog == backlog
+
+    counts = {}
+    for r in responses:
+        key = (r["model"], expected(r["response"])[0] or "valid")
+        counts[key] = counts.get(key, 0) + 1
+    assert {(r.model, r.outcome): r.responses for r in P.reject_reason_counts(spark, tables).collect()} == counts
+
+    teams = {}
+    for n, reason, fields, _ in latest.values():
+        if reason is None:
+            teams[(fields[2], fields[1])] = teams.get((fields[2], fields[1]), 0) + 1
+    assert {(r.owning_team, r.priority): r.tickets for r in P.priority_by_team(spark, tables).collect()} == teams
