@@ -78,3 +78,46 @@ def delete_own_folder(spark: SparkSession, path: str) -> None:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+
+
+def scan_output_folders(spark: SparkSession, datasets: DataFrame) -> DataFrame:
+    """Rows shaped like the output file listing, read from the datasets' curated folders.
+
+    Uses the `binaryFile` source with only path, length and modification time
+    selected, so file contents are never read; listing runs on the cluster when
+    there are many folders. Missing folders are skipped. Spark's file sources
+    leave out hidden names (starting with `_` or `.`, such as `_SUCCESS` and
+    checksums) and zero-length files, so this listing suits the output state
+    of a folder, not an audit of its leftovers.
+    """
+    folders = datasets.where(F.col("output_exists")).select("dataset_id", "output_path")
+    paths = [r.output_path for r in folders.select("output_path").distinct().collect()]
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    present = []
+    for p in paths:
+        hp = jvm.org.apache.hadoop.fs.Path(p)
+        if hp.getFileSystem(conf).exists(hp):
+            present.append(p)
+    schema = "path string, dataset_id string, file_name string, size_bytes long, modified_at timestamp"
+    if not present:
+        return spark.createDataFrame([], schema)
+    found = (
+        spark.read.format("binaryFile")
+        .option("recursiveFileLookup", "true")
+        .load(present)
+        .select(
+            F.regexp_replace(F.col("path"), "^file:(//)?", "").alias("path"),
+            F.col("length").alias("size_bytes"),
+            F.col("modificationTime").alias("modified_at"),
+        )
+    )
+    roots = folders.select("dataset_id", F.regexp_replace("output_path", "/+$", "").alias("_root"))
+    j = found.join(roots, F.col("path").startswith(F.concat(F.col("_root"), F.lit("/"))))
+    return j.select(
+        "path",
+        "dataset_id",
+        F.expr("substring(path, length(_root) + 2)").alias("file_name"),
+        "size_bytes",
+        "modified_at",
+    )

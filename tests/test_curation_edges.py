@@ -137,3 +137,27 @@ def test_metric_laws_and_partitioning(spark, items, parts):
     else:
         assert a.total_revenue is None
     assert df.where(F.lit(True)).count() == len(items)
+
+
+def test_written_folder_reads_as_ready(spark, scratch):
+    from ledgerline.operators import inspection as I
+    from ledgerline.sources.files import scan_output_folders
+
+    raw = os.path.join(scratch, "raw")
+    os.makedirs(raw)
+    with open(os.path.join(raw, "orders.jsonl"), "w", encoding="utf-8") as fh:
+        fh.write("\n".join(json.dumps(o) for o in SAMPLE) + "\n")
+    out = os.path.join(scratch, "curated")
+    run_curation(spark, raw, out, os.path.join(scratch, "m.json"), "ds")
+    datasets = spark.createDataFrame(
+        [("ds", out, True), ("gone", os.path.join(scratch, "missing"), False), ("empty", os.path.join(scratch, "nothing"), True)],
+        "dataset_id string, output_path string, output_exists boolean",
+    )
+    listing = scan_output_folders(spark, datasets)
+    status = {r.dataset_id: r for r in I.output_status(datasets, I.list_output_parts(listing)).collect()}
+    assert status["ds"].state == "ready" and status["ds"].parts >= 1
+    assert all(n.startswith("part-") and n.endswith(".parquet") for n in status["ds"].first_parts)
+    assert status["gone"].state == "missing" and status["empty"].state == "no_parts"
+    hygiene = {r.dataset_id: r for r in I.output_folder_hygiene(datasets, listing).collect()}
+    assert hygiene["ds"].parts == status["ds"].parts and hygiene["ds"].write_ids == 1
+    assert hygiene["empty"].files == 0
