@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions import json as J
 from ledgerline.functions.responses import default_text
+from ledgerline.operators.inference import summary_prompt_column
 from ledgerline.schemas import DEFAULT_QUESTION, PREFLIGHT_PREVIEW_CHARS, QUESTION_PREVIEW_CHARS, SUMMARY_HEADING
 
 METRIC_FIELDS = ("input_rows", "curated_rows", "high_value_orders", "total_revenue")
@@ -182,45 +183,34 @@ def run_summary_context(status: DataFrame, latest: DataFrame, previews: DataFram
 
 
 def summary_prompts(notes: DataFrame, context: DataFrame | None = None) -> DataFrame:
-    """Heading line, then the pre-flight note (empty when none), then the run's state and metrics."""
-    base = notes.select("dataset_id", F.coalesce(F.col("note"), F.lit("")).alias("note"))
+    """Heading line, then the pre-flight note (empty when none); with `context`, then the run's facts."""
     if context is None:
+        base = notes.select("dataset_id", F.coalesce(F.col("note"), F.lit("")).alias("note"))
         return base.select("dataset_id", F.concat(F.lit(SUMMARY_HEADING), F.col("note")).alias("prompt"))
-    joined = context.join(base, "dataset_id", "left")
-    facts = F.to_json(
-        F.struct("state", "parts", "first_parts", "has_metrics", *METRIC_FIELDS), {"ignoreNullFields": "false"}
-    )
-    prompt = F.concat(
-        F.lit(SUMMARY_HEADING), F.coalesce(F.col("note"), F.lit("")), F.lit("\n\nRun facts: "), facts
-    )
-    return joined.select("dataset_id", prompt.alias("prompt"))
+    joined = context.join(notes.select("dataset_id", "note"), "dataset_id", "left")
+    return joined.select("dataset_id", summary_prompt_column().alias("prompt"))
 
 
 def metrics_drift(latest: DataFrame, actual: DataFrame) -> DataFrame:
-    """Stored against recomputed metrics for datasets whose stored document reads."""
-    stored = latest.where(F.col("parse_ok")).select("dataset_id", *[F.col(f).alias(f"stored_{f}") for f in METRIC_FIELDS])
+    """Stored against recomputed metrics for datasets whose stored document reads.
+
+    Counts must be equal (a missing stored count never matches) and revenues
+    both NULL or within half a cent. Datasets without raw lines count as zero.
+    """
+    stored = latest.where(F.col("parse_ok")).select(
+        "dataset_id", *[F.col(f).alias(f"stored_{f}") for f in METRIC_FIELDS]
+    )
     fresh = actual.select("dataset_id", *[F.col(f).alias(f"actual_{f}") for f in METRIC_FIELDS])
     j = stored.join(fresh, "dataset_id", "left")
-    counts = ("input_rows", "curated_rows", "high_value_orders")
-    cols = []
-    same = F.lit(True)
-    for f in counts:
-        a = F.coalesce(F.col(f"actual_{f}"), F.lit(0)).cast("long")
-        cols += [F.col(f"stored_{f}"), a.alias(f"actual_{f}")]
-        same = same & F.coalesce(F.col(f"stored_{f}") == a, F.lit(False))
+    cols, same = [], F.lit(True)
+    for f in ("input_rows", "curated_rows", "high_value_orders"):
+        s_col, a_col = F.col(f"stored_{f}"), F.coalesce(F.col(f"actual_{f}"), F.lit(0)).cast("long")
+        cols += [s_col.alias(f"stored_{f}"), a_col.alias(f"actual_{f}")]
+        same = same & F.coalesce(s_col == a_col, F.lit(False))
     sr, ar = F.col("stored_total_revenue"), F.col("actual_total_revenue")
     revenue_same = (sr.isNull() & ar.isNull()) | F.coalesce(F.abs(sr - ar) <= F.lit(0.005), F.lit(False))
-    return j.select(
-        "dataset_id",
-        *cols[:2], *cols[2:4], *cols[4:6],
-        sr.alias("stored_total_revenue"),
-        ar.alias("actual_total_revenue"),
-        (same & revenue_same).alias("matches"),
-    ).select(
-        "dataset_id", "stored_input_rows", "actual_input_rows", "stored_curated_rows", "actual_curated_rows",
-        "stored_high_value_orders", "actual_high_value_orders", "stored_total_revenue", "actual_total_revenue",
-        "matches",
-    )
+    return j.select("dataset_id", *cols, sr.alias("stored_total_revenue"), ar.alias("actual_total_revenue"),
+                    (same & revenue_same).alias("matches"))
 
 
 def merge_metrics(store: DataFrame, fresh: DataFrame) -> DataFrame:
