@@ -110,6 +110,31 @@ def number_at(boxed: Column, path: str) -> Column:
     return F.when(F.schema_of_variant(v).rlike(NUMBER_PATTERN), F.try_variant_get(v, "$", "double"))
 
 
+def fields_struct(boxed: Column, keys: tuple[str, ...]) -> Column:
+    """The values under `keys` of a boxed object as a struct of variants, in one lookup.
+
+    Key matching is exact; an absent key gives NULL and a JSON null gives a
+    variant whose kind is `null`.
+    """
+    ddl = ",".join(f"`{k}`:variant" for k in keys)
+    return F.try_variant_get(boxed, ROOT, f"struct<{ddl}>")
+
+
+def string_value(v: Column) -> Column:
+    """A variant that holds a JSON string, as a string; other kinds give NULL."""
+    return F.when(F.schema_of_variant(v) == "STRING", F.try_variant_get(v, "$", "string"))
+
+
+def integer_value(v: Column) -> Column:
+    """A variant that holds a JSON integer, as bigint; 2.5, "2" and out-of-range numbers give NULL."""
+    return F.when(F.schema_of_variant(v).isin(*INTEGER_TYPES), F.try_variant_get(v, "$", "bigint"))
+
+
+def number_value(v: Column) -> Column:
+    """A variant that holds any JSON number, as double; quoted numbers give NULL."""
+    return F.when(F.schema_of_variant(v).rlike(NUMBER_PATTERN), F.try_variant_get(v, "$", "double"))
+
+
 def string_field(boxed: Column, key: str) -> Column:
     return string_at(boxed, child(ROOT, key))
 

@@ -24,15 +24,17 @@ LINE_KEYS = ("dataset_id", "file_path", "line_no")
 RAW_FIELD_NAMES = tuple(n for n, _ in RAW_ORDER_FIELDS)
 
 
-def _raw_fields(obj: Column) -> list[Column]:
+def _raw_fields(values: Column) -> list[Column]:
+    """Typed raw fields from the struct of variants that `fields_struct` reads."""
     out = []
     for name, dtype in RAW_ORDER_FIELDS:
+        v = values[name]
         if dtype.typeName() == "string":
-            out.append(J.string_field(obj, name).alias(name))
+            out.append(J.string_value(v).alias(name))
         elif dtype.typeName() == "long":
-            out.append(J.integer_field(obj, name).alias(name))
+            out.append(J.integer_value(v).alias(name))
         else:
-            out.append(J.number_field(obj, name).alias(name))
+            out.append(J.number_value(v).alias(name))
     return out
 
 
@@ -52,12 +54,14 @@ def decode_lines(lines: DataFrame, line_col: str = "line", keep: tuple[str, ...]
         is_blank(line).alias("blank"),
         obj.alias("_obj"),
     )
-    return staged.select(
+    values = J.decoded_once(J.fields_struct(F.col("_obj"), RAW_FIELD_NAMES))
+    with_values = staged.select(*keep, line_col, "blank", F.col("_obj").isNull().alias("_bad"), values.alias("_v"))
+    return with_values.select(
         *keep,
         line_col,
         "blank",
-        (~F.col("blank") & F.col("_obj").isNull()).alias("malformed"),
-        *_raw_fields(F.col("_obj")),
+        (~F.col("blank") & F.col("_bad")).alias("malformed"),
+        *_raw_fields(F.col("_v")),
     )
 
 
