@@ -69,3 +69,26 @@ def test_closure_matches_search_with_cycle(spark):
     got = {(r.dataset_uri, r.upstream_uri): r.hops for r in L.lineage_upstream_closure(L.lineage_edges(events)).collect()}
     want = {(f"file://{d}", f"file://{u}"): h for (d, u), h in bfs_closure(pairs).items()}
     assert got == want
+
+
+def test_emitted_curation_events_cover_declared_edges(spark):
+    runs = spark.createDataFrame(
+        [("r1", "ds-a", "/raw/a", "/cur/a", dt.datetime(2025, 1, 1), dt.datetime(2025, 1, 1, 1), True),
+         ("r2", "ds-a", "/raw/a", "/cur/a", dt.datetime(2025, 1, 2), dt.datetime(2025, 1, 2, 1), True),
+         ("r3", "ds-b", "/raw/b", "/cur/b", dt.datetime(2025, 1, 3), dt.datetime(2025, 1, 3, 1), False)],
+        "run_id string, dataset_id string, input_path string, output_path string, started_at timestamp, "
+        "ended_at timestamp, succeeded boolean",
+    )
+    events = L.curation_run_events(runs, "orders-curation", "tests")
+    assert events.count() == 6
+    edges = L.lineage_edges(events).collect()
+    by_pair = {(e.input_uri, e.output_uri): e.last_completed_at for e in edges}
+    assert by_pair == {("file:///raw/a", "file:///cur/a"): dt.datetime(2025, 1, 2, 1),
+                       ("file:///raw/b", "file:///cur/b"): None}
+    datasets = spark.createDataFrame([("ds-a", "/raw/a", "/cur/a"), ("ds-b", "/raw/b", "/cur/b"), ("ds-c", "/raw/c", "/cur/c")],
+                                     "dataset_id string, input_path string, output_path string")
+    cov = {r.dataset_id: (r.observed, r.last_completed_at) for r in
+           L.declared_lineage_coverage(datasets, L.lineage_edges(events)).collect()}
+    assert cov == {"ds-a": (True, dt.datetime(2025, 1, 2, 1)), "ds-b": (True, None), "ds-c": (False, None)}
+    states = {r.run_id: r.state for r in L.run_states(events).collect()}
+    assert states == {"r1": "COMPLETE", "r2": "COMPLETE", "r3": "FAIL"}
