@@ -92,3 +92,33 @@ def test_emitted_curation_events_cover_declared_edges(spark):
     assert cov == {"ds-a": (True, dt.datetime(2025, 1, 2, 1)), "ds-b": (True, None), "ds-c": (False, None)}
     states = {r.run_id: r.state for r in L.run_states(events).collect()}
     assert states == {"r1": "COMPLETE", "r2": "COMPLETE", "r3": "FAIL"}
+
+
+def test_impact_and_staleness_match_python(spark, sf):
+    edges = L.lineage_edges(spark.read.parquet(f"{sf}/lineage_events.parquet"))
+    rows = edges.collect()
+    closure = L.lineage_upstream_closure(edges)
+    pairs = {(r.dataset_uri, r.upstream_uri): r.hops for r in closure.collect()}
+    uris = {u for r in rows for u in (r.input_uri, r.output_uri) if u is not None}
+    want_impact = {}
+    for u in uris:
+        deps = [h for (d, up), h in pairs.items() if up == u]
+        want_impact[u] = (len(deps), max(deps) if deps else None)
+    got_impact = {r.uri: (r.downstream, r.max_hops) for r in L.lineage_downstream_impact(edges, closure).collect()}
+    assert got_impact == want_impact
+
+    built = {}
+    for r in rows:
+        if r.last_completed_at is not None:
+            built[r.output_uri] = max(built.get(r.output_uri, r.last_completed_at), r.last_completed_at)
+    want_stale = {}
+    for out, b in built.items():
+        inputs = {r.input_uri for r in rows if r.output_uri == out and r.input_uri in built}
+        if inputs:
+            newest = max(built[i] for i in inputs)
+            name = min(i for i in inputs if built[i] == newest)
+            if newest > b:
+                want_stale[out] = (b, name, newest)
+    got_stale = {r.output_uri: (r.built_at, r.newest_input_uri, r.newest_input_built_at)
+                 for r in L.stale_outputs(edges).collect()}
+    assert got_stale == want_stale

@@ -110,3 +110,67 @@ def test_ticket_queries_match_python(spark, request, folder):
         if reason is None:
             teams[(fields[2], fields[1])] = teams.get((fields[2], fields[1]), 0) + 1
     assert {(r.owning_team, r.priority): r.tickets for r in P.priority_by_team(spark, tables).collect()} == teams
+
+
+def _span(response):
+    if response is None:
+        return None
+    cleaned = response.strip(" \t\n\r\x0b\x0c")
+    if cleaned.startswith("```"):
+        cleaned = cleaned.strip("`")
+        if cleaned.lower().startswith("json"):
+            cleaned = cleaned[4:].strip(" \t\n\r\x0b\x0c")
+    m = re.search(r"\{.*\}", cleaned, re.DOTALL)
+    return m.group(0) if m else cleaned
+
+
+def _kind(v):
+    if isinstance(v, dict):
+        return "object"
+    if isinstance(v, (list, tuple)):
+        return "array"
+    if isinstance(v, (set, frozenset)):
+        return "set"
+    if isinstance(v, (str, bytes)):
+        return "string"
+    if isinstance(v, bool):
+        return "boolean"
+    if v is None:
+        return "null"
+    return "number"
+
+
+def _decode(span):
+    if span is None:
+        return None, None
+    try:
+        return "json", _kind(json.loads(span))
+    except ValueError:
+        try:
+            return "literal", _kind(ast.literal_eval(span))
+        except (ValueError, SyntaxError, TypeError, MemoryError, RecursionError):
+            return None, None
+
+
+@pytest.mark.parametrize("folder", ["sf", "odd"])
+def test_span_decode_route_match_python(spark, request, folder):
+    from ledgerline.plans import triage as P
+
+    tables = request.getfixturevalue(folder)
+    _, responses = _tables(tables)
+    spans = {r.response_id: r.span for r in P.extract_object_span(spark, tables).collect()}
+    assert spans == {r["response_id"]: _span(r["response"]) for r in responses}
+    decoded = {r.response_id: (r.decoded_by, r.top_type) for r in P.decode_responses(spark, tables).collect()}
+    assert decoded == {r["response_id"]: _decode(_span(r["response"])) for r in responses}
+
+    valid = {}
+    for r in responses:
+        reason, fields = expected(r["response"])
+        if reason is None:
+            valid[r["response_id"]] = (r["ticket_id"], fields)
+    routes = {r.response_id: (r.ticket_id, r.owning_team, r.priority, r.route) for r in P.route_tickets(spark, tables).collect()}
+    assert routes == {k: (t, f[2], f[1], ROUTES[f[2]]) for k, (t, f) in valid.items()}
+    msgs = {r.response_id: r.message for r in P.team_messages(spark, tables).collect()}
+    assert msgs == {k: f"{f[2].capitalize()} team handling: {f[0]}" for k, (t, f) in valid.items()}
+    replies = {r.response_id: r.reply for r in P.suggested_replies(spark, tables).collect()}
+    assert replies == {k: f[3] for k, (t, f) in valid.items()}
