@@ -121,3 +121,52 @@ def scan_output_folders(spark: SparkSession, datasets: DataFrame) -> DataFrame:
         "size_bytes",
         "modified_at",
     )
+
+
+def _read_head(path: str, n_chars: int) -> str:
+    """The first `n_chars` code points of a UTF-8 file, reading at most 4 bytes per character."""
+    import pyarrow.fs as pafs
+
+    if path.startswith("file:"):
+        fs, local = pafs.LocalFileSystem(), path[len("file:"):]
+        while local.startswith("//"):
+            local = local[1:]
+    else:
+        fs, local = pafs.FileSystem.from_uri(path)
+    with fs.open_input_stream(local) as fh:
+        data = fh.read(4 * n_chars)
+    return data.decode("utf-8", errors="ignore")[:n_chars]
+
+
+def raw_file_previews(spark: SparkSession, datasets: DataFrame, n_chars: int) -> DataFrame:
+    """First `n_chars` characters of each dataset's first raw file (least path), read from the files.
+
+    Files are listed without reading them; each chosen file is then read on an
+    executor only as far as the preview needs, so a large file costs a few
+    kilobytes. Datasets whose folder is missing or empty give no row.
+    """
+    import pandas as pd
+
+    folders = datasets.select("dataset_id", F.regexp_replace("input_path", "/+$", "").alias("folder"))
+    roots = [r.folder for r in folders.select("folder").distinct().collect()]
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    hadoop_path = jvm.org.apache.hadoop.fs.Path
+    present = [p for p in roots if hadoop_path(p).getFileSystem(conf).exists(hadoop_path(p))]
+    schema = "dataset_id string, path string, preview string"
+    if not present:
+        return spark.createDataFrame([], schema)
+    listing = spark.read.format("binaryFile").load(present).select(
+        F.col("path").alias("uri"), parent_folder(F.col("path")).alias("folder")
+    )
+    first = listing.join(folders, "folder").groupBy("dataset_id").agg(F.min("uri").alias("uri"))
+
+    def read(batches):
+        for pdf in batches:
+            yield pd.DataFrame({
+                "dataset_id": pdf["dataset_id"],
+                "path": [u[len("file:"):] if u.startswith("file:") else u for u in pdf["uri"]],
+                "preview": [_read_head(u, n_chars) for u in pdf["uri"]],
+            })
+
+    return first.mapInPandas(read, schema)

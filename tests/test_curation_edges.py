@@ -161,3 +161,26 @@ def test_written_folder_reads_as_ready(spark, scratch):
     hygiene = {r.dataset_id: r for r in I.output_folder_hygiene(datasets, listing).collect()}
     assert hygiene["ds"].parts == status["ds"].parts and hygiene["ds"].write_ids == 1
     assert hygiene["empty"].files == 0
+
+
+def test_file_previews_match_table_previews(spark, scratch):
+    from ledgerline.operators import inspection as I
+    from ledgerline.sources.files import raw_file_previews
+
+    rows = []
+    # Made-up raw files for the test: multi-byte text and a file longer than the preview.
+    contents = {"ds-a/b.jsonl": ["é" * 700, "ü" * 900], "ds-a/a.jsonl": ["short"], "ds-b/x.jsonl": ["漢字" * 1000]}
+    for rel, lines in contents.items():
+        path = os.path.join(scratch, rel)
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "w", encoding="utf-8") as fh:
+            fh.write("".join(line + "\n" for line in lines))
+        for i, line in enumerate(lines):
+            rows.append((rel.split("/")[0], path, i + 1, line))
+    datasets = spark.createDataFrame([("ds-a", os.path.join(scratch, "ds-a")), ("ds-b", os.path.join(scratch, "ds-b")),
+                                      ("ds-c", os.path.join(scratch, "ds-c"))], "dataset_id string, input_path string")
+    got = {r.dataset_id: (r.path, r.preview) for r in raw_file_previews(spark, datasets, 1200).collect()}
+    lines = spark.createDataFrame(rows, "dataset_id string, file_path string, line_no long, line string")
+    want = {r.dataset_id: (r.path, r.preview) for r in I.raw_text_preview(lines, 1200).collect()}
+    assert got == want
+    assert len(got["ds-b"][1]) == 1200 and got["ds-a"][1] == "short\n"
