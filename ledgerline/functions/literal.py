@@ -76,7 +76,9 @@ def decode_text(text: str | None):
     if kind == "unknown":
         return None
     try:
-        encoded = json.dumps(to_plain(value), allow_nan=False, ensure_ascii=False)
+        # ASCII with escapes: a decoded lone surrogate (from a `\ud800` escape) cannot
+        # travel back to the JVM as raw text, but its escape can.
+        encoded = json.dumps(to_plain(value), allow_nan=False, ensure_ascii=True)
     except (ValueError, TypeError, RecursionError):
         encoded = None
     return by, kind, encoded

@@ -85,3 +85,11 @@ def test_fence_and_span(spark):
     spans = {r.response_id: r.span for r in T.extract_object_spans(df).collect()}
     assert spans[1] == '{"a": 1}' and spans[2] == "no braces" and spans[3] is None
     assert json.loads(spans[1]) == {"a": 1}
+
+
+def test_lone_surrogate_escape_in_fallback(spark):
+    # NaN sends the answer to the Python decoder; the summary holds a lone surrogate escape.
+    text = '{"summary":"a\\ud800b","priority":"p2","owning_team":"lineage","reply":"r","x":NaN}'
+    df = spark.createDataFrame([(1, 1, text)], "response_id long, ticket_id long, response string")
+    (row,) = T.parse_assessments(df).collect()
+    assert row.reject_reason is None and row.owning_team == "lineage" and row.summary.startswith("a")
