@@ -122,3 +122,13 @@ def test_impact_and_staleness_match_python(spark, sf):
     got_stale = {r.output_uri: (r.built_at, r.newest_input_uri, r.newest_input_built_at)
                  for r in L.stale_outputs(edges).collect()}
     assert got_stale == want_stale
+
+
+def test_unencodable_answer_stays_in_its_row(spark):
+    def odd_model():
+        """Made up for the test: answers with a lone surrogate."""
+        return lambda system_prompt, prompt: "x\ud800y"
+
+    df = spark.createDataFrame([(1, "a"), (2, "b")], "k long, p string")
+    rows = INF.generate_text(df, ("k",), "p", "system", odd_model).collect()
+    assert len(rows) == 2 and all(r.error is None and r.response.startswith("x") for r in rows)
