@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,15 +35,62 @@ def write_curated_parquet(curated: DataFrame, path: str) -> None:
     curated.write.mode("overwrite").parquet(path)
 
 
-def write_metrics_json(metrics: DataFrame, path: str) -> None:
-    """Stores a run's metrics as one JSON object, replacing the earlier one; NULL revenue stays `null`."""
-    metrics.select(*METRICS_SCHEMA.fieldNames()).coalesce(1).write.mode("overwrite").option(
-        "ignoreNullFields", "false"
-    ).json(path)
+def metrics_document(record: dict) -> str:
+    """One indented JSON object with the five metrics keys; NULL revenue is written as null."""
+    return json.dumps({k: record.get(k) for k in METRICS_SCHEMA.fieldNames()}, indent=2)
+
+
+def write_metrics_document(spark: SparkSession, record: dict, path: str) -> None:
+    """Stores one run's metrics as a JSON document at `path`, replacing an earlier one.
+
+    The record is a single aggregate row, so it is written from the driver with
+    the cluster's file system client; parent folders are created as needed.
+    """
+    jvm = spark.sparkContext._jvm
+    target = jvm.org.apache.hadoop.fs.Path(path)
+    fs = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    out = fs.create(target, True)
+    try:
+        out.write(bytearray(metrics_document(record).encode("utf-8")))
+    finally:
+        out.close()
+
+
+def _write_local_or_remote(path: str, text: str) -> None:
+    import pyarrow.fs as pafs
+
+    if "://" in path and not path.startswith("file:"):
+        fs, target = pafs.FileSystem.from_uri(path)
+    else:
+        fs, target = pafs.LocalFileSystem(), path[len("file:"):] if path.startswith("file:") else path
+    parent = target.rsplit("/", 1)[0]
+    if parent:
+        fs.create_dir(parent, recursive=True)
+    with fs.open_output_stream(target) as fh:
+        fh.write(text.encode("utf-8"))
+
+
+def write_metrics_documents(metrics: DataFrame, path_col: str = "metrics_path") -> None:
+    """Writes one metrics document per row to the row's `path_col`, from the executors."""
+    import pandas as pd
+
+    fields = METRICS_SCHEMA.fieldNames()
+
+    def write(batches):
+        for pdf in batches:
+            for rec in pdf.to_dict("records"):
+                clean = {k: (None if pd.isna(rec[k]) else rec[k]) for k in fields}
+                for k in ("input_rows", "curated_rows", "high_value_orders"):
+                    if clean[k] is not None:
+                        clean[k] = int(clean[k])
+                _write_local_or_remote(rec[path_col], metrics_document(clean))
+            yield pd.DataFrame({"written": [len(pdf)]})
+
+    metrics.select(*fields, path_col).mapInPandas(write, "written long").write.format("noop").mode("overwrite").save()
 
 
 def read_metrics_json(spark: SparkSession, path: str) -> DataFrame:
-    """Reads stored metrics written by `write_metrics_json` (JSON Lines or an indented document)."""
+    """Reads stored metrics documents (indented or single-line JSON objects) under `path`."""
     return spark.read.schema(METRICS_SCHEMA).option("multiLine", "true").json(path)
 
 

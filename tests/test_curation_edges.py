@@ -115,8 +115,10 @@ def test_file_run_round_trip(spark, scratch):
         row = run_curation(spark, raw, out, met, "sample").first()
     assert (row.input_rows, row.curated_rows, row.high_value_orders, row.total_revenue) == (5, 5, 4, 624.0)
     assert spark.read.parquet(out).count() == 5
-    stored = spark.read.json(met).first()
-    assert stored.total_revenue == 624.0 and stored.output_path == out
+    with open(met, encoding="utf-8") as fh:
+        stored = json.load(fh)
+    assert stored == {"input_rows": 5, "curated_rows": 5, "high_value_orders": 4, "total_revenue": 624.0,
+                      "output_path": out}
 
 
 @settings(max_examples=6, deadline=None)
