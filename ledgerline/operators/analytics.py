@@ -121,3 +121,33 @@ def backdated_orders(curated: DataFrame, days: int = 30, accuracy: int = 10000)
         F.timestamp_micros(F.col("_median")).alias("dataset_median_ts"),
         behind.cast("double").alias("days_before_median"),
     )
+
+
+def customer_concentration(curated: DataFrame) -> DataFrame:
+    """Per dataset: customers, revenue, and how much of it the top customer brings.
+
+    A hot customer skews joins and groupings downstream; this reports it. Two
+    partial aggregations: (dataset, customer), then dataset. The top customer
+    has the highest revenue, ties going to the least customer_id; the share is
+    NULL unless the dataset's total revenue is positive.
+    """
+    per_customer = curated.groupBy("dataset_id", "customer_id").agg(
+        exact_revenue_sum(F.col("gross_revenue")).alias("revenue"), F.count(F.lit(1)).alias("orders")
+    )
+    ranked = per_customer.where(F.col("revenue").isNotNull())
+    order = F.struct((-F.col("revenue")).alias("r"), F.col("customer_id").alias("c"))
+    top = ranked.groupBy("dataset_id").agg(
+        F.min_by("customer_id", order).alias("top_customer_id"),
+        F.max("revenue").alias("top_customer_revenue"),
+    )
+    totals = per_customer.groupBy("dataset_id").agg(
+        F.count(F.lit(1)).alias("customers"),
+        F.sum("orders").alias("orders"),
+        exact_revenue_sum(F.col("revenue")).alias("total_revenue"),
+    )
+    j = totals.join(top, "dataset_id", "left")
+    share = F.when(F.col("total_revenue") > 0, F.col("top_customer_revenue") / F.col("total_revenue"))
+    return j.select(
+        "dataset_id", "customers", F.col("orders").cast("long"), "total_revenue", "top_customer_id",
+        "top_customer_revenue", share.alias("top_customer_share"),
+    )

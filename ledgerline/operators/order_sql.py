@@ -163,3 +163,22 @@ select dataset_id, rank, product, orders, total_revenue from (
   from s where total_revenue is not null
 ) where rank <= 5
 """
+
+CUSTOMER_CONCENTRATION_SQL = RAW_ORDERS_CTE + """
+, pc as (
+  select dataset_id, customer_id, sum(gross_revenue::decimal(38, 2))::double as revenue, count(*) as orders
+  from curated_all group by 1, 2
+), tot as (
+  select dataset_id, count(*)::bigint as customers, sum(orders)::bigint as orders,
+         sum(revenue::decimal(38, 2))::double as total_revenue
+  from pc group by 1
+), top as (
+  select dataset_id, customer_id as top_customer_id, revenue as top_customer_revenue from (
+    select *, row_number() over (partition by dataset_id order by revenue desc, encode(customer_id)) as rn
+    from pc where revenue is not null
+  ) where rn = 1
+)
+select t.dataset_id, t.customers, t.orders, t.total_revenue, p.top_customer_id, p.top_customer_revenue,
+       case when t.total_revenue > 0 then p.top_customer_revenue / t.total_revenue end as top_customer_share
+from tot t left join top p using (dataset_id)
+"""

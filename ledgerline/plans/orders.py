@@ -84,3 +84,7 @@ def revenue_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def backdated_orders(spark: SparkSession, tables_dir: str, days: int = 30) -> DataFrame:
     return A.backdated_orders(O.curate_orders_with_dataset(_lines(spark, tables_dir)), days)
+
+
+def customer_concentration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.customer_concentration(O.curate_orders_with_dataset(_lines(spark, tables_dir)))

@@ -21,6 +21,7 @@ CASES = [
     (P.customer_order_summary, S.CUSTOMER_ORDER_SUMMARY_SQL),
     (P.top_customers_by_revenue, S.TOP_CUSTOMERS_SQL),
     (P.top_products_by_dataset, S.TOP_PRODUCTS_SQL),
+    (P.customer_concentration, S.CUSTOMER_CONCENTRATION_SQL),
 ]
 
 
