@@ -25,6 +25,14 @@ def read_order_files(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def existing_paths(spark: SparkSession, paths: list[str]) -> list[str]:
+    """The paths that exist, checked with the cluster file system client (metadata only)."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    hadoop_path = jvm.org.apache.hadoop.fs.Path
+    return [p for p in paths if hadoop_path(p).getFileSystem(conf).exists(hadoop_path(p))]
+
+
 def parent_folder(file_path):
     """Folder of a file path, without a `file:` scheme prefix."""
     return F.regexp_replace(F.regexp_replace(file_path, "/[^/]*$", ""), "^file:(//)?", "")
@@ -140,13 +148,7 @@ def scan_output_folders(spark: SparkSession, datasets: DataFrame) -> DataFrame:
     """
     folders = datasets.where(F.col("output_exists")).select("dataset_id", "output_path")
     paths = [r.output_path for r in folders.select("output_path").distinct().collect()]
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    present = []
-    for p in paths:
-        hp = jvm.org.apache.hadoop.fs.Path(p)
-        if hp.getFileSystem(conf).exists(hp):
-            present.append(p)
+    present = existing_paths(spark, paths)
     schema = "path string, dataset_id string, file_name string, size_bytes long, modified_at timestamp"
     if not present:
         return spark.createDataFrame([], schema)
@@ -196,11 +198,7 @@ def raw_file_previews(spark: SparkSession, datasets: DataFrame, n_chars: int) ->
     import pandas as pd
 
     folders = datasets.select("dataset_id", F.regexp_replace("input_path", "/+$", "").alias("folder"))
-    roots = [r.folder for r in folders.select("folder").distinct().collect()]
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    hadoop_path = jvm.org.apache.hadoop.fs.Path
-    present = [p for p in roots if hadoop_path(p).getFileSystem(conf).exists(hadoop_path(p))]
+    present = existing_paths(spark, [r.folder for r in folders.select("folder").distinct().collect()])
     schema = "dataset_id string, path string, preview string"
     if not present:
         return spark.createDataFrame([], schema)

@@ -186,3 +186,23 @@ def test_file_previews_match_table_previews(spark, scratch):
     want = {r.dataset_id: (r.path, r.preview) for r in I.raw_text_preview(lines, 1200).collect()}
     assert got == want
     assert len(got["ds-b"][1]) == 1200 and got["ds-a"][1] == "short\n"
+
+
+def test_run_all_skips_datasets_without_raw_folder(spark, scratch):
+    from ledgerline.plans.curation import run_curation_all
+
+    raw = os.path.join(scratch, "raw", "ds-1")
+    os.makedirs(raw)
+    with open(os.path.join(raw, "a.jsonl"), "w", encoding="utf-8") as fh:
+        fh.write("\n".join(json.dumps(o) for o in SAMPLE) + "\n")
+    datasets = spark.createDataFrame(
+        [("ds-1", raw, os.path.join(scratch, "cur", "ds-1"), os.path.join(scratch, "met", "ds-1.json")),
+         ("ds-2", os.path.join(scratch, "raw", "ds-2"), os.path.join(scratch, "cur", "ds-2"),
+          os.path.join(scratch, "met", "ds-2.json"))],
+        "dataset_id string, input_path string, output_path string, metrics_path string",
+    )
+    out = {r.dataset_id: r for r in run_curation_all(spark, datasets).collect()}
+    assert set(out) == {"ds-1"} and out["ds-1"].curated_rows == 5 and out["ds-1"].total_revenue == 624.0
+    assert not os.path.exists(os.path.join(scratch, "cur", "ds-2"))
+    with open(os.path.join(scratch, "met", "ds-1.json"), encoding="utf-8") as fh:
+        assert json.load(fh)["high_value_orders"] == 4
