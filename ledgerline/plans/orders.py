@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerline.operators import analytics as A
 from ledgerline.operators import metrics as M
 from ledgerline.operators import orders as O
-from ledgerline.sources.tables import read_table
+from ledgerline.sources.tables import read_table, spread_for_cpu
 
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "order_lines")
+    return spread_for_cpu(read_table(spark, tables_dir, "order_lines"))
 
 
 def parse_order_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.operators import triage as T
-from ledgerline.sources.tables import read_table
+from ledgerline.sources.tables import read_table, spread_for_cpu
 
 
 def _responses(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "responses")
+    return spread_for_cpu(read_table(spark, tables_dir, "responses"))
 
 
 def strip_code_fence(spark: SparkSession, tables_dir: str) -> DataFrame:

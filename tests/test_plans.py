@@ -1,6 +1,8 @@
 """Physical plans keep the shape the jobs are designed for."""
 
+from ledgerline.operators import orders as O
 from ledgerline.plans import orders, triage
+from ledgerline.sources.tables import read_table, spread_for_cpu
 
 
 def plan_of(df):
@@ -8,7 +10,7 @@ def plan_of(df):
 
 
 def test_curation_has_no_shuffle_and_no_python(spark, sf):
-    plan = plan_of(orders.curate_orders(spark, sf))
+    plan = plan_of(O.curate_orders(read_table(spark, sf, "order_lines")))
     assert "Exchange" not in plan
     assert "Python" not in plan and "ArrowEval" not in plan
 
@@ -18,6 +20,14 @@ def test_curation_scan_reads_only_the_line(spark, sf):
     assert "ReadSchema: struct<line:string>" in plan
 
 
+def test_spread_only_for_coarse_scans(spark, sf):
+    lines = read_table(spark, sf, "order_lines")
+    cores = spark.sparkContext.defaultParallelism
+    assert spread_for_cpu(lines).rdd.getNumPartitions() >= min(cores, lines.rdd.getNumPartitions())
+    wide = lines.repartition(cores * 2)
+    assert spread_for_cpu(wide) is wide
+
+
 def test_metrics_by_dataset_aggregate_partially_before_one_shuffle(spark, sf):
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
