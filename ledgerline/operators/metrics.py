@@ -28,6 +28,26 @@ def metric_aggregates(threshold: float = HIGH_VALUE_THRESHOLD) -> list[Column]:
     ]
 
 
+def input_rows(raw_orders: DataFrame) -> DataFrame:
+    """Raw orders read (one per non-blank line, malformed ones included), as one row."""
+    return raw_orders.agg(F.count(F.lit(1)).alias("input_rows"))
+
+
+def curated_rows(curated: DataFrame) -> DataFrame:
+    """Curated rows written, as one row."""
+    return curated.agg(F.count(F.lit(1)).alias("curated_rows"))
+
+
+def high_value_orders(curated: DataFrame) -> DataFrame:
+    """Curated rows flagged high-value; NULL flags are not counted."""
+    return curated.agg(F.count_if(F.col("is_high_value")).alias("high_value_orders"))
+
+
+def total_revenue(curated: DataFrame) -> DataFrame:
+    """Sum of rounded revenue over all statuses; NULL when nothing is summed."""
+    return curated.agg(exact_revenue_sum(F.col("gross_revenue")).alias("total_revenue"))
+
+
 def _metric_inputs(order_lines: DataFrame, by: tuple[str, ...]) -> DataFrame:
     return decode_lines(order_lines.select(*by, "line"), keep=by)
 

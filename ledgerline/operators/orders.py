@@ -78,6 +78,16 @@ def quarantine_malformed_lines(order_lines: DataFrame) -> DataFrame:
     return order_lines.where(bad).select(*LINE_KEYS, "line")
 
 
+def drop_null_customers(raw_orders: DataFrame) -> DataFrame:
+    """The only rule that drops orders: a NULL customer_id. Empty ids and repeated orders stay."""
+    return raw_orders.where(F.col("customer_id").isNotNull())
+
+
+def curated_columns(df: DataFrame) -> DataFrame:
+    """The nine curated columns in order; any others are dropped."""
+    return df.select(*CURATED_COLUMNS)
+
+
 def curated_projection(threshold: float = HIGH_VALUE_THRESHOLD) -> list[Column]:
     q, p = F.col("quantity"), F.col("unit_price")
     return [
@@ -98,7 +108,7 @@ def curate(raw_orders: DataFrame, threshold: float = HIGH_VALUE_THRESHOLD, keep:
 
     `keep` carries extra columns (such as dataset_id) in front of the curated ones.
     """
-    return raw_orders.where(F.col("customer_id").isNotNull()).select(*keep, *curated_projection(threshold))
+    return drop_null_customers(raw_orders).select(*keep, *curated_projection(threshold))
 
 
 def curate_orders(order_lines: DataFrame, threshold: float = HIGH_VALUE_THRESHOLD) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ledgerline.operators import triage as T
 from ledgerline.operators.inference import TRIAGE_SYSTEM_PROMPT, ModelFactory, generate_text
 from ledgerline.schemas import DEFAULT_TICKET
-from ledgerline.sources.files import checkpointed
+from ledgerline.sources.files import checkpointed, write_team_queues
 
 
 def deliver(parsed: DataFrame, out_root: str, key: str = "response_id", text_col: str = "response") -> None:
@@ -19,7 +19,7 @@ def deliver(parsed: DataFrame, out_root: str, key: str = "response_id", text_col
     """
     valid = parsed.where(F.col("reject_reason").isNull())
     queue = T.team_messages(valid, key=key)
-    queue.write.mode("overwrite").partitionBy("route").parquet(f"{out_root}/queue")
+    write_team_queues(queue, f"{out_root}/queue")
     T.suggested_replies(valid, key=key).write.mode("overwrite").parquet(f"{out_root}/replies")
     keys = [key, "ticket_id"] if key != "ticket_id" else ["ticket_id"]
     parsed.where(F.col("reject_reason").isNotNull()).select(*keys, text_col, "reject_reason").write.mode(

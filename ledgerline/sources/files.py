@@ -7,8 +7,10 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from ledgerline.schemas import METRICS_SCHEMA
+from ledgerline.operators.orders import RAW_FIELD_NAMES, decode_lines
+from ledgerline.schemas import METRICS_SCHEMA, RAW_ORDER_SCHEMA
 
 
 def read_order_files(spark: SparkSession, path: str) -> DataFrame:
@@ -33,6 +35,27 @@ def existing_paths(spark: SparkSession, paths: list[str]) -> list[str]:
     return [p for p in paths if hadoop_path(p).getFileSystem(conf).exists(hadoop_path(p))]
 
 
+def read_orders_json(spark: SparkSession, path: str, schema: T.StructType | None = RAW_ORDER_SCHEMA) -> DataFrame:
+    """Raw orders from JSON Lines files: one row per non-blank line.
+
+    With the declared raw schema (the default) lines are decoded strictly: a
+    line that is not one JSON object gives NULL fields, and a value of the wrong
+    JSON type nulls only its field. `schema=None` infers types from the data
+    with Spark's JSON reader; any other schema is applied by that reader.
+    """
+    if schema is None:
+        return spark.read.option("recursiveFileLookup", "true").json(path)
+    if schema != RAW_ORDER_SCHEMA:
+        return spark.read.schema(schema).option("recursiveFileLookup", "true").json(path)
+    decoded = decode_lines(read_order_files(spark, path), keep=("file_path",))
+    return decoded.where(~F.col("blank")).select("file_path", *RAW_FIELD_NAMES)
+
+
+def write_team_queues(queue: DataFrame, path: str) -> None:
+    """Replaces the queue table, one folder per route, so each handler reads only its own tickets."""
+    queue.write.mode("overwrite").partitionBy("route").parquet(path)
+
+
 def parent_folder(file_path):
     """Folder of a file path, without a `file:` scheme prefix."""
     return F.regexp_replace(F.regexp_replace(file_path, "/[^/]*$", ""), "^file:(//)?", "")

@@ -206,3 +206,24 @@ def test_run_all_skips_datasets_without_raw_folder(spark, scratch):
     assert not os.path.exists(os.path.join(scratch, "cur", "ds-2"))
     with open(os.path.join(scratch, "met", "ds-1.json"), encoding="utf-8") as fh:
         assert json.load(fh)["high_value_orders"] == 4
+
+
+def test_read_orders_json_and_single_metrics(spark, scratch):
+    from ledgerline.operators.metrics import curated_rows, high_value_orders, input_rows, total_revenue
+    from ledgerline.sources.files import read_orders_json
+
+    raw = os.path.join(scratch, "raw")
+    os.makedirs(raw)
+    lines = [json.dumps(o) for o in SAMPLE] + ["", "{broken", order(customer_id=None, quantity=2.5)]
+    with open(os.path.join(raw, "a.jsonl"), "w", encoding="utf-8") as fh:
+        fh.write("\n".join(lines) + "\n")
+    declared = read_orders_json(spark, raw)
+    assert declared.count() == 7 and declared.where("quantity is null").count() == 2
+    inferred = read_orders_json(spark, raw, schema=None)
+    assert "quantity" in inferred.columns
+    cur = O.curated_columns(O.curate(O.drop_null_customers(declared)))
+    assert cur.columns == list(O.CURATED_COLUMNS)
+    assert input_rows(declared).first()[0] == 7
+    assert curated_rows(cur).first()[0] == 5
+    assert high_value_orders(cur).first()[0] == 4
+    assert total_revenue(cur).first()[0] == 624.0
