@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.orders import exact_revenue_sum
+from ledgerline.schemas import CURATED_COLUMNS
 
 MICROS_PER_DAY = 86_400_000_000
 
@@ -151,3 +152,25 @@ def customer_concentration(curated: DataFrame) -> DataFrame:
         "dataset_id", "customers", F.col("orders").cast("long"), "total_revenue", "top_customer_id",
         "top_customer_revenue", share.alias("top_customer_share"),
     )
+
+
+def latest_order_versions(curated: DataFrame) -> DataFrame:
+    """One curated row per order_id: the version with the latest order_ts, and its copy count.
+
+    Versions without a parsed order_ts rank below all others; ties go to the
+    greatest (dataset_id, file_path, line_no), so the pick does not depend on
+    the read order. Rows without an order_id cannot be matched to any other and
+    are all kept, one copy each: their line position joins the grouping key, so
+    the whole job is one scan and one shuffle. `max_by` aggregates partially on
+    each task, so an order id repeated on a third of all lines still sends one
+    row per task through the shuffle.
+    """
+    where = ("dataset_id", "file_path", "line_no")
+    row = F.struct(*where, *CURATED_COLUMNS)
+    rank = F.struct(F.col("order_ts").isNotNull(), "order_ts", *where)
+    unmatched = F.when(F.col("order_id").isNull(), F.struct(*where)).alias("_line")
+    return (
+        curated.groupBy("order_id", unmatched)
+        .agg(F.max_by(row, rank).alias("_r"), F.count(F.lit(1)).alias("copies"))
+        .select(*[F.col(f"_r.{c}").alias(c) for c in (*where, *CURATED_COLUMNS)], "copies")
+    )

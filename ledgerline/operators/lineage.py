@@ -94,6 +94,53 @@ def lineage_edges(events: DataFrame) -> DataFrame:
     ).agg(F.max(completed).alias("last_completed_at"))
 
 
+def run_lineage_edges(events: DataFrame) -> DataFrame:
+    """Each run's (input_uri, output_uri) pairs, named by any of its events, with the run's final state.
+
+    Both sides are keyed by run_id: the pairs are made distinct per run before
+    the join, and the run table has one row per run, so neither side repeats
+    a run's events. The null-safe key keeps events without a run id.
+    """
+    pairs = (
+        events.select(F.col("run.run_id").alias("run_id"), F.explode("inputs").alias("i"), "outputs")
+        .select("run_id", dataset_uri(F.col("i")).alias("input_uri"), F.explode("outputs").alias("o"))
+        .select("run_id", "input_uri", dataset_uri(F.col("o")).alias("output_uri"))
+        .distinct()
+    )
+    states = run_states(events).select(
+        F.col("run_id").alias("_run"), "namespace", F.col("job_name").alias("job"), "state", "ended_at"
+    )
+    return pairs.join(states, pairs["run_id"].eqNullSafe(states["_run"])).select(
+        "run_id", "namespace", "job", "input_uri", "output_uri", "state", "ended_at"
+    )
+
+
+def dataset_last_writer(events: DataFrame) -> DataFrame:
+    """Per dataset written by a COMPLETE event: the run that wrote it last and how many runs did.
+
+    Ties in event time go to the greater run id. The grouping is by output
+    dataset with partial aggregation, so a dataset written by a third of all
+    runs still sends one partial row per task.
+    """
+    done = events.where(F.col("event_type") == "COMPLETE").select(
+        F.col("run.run_id").alias("run_id"), "job", "event_time", F.explode("outputs").alias("o")
+    )
+    writer = F.struct("run_id", F.col("job.namespace").alias("namespace"), F.col("job.name").alias("job"))
+    g = done.groupBy(dataset_uri(F.col("o")).alias("dataset_uri")).agg(
+        F.max_by(writer, F.struct("event_time", "run_id")).alias("_w"),
+        F.max("event_time").alias("last_completed_at"),
+        F.count_distinct("run_id").alias("completed_runs"),
+    )
+    return g.select(
+        "dataset_uri",
+        F.col("_w.run_id").alias("last_run_id"),
+        F.col("_w.namespace").alias("namespace"),
+        F.col("_w.job").alias("job"),
+        "last_completed_at",
+        "completed_runs",
+    )
+
+
 def _checkpointed(df: DataFrame) -> DataFrame:
     """Cuts the plan with a reliable checkpoint in the session's checkpoint folder."""
     return checkpointed(df)

@@ -79,3 +79,31 @@ select namespace, sum(d)::bigint as deliveries, count(*)::bigint as events, (sum
        sum(late)::bigint as late_deliveries, max(max_lag)::double as max_lag_seconds
 from per group by namespace
 """
+
+RUN_EDGES_SQL = f"""
+with s as ({RUN_STATES_SQL}),
+p as (
+  select distinct e.run.run_id as run_id, i.namespace || '://' || i.name as input_uri,
+         o.namespace || '://' || o.name as output_uri
+  from (select run, unnest(inputs) as i, outputs from lineage_events) e, unnest(e.outputs) as u(o)
+)
+select p.run_id, s.namespace, s.job_name as job, p.input_uri, p.output_uri, s.state, s.ended_at
+from p join s on p.run_id is not distinct from s.run_id
+"""
+
+LAST_WRITER_SQL = """
+with w as (
+  select run.run_id as run_id, job, event_time, o.namespace || '://' || o.name as dataset_uri
+  from (select *, unnest(outputs) as o from lineage_events where event_type = 'COMPLETE')
+), r as (
+  select *, row_number() over (partition by dataset_uri
+                               order by event_time desc nulls last, encode(run_id) desc nulls last) as rn
+  from w
+), g as (
+  select dataset_uri, max(event_time) as last_completed_at, count(distinct run_id)::bigint as completed_runs
+  from w group by 1
+)
+select g.dataset_uri, r.run_id as last_run_id, r.job.namespace as namespace, r.job.name as job,
+       g.last_completed_at, g.completed_runs
+from g join r on r.dataset_uri is not distinct from g.dataset_uri and r.rn = 1
+"""

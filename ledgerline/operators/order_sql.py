@@ -182,3 +182,18 @@ select t.dataset_id, t.customers, t.orders, t.total_revenue, p.top_customer_id,
        case when t.total_revenue > 0 then p.top_customer_revenue / t.total_revenue end as top_customer_share
 from tot t left join top p using (dataset_id)
 """
+
+CURATED_ORDER_DEDUP_SQL = RAW_ORDERS_CTE + """
+select dataset_id, file_path, line_no, order_id, customer_id, order_ts, product, status, quantity, unit_price,
+       gross_revenue, is_high_value, copies
+from (
+  select *, count(*) over (partition by order_id) as copies,
+         row_number() over (partition by order_id order by order_ts is not null desc, order_ts desc,
+                            encode(dataset_id) desc, encode(file_path) desc, line_no desc) as rn
+  from curated_all where order_id is not null
+) where rn = 1
+union all
+select dataset_id, file_path, line_no, order_id, customer_id, order_ts, product, status, quantity, unit_price,
+       gross_revenue, is_high_value, 1::bigint as copies
+from curated_all where order_id is null
+"""

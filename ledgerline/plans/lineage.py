@@ -47,3 +47,11 @@ def declared_lineage_coverage(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def lineage_arrival_lag(spark: SparkSession, tables_dir: str, late_seconds: float = 3600) -> DataFrame:
     return L.lineage_arrival_lag(_events(spark, tables_dir), late_seconds)
+
+
+def lineage_edges_by_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return L.run_lineage_edges(_events(spark, tables_dir))
+
+
+def dataset_last_writer(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return L.dataset_last_writer(_events(spark, tables_dir))

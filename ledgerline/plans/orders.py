@@ -88,3 +88,8 @@ def backdated_orders(spark: SparkSession, tables_dir: str, days: int = 30) -> Da
 
 def customer_concentration(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.customer_concentration(O.curate_orders_with_dataset(_lines(spark, tables_dir)))
+
+
+def curated_order_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    lines = _lines(spark, tables_dir)
+    return A.latest_order_versions(O.curate(O.parse_order_lines(lines), keep=O.LINE_KEYS))

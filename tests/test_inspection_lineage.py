@@ -26,6 +26,8 @@ CASES = [
     (I.output_folder_hygiene, IS.FOLDER_HYGIENE_SQL),
     (L.distinct_lineage_events, LS.DISTINCT_EVENTS_SQL),
     (L.lineage_edges, LS.LINEAGE_EDGES_SQL),
+    (L.lineage_edges_by_run, LS.RUN_EDGES_SQL),
+    (L.dataset_last_writer, LS.LAST_WRITER_SQL),
     (L.run_states, LS.RUN_STATES_SQL),
     (L.job_failure_rates, LS.JOB_FAILURE_RATES_SQL),
     (L.lineage_upstream_closure, LS.UPSTREAM_CLOSURE_SQL),

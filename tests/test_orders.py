@@ -22,6 +22,7 @@ CASES = [
     (P.top_customers_by_revenue, S.TOP_CUSTOMERS_SQL),
     (P.top_products_by_dataset, S.TOP_PRODUCTS_SQL),
     (P.customer_concentration, S.CUSTOMER_CONCENTRATION_SQL),
+    (P.curated_order_dedup, S.CURATED_ORDER_DEDUP_SQL),
 ]
 
 
