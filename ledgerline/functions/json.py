@@ -32,14 +32,19 @@ def box(text: Column) -> Column:
 
 
 def json_value(text: Column) -> Column:
-    """The boxed value of `text` when the whole text is one JSON value, else NULL.
+    """The boxed value of `text` when the whole text is one JSON value, else NULL."""
+    return strict_value(text, box(text))
+
+
+def strict_value(text: Column, boxed: Column) -> Column:
+    """`boxed`, the parse of `[text]`, when the whole text is one JSON value, else NULL.
 
     Inside `[...]` a text can still close the bracket itself (`{..}] junk`), and
     the parser would stop there. Such a text holds a `]`, and it cannot also
     parse as the value of `{"v": ...}`, where a stray `]` is an error; only texts
-    holding a `]` pay for that second parse.
+    holding a `]` pay for that second parse. Pass `boxed` as a column computed
+    in an earlier projection to parse each text once.
     """
-    boxed = box(text)
     # `[text]` holds an element unless the text is blank; a second element means two values.
     single = text.rlike(r"[^ \t\n\r]") & F.try_variant_get(boxed, "$[1]", "variant").isNull()
     in_object = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}"))).isNotNull()
@@ -49,9 +54,14 @@ def json_value(text: Column) -> Column:
 
 def json_object(text: Column) -> Column:
     """The boxed value of `text` when, apart from JSON white space, it is exactly one JSON object."""
+    return strict_object(text, box(text))
+
+
+def strict_object(text: Column, boxed: Column) -> Column:
+    """`boxed`, the parse of `[text]`, when the text is exactly one JSON object, else NULL."""
     # A text that is exactly one JSON value is an object when it opens with a brace;
     # testing the text avoids walking the decoded object's fields.
-    return F.when(text.rlike(r"^[ \t\n\r]*\{"), json_value(text))
+    return F.when(text.rlike(r"^[ \t\n\r]*\{"), strict_value(text, boxed))
 
 
 def decoded_once(value: Column) -> Column:

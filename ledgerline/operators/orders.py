@@ -47,12 +47,12 @@ def decode_lines(lines: DataFrame, line_col: str = "line", keep: tuple[str, ...]
     """
     keep = tuple(c for c in (keep if keep is not None else lines.columns) if c != line_col)
     line = F.col(line_col)
-    obj = J.decoded_once(J.json_object(line))
-    staged = lines.select(
+    parsed = lines.select(*keep, line.alias(line_col), J.decoded_once(J.box(line)).alias("_boxed"))
+    staged = parsed.select(
         *keep,
-        line.alias(line_col),
+        line_col,
         is_blank(line).alias("blank"),
-        obj.alias("_obj"),
+        J.decoded_once(J.strict_object(line, F.col("_boxed"))).alias("_obj"),
     )
     values = J.decoded_once(J.fields_struct(F.col("_obj"), RAW_FIELD_NAMES))
     with_values = staged.select(*keep, line_col, "blank", F.col("_obj").isNull().alias("_bad"), values.alias("_v"))
@@ -74,8 +74,9 @@ def parse_order_lines(order_lines: DataFrame) -> DataFrame:
 def quarantine_malformed_lines(order_lines: DataFrame) -> DataFrame:
     """Non-blank lines that are not exactly one JSON object, text unchanged."""
     line = F.col("line")
-    bad = ~is_blank(line) & J.json_object(line).isNull()
-    return order_lines.where(bad).select(*LINE_KEYS, "line")
+    parsed = order_lines.select(*LINE_KEYS, "line", J.decoded_once(J.box(line)).alias("_boxed"))
+    bad = ~is_blank(line) & J.strict_object(line, F.col("_boxed")).isNull()
+    return parsed.where(bad).select(*LINE_KEYS, "line")
 
 
 def drop_null_customers(raw_orders: DataFrame) -> DataFrame:
