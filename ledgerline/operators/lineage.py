@@ -141,6 +141,29 @@ def dataset_last_writer(events: DataFrame) -> DataFrame:
     )
 
 
+def watermark_delays(events: DataFrame, shares: tuple[float, ...] = (0.9, 0.99, 0.999), accuracy: int = 10000) -> DataFrame:
+    """Per job namespace: the watermark delay that keeps each share of events, and the delay that keeps all.
+
+    An event is lost to a watermark when its first delivery arrives later than
+    the delay after it happened, so each distinct event counts once, with the
+    lag of its earliest delivery; redeliveries cannot rescue it. Lags below
+    zero (clocks ahead of the receiver) need no delay. Both steps aggregate
+    partially on each task, and the quantiles are sketches, so a namespace
+    holding a third of all events still sends one small row per task.
+    `events` counts the events with both an event time and a receipt time.
+    """
+    first = events.groupBy(*EVENT_IDENTITY).agg(F.min("received_at").alias("first_received_at"))
+    lag = (F.unix_micros("first_received_at") - F.unix_micros("event_time")) / F.lit(1_000_000.0)
+    delays = first.select(F.col("job.namespace").alias("namespace"), F.greatest(lag, F.lit(0.0)).alias("delay"))
+    g = delays.groupBy("namespace").agg(
+        F.count("delay").alias("events"),
+        F.percentile_approx("delay", list(shares), accuracy).alias("_q"),
+        F.max("delay").alias("max_delay_seconds"),
+    )
+    names = [f"delay_p{str(q * 100).rstrip('0').rstrip('.').replace('.', '_')}_seconds" for q in shares]
+    return g.select("namespace", "events", *[F.col("_q")[i].alias(n) for i, n in enumerate(names)], "max_delay_seconds")
+
+
 def _checkpointed(df: DataFrame) -> DataFrame:
     """Cuts the plan with a reliable checkpoint in the session's checkpoint folder."""
     return checkpointed(df)

@@ -55,3 +55,7 @@ def lineage_edges_by_run(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def dataset_last_writer(spark: SparkSession, tables_dir: str) -> DataFrame:
     return L.dataset_last_writer(_events(spark, tables_dir))
+
+
+def lineage_watermark_delays(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return L.watermark_delays(_events(spark, tables_dir))

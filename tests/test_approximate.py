@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from ledgerline.operators import orders as O
 from ledgerline.operators.order_sql import RAW_ORDERS_CTE
 from ledgerline.sources.tables import read_table
-from ledgerline.plans import orders, triage
+from ledgerline.plans import lineage, orders, triage
 
 from .oracle import duckdb_rows
 
@@ -71,3 +71,27 @@ def test_backdated_orders_against_their_median(spark, sf):
     for ds, med in medians.items():
         expected = c.where((F.col("dataset_id") == ds) & (F.col("order_ts") < F.lit(med) - F.expr("INTERVAL 30 DAYS"))).count()
         assert expected == sum(1 for r in rows if r.dataset_id == ds)
+
+
+@pytest.mark.parametrize("folder", ["sf", "odd"])
+def test_watermark_delays_ranks(spark, request, folder):
+    tables = request.getfixturevalue(folder)
+    sql = """
+    select job.namespace, greatest((epoch_us(min(received_at)) - epoch_us(event_time)) / 1000000.0, 0)
+    from lineage_events group by event_type, event_time, run, job, inputs, outputs
+    """
+    vals = {}
+    for ns, d in duckdb_rows(tables, sql):
+        if d is not None:
+            vals.setdefault(ns, []).append(d)
+    rows = lineage.lineage_watermark_delays(spark, tables).collect()
+    assert {r.namespace for r in rows if r.events} == vals.keys()
+    for r in rows:
+        v = vals.get(r.namespace, [])
+        assert r.events == len(v)
+        if not v:
+            continue
+        assert r.delay_p90_seconds <= r.delay_p99_seconds <= r.delay_p99_9_seconds <= r.max_delay_seconds
+        assert abs(r.max_delay_seconds - max(v)) < 1e-6
+        for q, x in ((0.9, r.delay_p90_seconds), (0.99, r.delay_p99_seconds), (0.999, r.delay_p99_9_seconds)):
+            assert _rank_ok(v, x, q), (r.namespace, q, x)
