@@ -41,7 +41,11 @@ def decode_spans(df: DataFrame, text_col: str = "response") -> DataFrame:
     so Python only works on the spans Spark could not read.
     """
     span = extract_object_span(strip_code_fence(F.col(text_col)))
-    staged = df.select("*", span.alias("_span")).select("*", J.json_value(F.col("_span")).alias("_strict"))
+    staged = (
+        df.select("*", span.alias("_span"))
+        .select("*", J.decoded_once(J.box(F.col("_span"))).alias("_boxed"))
+        .select(*df.columns, "_span", J.strict_value(F.col("_span"), F.col("_boxed")).alias("_strict"))
+    )
     fallback_arg = F.when(F.col("_strict").isNull(), F.col("_span"))
     staged = staged.select("*", decode_fallback(fallback_arg).alias("_fb"))
     strict = F.col("_strict").isNotNull()
