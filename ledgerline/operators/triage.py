@@ -196,6 +196,33 @@ def ticket_prompts(tickets: DataFrame, default: str = DEFAULT_TICKET) -> DataFra
     return tickets.select("ticket_id", default_text(F.col("ticket"), default).alias("prompt"))
 
 
+
+def repeated_prompts(tickets: DataFrame, default: str = DEFAULT_TICKET) -> DataFrame:
+    """Prompts that two or more tickets would send, with the first ticket that carried each.
+
+    Texts resubmitted under new ids give the model the same input, so one
+    answer can serve the whole group. The key is the exact, whole prompt,
+    NULL texts included through the default. The first ticket is the one
+    submitted earliest (tickets without a time come last), then the least id.
+    Partial aggregation runs before the shuffle, so a prompt shared by a third
+    of all tickets sends one row per task.
+    """
+    prompts = tickets.select(
+        "ticket_id", "submitted_at", "requester", default_text(F.col("ticket"), default).alias("prompt")
+    )
+    first = F.struct(F.col("submitted_at").isNull(), "submitted_at", "ticket_id")
+    g = prompts.groupBy("prompt").agg(
+        F.count(F.lit(1)).alias("tickets"),
+        F.min_by("ticket_id", first).alias("first_ticket_id"),
+        F.count_distinct("requester").alias("requesters"),
+        F.min("submitted_at").alias("first_submitted_at"),
+        F.max("submitted_at").alias("last_submitted_at"),
+    )
+    return g.where(F.col("tickets") >= 2).select(
+        "first_ticket_id", "tickets", "requesters", "first_submitted_at", "last_submitted_at",
+        F.length("prompt").alias("prompt_chars"), "prompt",
+    )
+
 def model_call_outcomes(responses: DataFrame) -> DataFrame:
     """Calls, failures, tickets, retried tickets and latency per model, in two partial aggregations."""
     per_ticket = responses.groupBy("model", "ticket_id").agg(

@@ -31,3 +31,21 @@ select response_id,
        else c end as cleaned
 from u
 """
+
+REPEATED_PROMPTS_SQL = f"""
+with p as (
+  select t.ticket_id, t.submitted_at, t.requester, q.prompt
+  from tickets t join ({TICKET_PROMPTS_SQL}) q using (ticket_id)
+), g as (
+  select prompt, count(*)::bigint as tickets, count(distinct requester)::bigint as requesters,
+         min(submitted_at) as first_submitted_at, max(submitted_at) as last_submitted_at
+  from p group by prompt having count(*) >= 2
+), f as (
+  select prompt, ticket_id as first_ticket_id from (
+    select *, row_number() over (partition by prompt order by submitted_at asc nulls last, ticket_id) as rn from p
+  ) where rn = 1
+)
+select f.first_ticket_id, g.tickets, g.requesters, g.first_submitted_at, g.last_submitted_at,
+       length(g.prompt)::int as prompt_chars, g.prompt
+from g join f using (prompt)
+"""

@@ -66,3 +66,7 @@ def model_call_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def response_latency_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return T.response_latency_percentiles(_responses(spark, tables_dir))
+
+
+def repeated_ticket_prompts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return T.repeated_prompts(read_table(spark, tables_dir, "tickets"))

@@ -35,6 +35,7 @@ CASES = [
     (L.lineage_arrival_lag, LS.ARRIVAL_LAG_SQL),
     (T.ticket_prompts, TS.TICKET_PROMPTS_SQL),
     (T.model_call_outcomes, TS.MODEL_CALL_OUTCOMES_SQL),
+    (T.repeated_ticket_prompts, TS.REPEATED_PROMPTS_SQL),
     (T.strip_code_fence, TS.STRIPPED_RESPONSES_SQL),
 ]
 
