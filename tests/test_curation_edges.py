@@ -8,6 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from ledgerline.operators import analytics as A
 from ledgerline.operators import metrics as M
 from ledgerline.operators import orders as O
 from ledgerline.plans.curation import run_curation
@@ -227,3 +228,33 @@ def test_read_orders_json_and_single_metrics(spark, scratch):
     assert curated_rows(cur).first()[0] == 5
     assert high_value_orders(cur).first()[0] == 4
     assert total_revenue(cur).first()[0] == 624.0
+
+
+def test_latest_order_versions_rules(spark):
+    rows = [
+        ("ds-a", "/raw/a/f1.jsonl", 1, order(order_id="o1", order_ts="2025-01-01T00:00:00Z")),
+        ("ds-a", "/raw/a/f1.jsonl", 2, order(order_id="o1", order_ts="2025-01-02T00:00:00Z", quantity=5)),
+        # An unparseable time ranks below every parsed one, even in a greater position.
+        ("ds-b", "/raw/b/f2.jsonl", 1, order(order_id="o1", order_ts="not-a-date")),
+        # Equal times: the greater (dataset_id, file_path, line_no) wins.
+        ("ds-a", "/raw/a/f1.jsonl", 3, order(order_id="o2", order_ts="2025-01-01")),
+        ("ds-b", "/raw/b/f2.jsonl", 2, order(order_id="o2", order_ts="2025-01-01T00:00:00+00:00", quantity=7)),
+        # No order id: each row is kept on its own.
+        ("ds-a", "/raw/a/f1.jsonl", 4, order(order_id=None)),
+        ("ds-a", "/raw/a/f1.jsonl", 5, order(order_id=...)),
+        # No customer, and a line that is not JSON: curation drops both.
+        ("ds-a", "/raw/a/f1.jsonl", 6, order(order_id="o3", customer_id=None)),
+        ("ds-a", "/raw/a/f1.jsonl", 7, "{not json"),
+    ]
+    lines = spark.createDataFrame(rows, "dataset_id string, file_path string, line_no long, line string")
+    curated = O.curate(O.parse_order_lines(lines), keep=O.LINE_KEYS)
+    got = sorted(
+        (r.order_id or "", r.dataset_id, r.line_no, r.quantity, r.copies)
+        for r in A.latest_order_versions(curated).collect()
+    )
+    assert got == [
+        ("", "ds-a", 4, 1, 1),
+        ("", "ds-a", 5, 1, 1),
+        ("o1", "ds-a", 2, 5, 3),
+        ("o2", "ds-b", 2, 7, 2),
+    ]
