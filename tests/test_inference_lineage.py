@@ -132,3 +132,35 @@ def test_unencodable_answer_stays_in_its_row(spark):
     df = spark.createDataFrame([(1, "a"), (2, "b")], "k long, p string")
     rows = INF.generate_text(df, ("k",), "p", "system", odd_model).collect()
     assert len(rows) == 2 and all(r.error is None and r.response.startswith("x") for r in rows)
+
+
+def test_last_writer_and_run_edges(spark):
+    t1, t2 = dt.datetime(2025, 1, 1, 10), dt.datetime(2025, 1, 1, 12)
+    src, out = [("file", "/raw/a")], [("file", "/cur/a")]
+    rows = [
+        ("START", t1, ("r1",), ("ns", "load"), src, out),
+        ("COMPLETE", t1, ("r1",), ("ns", "load"), src, out),
+        ("COMPLETE", t1, ("r1",), ("ns", "load"), src, out),  # redelivered
+        # r2 and r3 complete at the same time; the greater run id is the last writer.
+        ("COMPLETE", t2, ("r2",), ("ns", "load"), src, out),
+        ("COMPLETE", t2, ("r3",), ("ns", "reload"), src, out),
+        # A later failure names the output but does not write it.
+        ("FAIL", dt.datetime(2025, 1, 2), ("r4",), ("ns", "load"), src, out),
+        ("START", t1, ("r5",), ("ns", "load"), [], out),
+    ]
+    events = spark.createDataFrame(
+        rows,
+        "event_type string, event_time timestamp, run struct<run_id:string>, job struct<namespace:string,name:string>, "
+        "inputs array<struct<namespace:string,name:string>>, outputs array<struct<namespace:string,name:string>>",
+    )
+    w = L.dataset_last_writer(events).collect()
+    assert [(r.dataset_uri, r.last_run_id, r.job, r.last_completed_at, r.completed_runs) for r in w] == [
+        ("file:///cur/a", "r3", "reload", t2, 3)
+    ]
+    got = sorted((r.run_id, r.state, r.input_uri, r.output_uri) for r in L.run_lineage_edges(events).collect())
+    assert got == [
+        ("r1", "COMPLETE", "file:///raw/a", "file:///cur/a"),
+        ("r2", "COMPLETE", "file:///raw/a", "file:///cur/a"),
+        ("r3", "COMPLETE", "file:///raw/a", "file:///cur/a"),
+        ("r4", "FAIL", "file:///raw/a", "file:///cur/a"),
+    ]
