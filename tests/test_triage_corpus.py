@@ -1,10 +1,12 @@
 """Response corpus: every shape a model answer takes, with the expected outcome."""
 
+import datetime as dt
 import json
 
 import pytest
 
 from ledgerline.operators import triage as T
+from ledgerline.schemas import DEFAULT_TICKET
 
 OBJ = '{"summary":"job stalled","priority":"p1","owning_team":"spark","reply":"on it"}'
 SQ = "{'summary': 'job stalled', 'priority': 'p1', 'owning_team': 'spark', 'reply': 'on it'"
@@ -93,3 +95,21 @@ def test_lone_surrogate_escape_in_fallback(spark):
     df = spark.createDataFrame([(1, 1, text)], "response_id long, ticket_id long, response string")
     (row,) = T.parse_assessments(df).collect()
     assert row.reject_reason is None and row.owning_team == "lineage" and row.summary.startswith("a")
+
+
+def test_repeated_prompts_groups(spark):
+    t = dt.datetime(2025, 3, 1)
+    # Ticket texts made up for the test.
+    rows = [
+        (1, t + dt.timedelta(hours=2), "ann", "Job failed"),
+        (2, t + dt.timedelta(hours=1), "bob", "Job failed"),
+        (3, None, "bob", "Job failed"),
+        (4, t, "cy", "Job failed "),
+        (5, t, "cy", None),
+        (6, t, "dee", None),
+        (7, t, "dee", DEFAULT_TICKET),
+        (8, t, "eve", ""),
+    ]
+    tickets = spark.createDataFrame(rows, "ticket_id long, submitted_at timestamp, requester string, ticket string")
+    got = sorted((r.prompt, r.first_ticket_id, r.tickets, r.requesters) for r in T.repeated_prompts(tickets).collect())
+    assert got == sorted([("Job failed", 2, 3, 2), (DEFAULT_TICKET, 5, 3, 2)])
