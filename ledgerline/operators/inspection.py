@@ -108,7 +108,11 @@ def output_status(datasets: DataFrame, parts: DataFrame, k: int = 5) -> DataFram
 
 def read_metrics_files(metric_files: DataFrame) -> DataFrame:
     """Typed fields of each stored metrics document; `parse_ok` marks exactly one JSON object."""
-    staged = metric_files.select("path", "dataset_id", "written_at", J.decoded_once(J.json_object(F.col("body"))).alias("_o"))
+    body = F.col("body")
+    parsed = metric_files.select("path", "dataset_id", "written_at", "body", J.decoded_once(J.box(body)).alias("_boxed"))
+    staged = parsed.select(
+        "path", "dataset_id", "written_at", J.decoded_once(J.strict_object(body, F.col("_boxed"))).alias("_o")
+    )
     o = F.col("_o")
     return staged.select(
         "path",
