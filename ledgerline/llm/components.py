@@ -2,12 +2,24 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.llm.staging import staged
 
 
+def local_roots(ids: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """For each id the smallest one that the links a[i] - b[i] reach; `a` and `b` hold places in `ids`."""
+    roots, settled = ids.copy(), False
+    while not settled:
+        before = roots.copy()
+        np.minimum.at(roots, a, before[b])
+        np.minimum.at(roots, b, before[a])
+        settled = (roots == before).all()
+    return roots
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """(id, component) for every id that occurs in `links` (a, b); the component is its smallest id.
 

@@ -16,13 +16,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm.components import connected_components
+from ledgerline.llm.components import connected_components, local_roots
 from ledgerline.llm.staging import staged
 from ledgerline.llm.vectors import dimensions, matrix, usable
 
 THRESHOLD = 0.9
 # The chance that a pair right at the threshold meets in no table; closer pairs are missed far less.
-MISS_CHANCE = 1e-3
+MISS_CHANCE = 1e-6
 BUCKET_ROWS = 512
 BLOCK = 2048
 
@@ -50,12 +50,7 @@ def _linked(group: pa.Table, threshold: float) -> pa.Table:
         new &= codes[a, table] != codes[b, table]
     a, b = a[new], b[new]
     links = np.bincount(a, copies[b], len(ids)) + np.bincount(b, copies[a], len(ids))
-    roots, settled = ids.copy(), False
-    while not settled:
-        before = roots.copy()
-        np.minimum.at(roots, a, before[b])
-        np.minimum.at(roots, b, before[a])
-        settled = (roots == before).all()
+    roots = local_roots(ids, a, b)
     kept = links > 0
     return pa.table({"id": ids[kept], "links": links[kept].astype("int64"), "root": roots[kept]})
 
