@@ -11,27 +11,27 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from ledgerline.llm.chunks import ChunkCache
 from ledgerline.llm.components import connected_components, local_roots
 from ledgerline.llm.staging import staged
 
 WORDS = 3
 PERCENT = 90
 # Orders that must agree at once: more keep documents apart that share a common passage.
-ORDERS = 5
+ORDERS = 4
 MISS_CHANCE = 1e-12
 BLOCK = 256
 _COLUMNS = 8192
-_TOKENS = 4096
+_TOKENS = 1024
+# Bits that tell which documents met; they fit into 8 MB at any size.
+_MARKS = 1 << 26
+_MARKS_A_ROW = 1 << 15
 
 
 def filters_needed(percent: int, orders: int = ORDERS) -> int:
@@ -39,20 +39,16 @@ def filters_needed(percent: int, orders: int = ORDERS) -> int:
     return math.ceil(math.log(MISS_CHANCE) / math.log(1 - (percent / 100) ** orders))
 
 
-@lru_cache(maxsize=1)
-def _word_hashes() -> ChunkCache:
-    return ChunkCache(xxhash.xxh3_64_intdigest)
-
-
 def shingles(text: str | None, words: int = WORDS) -> np.ndarray:
     """Sorted 64-bit hashes of the distinct word n-grams; a shorter text is one n-gram, one without words has none."""
     found = (text or "").encode().lower().split()
-    hashed = np.fromiter(map(_word_hashes().__getitem__, found), "u8", len(found))
+    hashed = np.fromiter(map(xxhash.xxh3_64_intdigest, found), "u8", len(found))
     length = min(words, len(found))
     grams = np.zeros(len(found) - length + 1 if length else 0, "u8")
     for i in range(length):
         grams = (grams ^ (grams >> np.uint64(29))) * np.uint64(0x9E3779B97F4A7C15) + hashed[i : i + len(grams)]
-    return np.unique(grams)
+    grams.sort()
+    return grams[np.append(True, grams[1:] != grams[:-1])] if length else grams
 
 
 class OrderFilters:
@@ -103,6 +99,16 @@ def _linked(group: pa.Table, percent: int) -> pa.Table:
     return pa.table({"id": ids[kept], "root": roots[kept]})
 
 
+def marked(ids: DataFrame) -> np.ndarray:
+    """A bit for each remainder of the ids by `_MARKS`, joined on the executors into rows of 4 kB."""
+    place = F.pmod("id", F.lit(_MARKS))
+    rows = ids.groupBy(F.floor(place / _MARKS_A_ROW).alias("row")).agg(F.bitmap_construct_agg(place % _MARKS_A_ROW).alias("bits"))
+    marks = np.zeros((_MARKS // _MARKS_A_ROW, _MARKS_A_ROW // 8), "u1")
+    for row in rows.collect():
+        marks[row["row"]] = np.frombuffer(row["bits"], "u1")
+    return marks.ravel()
+
+
 def similar_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCENT, orders: int = ORDERS) -> DataFrame:
     """doc_id, n_shingles and component_id for every row of `docs` (doc_id, text).
 
@@ -137,17 +143,20 @@ def similar_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCEN
     buckets = buckets.groupBy("n", "members").agg(F.min("key").alias("key"))
     met = staged(placed.join(buckets.select("key", F.ceil(F.col("n") / BLOCK).alias("blocks")), "key"), "met-documents")
 
+    marks = marked(met)
+
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            place = batch.column(0).fill_null(0).to_numpy() % _MARKS
+            batch = batch.filter(pa.array((marks[place >> 3] >> (place & 7) & 1).astype(bool)))
             sets = [shingles(text.as_py(), words) for text in batch.column(1)]
             yield pa.RecordBatch.from_arrays(
-                [pa.array([xxhash.xxh3_128_digest(x) for x in sets], pa.binary()), pa.array([x.tobytes() for x in sets], pa.binary())],
-                names=["digest", "shingles"],
+                [batch.column(0), pa.array([xxhash.xxh3_128_digest(x) for x in sets], pa.binary()), pa.array([x.tobytes() for x in sets], pa.binary())],
+                names=["id", "digest", "shingles"],
             )
 
-    wanted = rows.join(met.select(F.col("id").alias("doc_id")), "doc_id", "left_semi")
     compared = (
-        met.join(wanted.mapInArrow(hashed, "digest binary, shingles binary"), "digest")
+        met.join(rows.mapInArrow(hashed, "id long, digest binary, shingles binary"), ["id", "digest"])
         .withColumn("block", F.pmod(F.xxhash64("digest"), F.col("blocks")))
         .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
         .select("id", "shingles", "key", "block", F.least("block", "other").alias("first_block"), F.greatest("block", "other").alias("last_block"))
