@@ -95,7 +95,7 @@ def kind(schema: Column) -> Column:
 
 def value_kind(boxed: Column) -> Column:
     """Kind of the boxed value; NULL for NULL."""
-    return kind(F.regexp_extract(F.schema_of_variant(boxed), r"^ARRAY<(.*)>$", 1))
+    return kind(F.regexp_extract(F.schema_of_variant(boxed), r"(?s)^ARRAY<(.*)>$", 1))
 
 
 def is_object_at(boxed: Column, path: str = ROOT) -> Column:

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from ledgerline.schemas import HIGH_VALUE_THRESHOLD
 
 # ISO-8601 date, or date and time with T or a space, optional fraction and zone.
-_ISO_TS = r"^\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}:\d{2})?)?$"
-_HAS_ZONE = r"(Z|[+-]\d{2}:\d{2})$"
+_ISO_TS = r"^\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}:\d{2})?)?\z"
+_HAS_ZONE = r"(Z|[+-]\d{2}:\d{2})\z"
 
 
 def is_blank(line: Column) -> Column:
@@ -56,7 +56,8 @@ def exact_revenue_sum(revenue: Column) -> Column:
     """Order-independent sum of rounded revenue: summed as decimal(38,2), returned as double.
 
     A double sum depends on how rows are partitioned; cents summed as decimals do not.
-    Falls back to the double sum only if the decimal sum cannot hold the values.
+    Falls back to the double sum if a decimal cannot hold one of the values or their sum.
     """
     dec = revenue.try_cast("decimal(38,2)")
-    return F.coalesce(F.try_sum(dec).cast("double"), F.sum(revenue))
+    exact = F.when(F.count(dec) == F.count(revenue), F.try_sum(dec).cast("double"))
+    return F.coalesce(exact, F.sum(revenue))

@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_SPACE = r"[ \t\n\r\x0B\f]"
+_SPACE = " \t\n\r\x0b\f"
 
 
 def trim_space(text: Column) -> Column:
     """Removes leading and trailing spaces, tabs and line breaks (plain `trim` removes only spaces)."""
-    return F.regexp_replace(text, f"^{_SPACE}+|{_SPACE}+$", "")
+    return F.btrim(text, F.lit(_SPACE))
 
 
 def strip_code_fence(text: Column) -> Column:
@@ -18,7 +18,7 @@ def strip_code_fence(text: Column) -> Column:
     then a leading `json` tag in any case, trimming again after the tag."""
     cleaned = trim_space(text)
     unfenced = F.regexp_replace(cleaned, "^`+|`+$", "")
-    untagged = F.when(F.lower(F.substring(unfenced, 1, 4)) == "json", trim_space(F.substring(unfenced, 5, 1 << 30)))
+    untagged = F.when(F.lower(F.substring(unfenced, 1, 4)) == "json", trim_space(F.substring(unfenced, F.lit(5), F.length(unfenced))))
     return F.when(cleaned.startswith("```"), F.coalesce(untagged, unfenced)).otherwise(cleaned)
 
 

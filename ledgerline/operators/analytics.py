@@ -18,7 +18,9 @@ MICROS_PER_DAY = 86_400_000_000
 
 def utc_date(ts):
     """Calendar date of an instant in UTC, whatever the session time zone."""
-    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(MICROS_PER_DAY)).cast("int"))
+    micros = F.unix_micros(ts)
+    # Whole days divide without a remainder, so the double quotient is exact however late the time.
+    return F.date_from_unix_date(((micros - F.pmod(micros, F.lit(MICROS_PER_DAY))) / F.lit(MICROS_PER_DAY)).cast("int"))
 
 
 def _order_measures():
@@ -81,10 +83,11 @@ def approx_distinct_customers(curated: DataFrame, lg_k: int = 14) -> DataFrame:
 
     The sketch keeps exact coupon lists for small sets, so small counts come back
     exact; with lg_k 14 the relative standard error is under 1%. Sketches merge
-    across tasks, so the shuffle carries one sketch per task and dataset.
+    across tasks, so the shuffle carries one sketch per task and dataset. Sketches
+    skip empty text, so each id is counted behind a prefix.
     """
     return curated.groupBy("dataset_id").agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg(F.col("customer_id"), lg_k)).cast("double").alias("approx_customers")
+        F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("="), F.col("customer_id")), lg_k)).cast("double").alias("approx_customers")
     )
 
 

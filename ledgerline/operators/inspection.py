@@ -32,9 +32,10 @@ def raw_text_preview(order_lines: DataFrame, n_chars: int = QUESTION_PREVIEW_CHA
     lines 1..n_chars can reach the preview; the filter on line_no reaches the
     Parquet scan and bounds every gathered group to n_chars lines.
     """
-    first = order_lines.groupBy("dataset_id").agg(F.min("file_path").alias("path"))
+    files = order_lines.select("dataset_id", "file_path").distinct()
+    first = files.groupBy("dataset_id").agg(F.min("file_path").alias("path"))
     head = order_lines.where(F.col("line_no") <= n_chars).select(
-        F.col("file_path").alias("path"), "line_no", F.concat(F.col("line"), F.lit("\n")).alias("text")
+        F.col("file_path").alias("path"), "line_no", F.concat(F.substring("line", 1, n_chars), F.lit("\n")).alias("text")
     )
     gathered = (
         first.join(head, "path")

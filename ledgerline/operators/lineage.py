@@ -169,7 +169,7 @@ def _checkpointed(df: DataFrame) -> DataFrame:
     return checkpointed(df)
 
 
-def lineage_upstream_closure(edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def lineage_upstream_closure(edges: DataFrame) -> DataFrame:
     """Every (dataset_uri, upstream_uri) reachable by one or more edges, with the fewest hops.
 
     Round h joins the pairs first found at h hops to the edges once more; pairs
@@ -188,7 +188,7 @@ def lineage_upstream_closure(edges: DataFrame, max_rounds: int = 10_000) -> Data
     )
     found = frontier
     hops = 1
-    while hops < max_rounds and not frontier.isEmpty():
+    while not frontier.isEmpty():
         hops += 1
         step = (
             frontier.join(graph, frontier["upstream_uri"] == graph["dst"])

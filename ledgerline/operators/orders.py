@@ -139,7 +139,7 @@ def duplicate_order_ids(order_lines: DataFrame) -> DataFrame:
     """Order ids on two or more raw rows; `versions` counts distinct line texts among them.
 
     Partial aggregation runs before the shuffle, so a reused id costs one row
-    per task and distinct text, not one per line.
+    per task and distinct text, not one per line; texts travel as digests.
     """
     decoded = decode_lines(order_lines, keep=("dataset_id",))
     rows = decoded.where(~F.col("blank") & F.col("order_id").isNotNull())
@@ -147,7 +147,7 @@ def duplicate_order_ids(order_lines: DataFrame) -> DataFrame:
         rows.groupBy("order_id")
         .agg(
             F.count(F.lit(1)).alias("occurrences"),
-            F.count_distinct(F.col("line")).alias("versions"),
+            F.count_distinct(F.unhex(F.sha2("line", 256))).alias("versions"),
             F.count_distinct("dataset_id").alias("datasets"),
         )
         .where(F.col("occurrences") >= 2)
@@ -159,9 +159,8 @@ def raw_file_profile(order_lines: DataFrame) -> DataFrame:
     decoded = decode_lines(order_lines, keep=("dataset_id", "file_path", "line_no"))
     kept = ~F.col("blank") & F.col("customer_id").isNotNull()
     return (
-        decoded.groupBy("file_path")
+        decoded.groupBy("file_path", "dataset_id")
         .agg(
-            F.min("dataset_id").alias("dataset_id"),
             F.count(F.lit(1)).alias("lines"),
             F.count_if(F.col("blank")).alias("blank_lines"),
             F.count_if(F.col("malformed")).alias("malformed_lines"),

@@ -100,8 +100,15 @@ def assess(df: DataFrame, keep: tuple[str, ...], text_col: str = "response", kee
     )
 
 
-def parse_assessments(responses: DataFrame, keep: tuple[str, ...] = ("response_id", "ticket_id")) -> DataFrame:
-    return assess(responses, keep)
+def parse_assessments(
+    responses: DataFrame, keep: tuple[str, ...] = ("response_id", "ticket_id"), on_error: str = "reject"
+) -> DataFrame:
+    """An assessment or a `reject_reason` for each response; with `on_error="fail"` the first bad one stops the job."""
+    assessed = assess(responses, keep)
+    if on_error == "fail":
+        why = F.concat(F.lit("bad response: "), F.to_json(F.struct(*keep, "reject_reason")))
+        return assessed.where(F.when(F.col("reject_reason").isNull(), True).otherwise(F.raise_error(why).cast("boolean")))
+    return assessed
 
 
 def with_route(assessments: DataFrame, routes: dict[str, str] = DEFAULT_ROUTES) -> DataFrame:

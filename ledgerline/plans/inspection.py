@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerline.operators import inspection as I
 from ledgerline.operators import metrics as M
 from ledgerline.schemas import PREFLIGHT_PREVIEW_CHARS, QUESTION_PREVIEW_CHARS
-from ledgerline.sources.tables import read_table, spread_for_cpu
+from ledgerline.sources.files import scratch_folder
+from ledgerline.sources.tables import read_table
 
 
 def raw_text_preview(spark: SparkSession, tables_dir: str, n_chars: int = QUESTION_PREVIEW_CHARS) -> DataFrame:
@@ -62,15 +63,18 @@ def run_summary_context(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def metrics_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
-    actual = M.metrics_by_dataset(spread_for_cpu(read_table(spark, tables_dir, "order_lines")))
+    actual = M.metrics_by_dataset(read_table(spark, tables_dir, "order_lines"))
     return I.metrics_drift(latest_metrics(spark, tables_dir), actual)
 
 
 def upsert_run_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes the metrics store anew, with recomputed datasets replaced, and returns it as stored."""
     fresh = M.curation_metrics_by_dataset(
-        spread_for_cpu(read_table(spark, tables_dir, "order_lines")), read_table(spark, tables_dir, "datasets")
+        read_table(spark, tables_dir, "order_lines"), read_table(spark, tables_dir, "datasets")
     )
-    return I.merge_metrics(latest_metrics(spark, tables_dir), fresh)
+    store = scratch_folder(spark, "metrics-store")
+    I.merge_metrics(latest_metrics(spark, tables_dir), fresh).write.parquet(store)
+    return spark.read.parquet(store)
 
 
 def output_folder_hygiene(spark: SparkSession, tables_dir: str) -> DataFrame:

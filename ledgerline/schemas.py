@@ -64,7 +64,7 @@ DEFAULT_QUESTION = (
 )
 
 # First line of every run-summary prompt; the pre-flight note follows it.
-SUMMARY_HEADING = "Pre-flight note for context:\n"
+SUMMARY_HEADING = "What was noted before this run:\n"
 
 # Characters of a raw file shown with an operations question and before a run.
 QUESTION_PREVIEW_CHARS = 1200

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,14 +15,14 @@ from ledgerline.schemas import METRICS_SCHEMA, RAW_ORDER_SCHEMA
 
 
 def read_order_files(spark: SparkSession, path: str) -> DataFrame:
-    """Lines of the JSON Lines files under `path` (a folder or glob), with the file each came from.
+    """Lines of the JSON Lines files directly in `path` (a folder, or several), with the file each came from.
 
     Lines are kept as text; the declared raw schema is applied by the strict
     decoder in `operators.orders`, which also tells malformed lines from blank ones.
     """
     return (
         spark.read.format("text")
-        .option("recursiveFileLookup", "true")
+        .option("lineSep", "\n")
         .load(path)
         .select(F.col("_metadata.file_path").alias("file_path"), F.col("value").alias("line"))
     )
@@ -57,8 +58,18 @@ def write_team_queues(queue: DataFrame, path: str) -> None:
 
 
 def parent_folder(file_path):
-    """Folder of a file path, without a `file:` scheme prefix."""
-    return F.regexp_replace(F.regexp_replace(file_path, "/[^/]*$", ""), "^file:(//)?", "")
+    """Folder of a file's URI as plain text, without a `file:` scheme prefix."""
+    decoded = F.url_decode(F.replace(F.regexp_replace(file_path, "/[^/]*$", ""), F.lit("+"), F.lit("%2B")))
+    return F.regexp_replace(decoded, "^file:(//)?", "")
+
+
+def qualified_folders(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """(path, folder): each path beside the form in which `parent_folder` gives it, with the default file system's name."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    found = [jvm.org.apache.hadoop.fs.Path(p) for p in paths]
+    folders = [re.sub("^file:(//)?", "", p.getFileSystem(conf).makeQualified(p).toString()) for p in found]
+    return spark.createDataFrame(list(zip(paths, folders)), "path string, folder string")
 
 
 def write_curated_parquet(curated: DataFrame, path: str) -> None:
@@ -87,42 +98,14 @@ def write_metrics_document(spark: SparkSession, record: dict, path: str) -> None
         out.close()
 
 
-def _write_local_or_remote(path: str, text: str) -> None:
-    import pyarrow.fs as pafs
-
-    if "://" in path and not path.startswith("file:"):
-        fs, target = pafs.FileSystem.from_uri(path)
-    else:
-        fs, target = pafs.LocalFileSystem(), path[len("file:"):] if path.startswith("file:") else path
-    parent = target.rsplit("/", 1)[0]
-    if parent:
-        fs.create_dir(parent, recursive=True)
-    with fs.open_output_stream(target) as fh:
-        fh.write(text.encode("utf-8"))
-
-
-def write_metrics_documents(metrics: DataFrame, path_col: str = "metrics_path") -> None:
-    """Writes one metrics document per row to the row's `path_col`, from the executors."""
-    import pandas as pd
-
-    fields = METRICS_SCHEMA.fieldNames()
-
-    def write(batches):
-        for pdf in batches:
-            for rec in pdf.to_dict("records"):
-                clean = {k: (None if pd.isna(rec[k]) else rec[k]) for k in fields}
-                for k in ("input_rows", "curated_rows", "high_value_orders"):
-                    if clean[k] is not None:
-                        clean[k] = int(clean[k])
-                _write_local_or_remote(rec[path_col], metrics_document(clean))
-            yield pd.DataFrame({"written": [len(pdf)]})
-
-    metrics.select(*fields, path_col).mapInPandas(write, "written long").write.format("noop").mode("overwrite").save()
-
-
 def read_metrics_json(spark: SparkSession, path: str) -> DataFrame:
-    """Reads stored metrics documents (indented or single-line JSON objects) under `path`."""
-    return spark.read.schema(METRICS_SCHEMA).option("multiLine", "true").json(path)
+    """Stored metrics documents (indented or single-line JSON objects) anywhere under `path`, one row each.
+
+    dataset_id is the name of the folder that holds the document, as exact text.
+    """
+    reader = spark.read.schema(METRICS_SCHEMA).option("multiLine", "true").option("recursiveFileLookup", "true")
+    folder = F.regexp_extract(parent_folder(F.col("_metadata.file_path")), "([^/]+)$", 1)
+    return reader.json(path).select(folder.alias("dataset_id"), *METRICS_SCHEMA.fieldNames())
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:

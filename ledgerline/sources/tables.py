@@ -12,18 +12,3 @@ def table_path(tables_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read `<tables_dir>/<name>.parquet`; column pruning and filters reach the scan."""
     return spark.read.parquet(table_path(tables_dir, name))
-
-
-def spread_for_cpu(df: DataFrame) -> DataFrame:
-    """Spreads a coarse scan over the session's cores before CPU-heavy row work.
-
-    A small table stored as one row group scans as a single task, which would
-    leave the other cores idle while every line is decoded. When the scan has
-    fewer partitions than the default parallelism, the rows are redistributed;
-    a large input already splits into at least that many tasks and is left
-    as it is, so no shuffle is added at scale.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target)

@@ -2,7 +2,7 @@
 
 from ledgerline.operators import orders as O
 from ledgerline.plans import orders, triage
-from ledgerline.sources.tables import read_table, spread_for_cpu
+from ledgerline.sources.tables import read_table
 
 
 def plan_of(df):
@@ -20,14 +20,6 @@ def test_curation_scan_reads_only_the_line(spark, sf):
     assert "ReadSchema: struct<line:string>" in plan
 
 
-def test_spread_only_for_coarse_scans(spark, sf):
-    lines = read_table(spark, sf, "order_lines")
-    cores = spark.sparkContext.defaultParallelism
-    assert spread_for_cpu(lines).rdd.getNumPartitions() >= min(cores, lines.rdd.getNumPartitions())
-    wide = lines.repartition(cores * 2)
-    assert spread_for_cpu(wide) is wide
-
-
 def test_metrics_by_dataset_aggregate_partially_before_one_shuffle(spark, sf):
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
@@ -41,3 +33,14 @@ def test_metrics_by_dataset_aggregate_partially_before_one_shuffle(spark, sf):
 def test_triage_runs_python_only_for_the_fallback(spark, sf):
     plan = plan_of(triage.parse_assessments(spark, sf))
     assert plan.count("ArrowEvalPython") == 1
+
+
+def test_profiles_move_no_texts_and_sort_no_lines(spark, sf):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        for query in (orders.duplicate_order_ids, orders.raw_file_profile):
+            plan = plan_of(query(spark, sf))
+            assert "SortAggregate" not in plan
+            assert not [x for x in plan.split("\n") if "Exchange" in x and "line#" in x]
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
