@@ -18,6 +18,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerline.llm.batches import sliced
+
 UNDETERMINED = "und"
 # The sample: so many documents a language, of which each gives so many characters at most.
 SAMPLE_DOCUMENTS = 100
@@ -101,7 +103,7 @@ def identify_languages(docs: DataFrame, samples: dict[str, bytes], least_margin:
 
     def classify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         classifier = _classifier(model)
-        for batch in batches:
+        for batch in sliced(batches):
             found = [classifier.classify(text.as_py()) for text in batch.column("text")]
             columns = [
                 pa.array([x[0] for x in found], pa.string()), pa.array([x[1] for x in found], pa.float64()),

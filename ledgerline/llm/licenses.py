@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerline.llm.batches import sliced
+
 # label -> phrases that name a licence by themselves
 PHRASES = {
     "mit": ["under the mit license"],
@@ -55,7 +57,7 @@ def document_frequencies(docs: DataFrame) -> tuple[int, dict[bytes, int]]:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found, rows = Counter(), 0
-        for batch in batches:
+        for batch in sliced(batches):
             rows += batch.num_rows
             for text in batch.column(0):
                 found.update(vocabulary.intersection(words(text.as_py())))
@@ -136,7 +138,7 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     types = (pa.list_(pa.struct([("label", pa.string()), ("word", pa.int64())])), pa.list_(pa.struct([("label", pa.string()), ("score", pa.float64())])))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in sliced(batches):
             found = [index.scan(text.as_py()) for text in batch.column(1)]
             yield pa.RecordBatch.from_arrays([
                 batch.column(0), pa.array([x[0] for x in found], pa.int64()),

@@ -19,6 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerline.llm.batches import sliced
+
 STRONG_KINDS = ("email", "ip", "card", "phone")
 WEAK_KINDS = ("local_phone", "identity_number", "person")
 
@@ -109,7 +111,7 @@ def vote_counts(docs: DataFrame) -> list[tuple[str, tuple[int, ...], int]]:
     """How often each kind has each combination of votes, over all texts: at most 7 kinds x 3^4 rows."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = Counter()
-        for batch in batches:
+        for batch in sliced(batches):
             for value in batch.column(0):
                 text = value.as_py() or ""
                 strong = strong_spans(text)
@@ -185,7 +187,7 @@ def find_personal_data(docs: DataFrame, classifier: SpanClassifier) -> DataFrame
         return [{"start": s, "kind": k, "end": e} for s, k, e in spans]
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in sliced(batches):
             found = [classifier.spans(text.as_py() or "") for text in batch.column(1)]
             columns = [pa.array([listed(x[i]) for x in found], arrow_span) for i in (0, 1)]
             yield pa.RecordBatch.from_arrays([batch.column(0), *columns], names=["doc_id", "strong", "judged"])
@@ -208,7 +210,7 @@ def masked_text(text: str | None, classifier: SpanClassifier) -> str | None:
 def mask_personal_data(docs: DataFrame, classifier: SpanClassifier) -> DataFrame:
     """`docs` with personal data masked in `text`; the other columns and all rows stay as they are."""
     def mask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in sliced(batches):
             at = batch.schema.get_field_index("text")
             masked = pa.array([masked_text(text.as_py(), classifier) for text in batch.column(at)], pa.string())
             yield batch.set_column(at, "text", masked)

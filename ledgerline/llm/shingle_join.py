@@ -18,6 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerline.llm.batches import sliced
 from ledgerline.llm.components import connected_components, local_roots
 from ledgerline.llm.staging import staged
 
@@ -124,7 +125,7 @@ def similar_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCEN
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in sliced(batches):
             sets = [shingles(text.as_py(), words) for text in batch.column(1)]
             yield pa.RecordBatch.from_arrays([
                 batch.column(0), pa.array([len(x) for x in sets], pa.int64()),
@@ -146,7 +147,7 @@ def similar_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCEN
     marks = marked(met)
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in sliced(batches):
             place = batch.column(0).fill_null(0).to_numpy() % _MARKS
             batch = batch.filter(pa.array((marks[place >> 3] >> (place & 7) & 1).astype(bool)))
             sets = [shingles(text.as_py(), words) for text in batch.column(1)]
