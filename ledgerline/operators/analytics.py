@@ -177,3 +177,22 @@ def latest_order_versions(curated: DataFrame) -> DataFrame:
         .agg(F.max_by(row, rank).alias("_r"), F.count(F.lit(1)).alias("copies"))
         .select(*[F.col(f"_r.{c}").alias(c) for c in (*where, *CURATED_COLUMNS)], "copies")
     )
+
+
+def customer_retention(curated: DataFrame) -> DataFrame:
+    """How many customers of each first-order month order again so many months later.
+
+    A customer comes down to the set of months with an order before the shuffle,
+    however many orders there are. Orders without a time don't count.
+    """
+    day = utc_date(F.col("order_ts"))
+    month = F.year(day) * 12 + F.month(day) - 1
+    customers = curated.where(F.col("order_ts").isNotNull()).groupBy("customer_id").agg(F.collect_set(month).alias("months"))
+    first = F.array_min("months").alias("first")
+    pairs = customers.select(first, F.explode("months").alias("month")).groupBy("first", "month").agg(F.count(F.lit(1)).alias("customers"))
+    # Every customer of a cohort is there in its first month, so no later count is greater.
+    size = F.max("customers").over(Window.partitionBy("first"))
+    return pairs.select(
+        F.make_date(F.floor(F.col("first") / 12).cast("int"), F.col("first") % 12 + 1, F.lit(1)).alias("cohort_month"),
+        (F.col("month") - F.col("first")).alias("months_later"), "customers", size.alias("cohort_size"),
+    )

@@ -275,29 +275,3 @@ def lineage_arrival_lag(events: DataFrame, late_seconds: float = 3600) -> DataFr
         F.col("late_deliveries").cast("long"),
         F.col("max_lag_seconds").cast("double"),
     )
-
-
-def curation_run_events(runs: DataFrame, namespace: str, producer: str, job_name: str = "curate_orders") -> DataFrame:
-    """START and COMPLETE (or FAIL) events for each curation run, shaped like the event table.
-
-    `runs` holds run_id, dataset_id, input_path, output_path, started_at, ended_at
-    and succeeded. Inputs are the raw folder and outputs the curated folder, both
-    in the `file` namespace; the metrics file is not declared as an output.
-    """
-    def ref(p):
-        return F.array(F.struct(F.lit("file").alias("namespace"), F.col(p).alias("name")))
-
-    job = F.struct(F.lit(namespace).alias("namespace"), F.lit(job_name).alias("name"))
-    run = F.struct(F.col("run_id").alias("run_id"))
-    start = runs.select(
-        F.lit("START").alias("event_type"), F.col("started_at").alias("event_time"), run.alias("run"), job.alias("job"),
-        ref("input_path").alias("inputs"), ref("output_path").alias("outputs"),
-    )
-    end_type = F.when(F.col("succeeded"), F.lit("COMPLETE")).otherwise(F.lit("FAIL"))
-    end = runs.select(
-        end_type.alias("event_type"), F.col("ended_at").alias("event_time"), run.alias("run"), job.alias("job"),
-        ref("input_path").alias("inputs"),
-        F.when(F.col("succeeded"), ref("output_path")).alias("outputs"),
-    )
-    received = F.current_timestamp()
-    return start.unionByName(end).select("*", F.lit(producer).alias("producer"), received.alias("received_at"))

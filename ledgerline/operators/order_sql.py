@@ -197,3 +197,15 @@ select dataset_id, file_path, line_no, order_id, customer_id, order_ts, product,
        gross_revenue, is_high_value, 1::bigint as copies
 from curated_all where order_id is null
 """
+
+CUSTOMER_RETENTION_SQL = RAW_ORDERS_CTE + """
+, months as (
+  select distinct customer_id, date_trunc('month', order_ts at time zone 'UTC')::date as m
+  from curated_all where order_ts is not null
+),
+firsts as (select customer_id, min(m) as cohort from months group by 1),
+sizes as (select cohort, count(*) as n from firsts group by 1)
+select cohort as cohort_month, date_diff('month', cohort, m)::int as months_later, count(*) as customers, any_value(n) as cohort_size
+from months join firsts using (customer_id) join sizes using (cohort)
+group by 1, 2
+"""

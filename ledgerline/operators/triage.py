@@ -256,3 +256,44 @@ def response_latency_percentiles(responses: DataFrame, accuracy: int = 10000) ->
         .agg(F.count(F.lit(1)).alias("n"), pct.alias("_p"))
         .select("model", "n", F.col("_p")[0].alias("p50"), F.col("_p")[1].alias("p95"), F.col("_p")[2].alias("p99"))
     )
+
+
+def triage_turnaround(tickets: DataFrame, responses: DataFrame) -> DataFrame:
+    """Tickets and their wait for the first valid answer to arrive, by that answer's team and priority.
+
+    A ticket whose valid answers all lack a time counts, but adds nothing to the waits.
+    """
+    parsed = assess(responses, ("response_id", "ticket_id", "requested_at", "latency_ms")).where(F.col("reject_reason").isNull())
+    arrived = F.unix_micros("requested_at") + F.col("latency_ms").cast("long") * 1000
+    first = parsed.select("ticket_id", F.struct(
+        arrived.isNull().alias("untimed"), arrived.alias("arrived"), "response_id", "owning_team", "priority"
+    ).alias("answer")).groupBy("ticket_id").agg(F.min("answer").alias("answer"))
+    waited = (F.col("answer.arrived") - F.unix_micros("submitted_at")) / F.lit(1_000_000.0)
+    return tickets.select("ticket_id", "submitted_at").join(first, "ticket_id").groupBy("answer.owning_team", "answer.priority").agg(
+        F.count(F.lit(1)).alias("tickets"), F.avg(waited).alias("mean_seconds"), F.max(waited).alias("max_seconds")
+    )
+
+
+def model_agreement(responses: DataFrame) -> DataFrame:
+    """For each two models the tickets that both assessed, and on how many of them team and priority agree.
+
+    A model's verdict is its last valid answer on the ticket. Verdicts are paired within a ticket, which has
+    one for each model at most.
+    """
+    last = F.struct("attempt", "response_id")
+    verdicts = (
+        assess(responses, ("response_id", "ticket_id", "attempt", "model"))
+        .where("reject_reason is null and ticket_id is not null and model is not null")
+        .groupBy("ticket_id", "model").agg(F.max(F.struct(last.alias("last"), "owning_team", "priority")).alias("verdict"))
+    )
+    tickets = verdicts.groupBy("ticket_id").agg(
+        F.collect_list(F.struct("model", "verdict.owning_team", "verdict.priority")).alias("verdicts")
+    )
+    pairs = tickets.select("verdicts", F.explode("verdicts").alias("a")).select(
+        "a", F.explode(F.filter("verdicts", lambda v: v["model"] > F.col("a.model"))).alias("b")
+    )
+    team, priority = (F.col(f"a.{name}") == F.col(f"b.{name}") for name in ("owning_team", "priority"))
+    return pairs.groupBy(F.col("a.model").alias("model_a"), F.col("b.model").alias("model_b")).agg(
+        F.count(F.lit(1)).alias("tickets"), F.count_if(team).alias("same_team"),
+        F.count_if(priority).alias("same_priority"), F.count_if(team & priority).alias("same_both"),
+    )

@@ -93,3 +93,7 @@ def customer_concentration(spark: SparkSession, tables_dir: str) -> DataFrame:
 def curated_order_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     lines = _lines(spark, tables_dir)
     return A.latest_order_versions(O.curate(O.parse_order_lines(lines), keep=O.LINE_KEYS))
+
+
+def customer_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.customer_retention(O.curate_orders(_lines(spark, tables_dir)))

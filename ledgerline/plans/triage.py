@@ -70,3 +70,11 @@ def response_latency_percentiles(spark: SparkSession, tables_dir: str) -> DataFr
 
 def repeated_ticket_prompts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return T.repeated_prompts(read_table(spark, tables_dir, "tickets"))
+
+
+def triage_turnaround(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return T.triage_turnaround(read_table(spark, tables_dir, "tickets"), _responses(spark, tables_dir))
+
+
+def model_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return T.model_agreement(_responses(spark, tables_dir))

@@ -99,3 +99,9 @@ RESPONSE_SCHEMA = T.StructType(
         T.StructField("error", T.StringType()),
     ]
 )
+
+LINEAGE_EVENT_SCHEMA = (
+    "event_type string, event_time timestamp, run struct<run_id:string>, job struct<namespace:string,name:string>, "
+    "inputs array<struct<namespace:string,name:string>>, outputs array<struct<namespace:string,name:string>>, "
+    "producer string, received_at timestamp"
+)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerline.operators.orders import RAW_FIELD_NAMES, decode_lines
-from ledgerline.schemas import METRICS_SCHEMA, RAW_ORDER_SCHEMA
+from ledgerline.schemas import LINEAGE_EVENT_SCHEMA, METRICS_SCHEMA, RAW_ORDER_SCHEMA
 
 
 def read_order_files(spark: SparkSession, path: str) -> DataFrame:
@@ -85,15 +85,19 @@ def metrics_document(record: dict) -> str:
 def write_metrics_document(spark: SparkSession, record: dict, path: str) -> None:
     """Stores one run's metrics as a JSON document at `path`, replacing an earlier one.
 
-    The record is a single aggregate row, so it is written from the driver with
-    the cluster's file system client; parent folders are created as needed.
+    The record is a single aggregate row, so it is written from the driver.
     """
+    write_document(spark, metrics_document(record), path)
+
+
+def write_document(spark: SparkSession, text: str, path: str) -> None:
+    """Stores a small text at `path` with the cluster's file system client, which creates parent folders as needed."""
     jvm = spark.sparkContext._jvm
     target = jvm.org.apache.hadoop.fs.Path(path)
     fs = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     out = fs.create(target, True)
     try:
-        out.write(bytearray(metrics_document(record).encode("utf-8")))
+        out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
 
@@ -108,6 +112,11 @@ def read_metrics_json(spark: SparkSession, path: str) -> DataFrame:
     return reader.json(path).select(folder.alias("dataset_id"), *METRICS_SCHEMA.fieldNames())
 
 
+def read_lineage_events(spark: SparkSession, path: str) -> DataFrame:
+    """The lineage events that curation runs have stored below `path`, in the lineage event table's shape."""
+    return spark.read.schema(LINEAGE_EVENT_SCHEMA).json(path)
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """The session's checkpoint folder, taken from `spark.checkpoint.dir` when the context has none yet."""
     sc = spark.sparkContext

@@ -1,12 +1,15 @@
 """Model calls with a stand-in model, and the lineage closure against a plain search."""
 
 import datetime as dt
+import os
 from collections import deque
 
 from pyspark.sql import functions as F
 
 from ledgerline.operators import inference as INF
 from ledgerline.operators import lineage as L
+from ledgerline.plans.curation import run_curation_with_lineage
+from ledgerline.sources.files import read_lineage_events
 
 
 def echo_model():
@@ -71,27 +74,45 @@ def test_closure_matches_search_with_cycle(spark):
     assert got == want
 
 
-def test_emitted_curation_events_cover_declared_edges(spark):
-    runs = spark.createDataFrame(
-        [("r1", "ds-a", "/raw/a", "/cur/a", dt.datetime(2025, 1, 1), dt.datetime(2025, 1, 1, 1), True),
-         ("r2", "ds-a", "/raw/a", "/cur/a", dt.datetime(2025, 1, 2), dt.datetime(2025, 1, 2, 1), True),
-         ("r3", "ds-b", "/raw/b", "/cur/b", dt.datetime(2025, 1, 3), dt.datetime(2025, 1, 3, 1), False)],
-        "run_id string, dataset_id string, input_path string, output_path string, started_at timestamp, "
-        "ended_at timestamp, succeeded boolean",
+def test_lineage_events_surround_every_curation_run(spark, scratch):
+    # Made up for the test: one dataset with an order, one with blank lines only, one without files.
+    contents = {"orders": '{"order_id":"o1","customer_id":"c1","quantity":2,"unit_price":60.0}\n', "blank": "\n \n", "missing": None}
+    for name, text in contents.items():
+        os.makedirs(f"{scratch}/raw/{name}")
+        os.makedirs(f"{scratch}/metrics/{name}")
+        with open(f"{scratch}/metrics/{name}/metrics.json", "w") as out:
+            out.write("earlier")
+        if text is not None:
+            with open(f"{scratch}/raw/{name}/part.json", "w") as out:
+                out.write(text)
+    spark.range(3).write.parquet(f"{scratch}/curated/missing")
+    datasets = spark.createDataFrame(
+        [(n, f"{scratch}/raw/{n}", f"{scratch}/curated/{n}", f"{scratch}/metrics/{n}/metrics.json") for n in contents],
+        "dataset_id string, input_path string, output_path string, metrics_path string",
     )
-    events = L.curation_run_events(runs, "orders-curation", "tests")
-    assert events.count() == 6
-    edges = L.lineage_edges(events).collect()
-    by_pair = {(e.input_uri, e.output_uri): e.last_completed_at for e in edges}
-    assert by_pair == {("file:///raw/a", "file:///cur/a"): dt.datetime(2025, 1, 2, 1),
-                       ("file:///raw/b", "file:///cur/b"): None}
-    datasets = spark.createDataFrame([("ds-a", "/raw/a", "/cur/a"), ("ds-b", "/raw/b", "/cur/b"), ("ds-c", "/raw/c", "/cur/c")],
-                                     "dataset_id string, input_path string, output_path string")
-    cov = {r.dataset_id: (r.observed, r.last_completed_at) for r in
-           L.declared_lineage_coverage(datasets, L.lineage_edges(events)).collect()}
-    assert cov == {"ds-a": (True, dt.datetime(2025, 1, 2, 1)), "ds-b": (True, None), "ds-c": (False, None)}
-    states = {r.run_id: r.state for r in L.run_states(events).collect()}
-    assert states == {"r1": "COMPLETE", "r2": "COMPLETE", "r3": "FAIL"}
+    runs = {r.dataset_id: r for r in run_curation_with_lineage(spark, datasets, f"{scratch}/events").collect()}
+    assert {n: (r.state, r.input_rows, r.curated_rows, r.high_value_orders, r.total_revenue) for n, r in runs.items()} == {
+        "orders": ("COMPLETE", 1, 1, 1, 120.0), "blank": ("COMPLETE", 0, 0, 0, None), "missing": ("FAIL", None, None, None, None),
+    }
+    assert "no raw files" in runs["missing"].error and runs["orders"].error is None
+    assert spark.read.parquet(f"{scratch}/curated/missing").count() == 3
+    with open(f"{scratch}/metrics/missing/metrics.json") as kept:
+        assert kept.read() == "earlier"
+    assert spark.read.parquet(f"{scratch}/curated/blank").count() == 0
+
+    events = read_lineage_events(spark, f"{scratch}/events")
+    assert sorted((e.run.run_id, e.event_type) for e in events.collect()) == sorted(
+        (r.run_id, kind) for r in runs.values() for kind in ("START", r.state)
+    )
+    assert {r.run_id: r.state for r in L.run_states(events).collect()} == {r.run_id: r.state for r in runs.values()}
+    ends = {e.run.run_id: e.event_time for e in events.where("event_type = 'COMPLETE'").collect()}
+    assert all(e.event_time < ends[e.run.run_id] for e in events.where("event_type = 'START'").collect() if e.run.run_id in ends)
+    undone = spark.createDataFrame([("never", "/raw/never", "/cur/never")], "dataset_id string, input_path string, output_path string")
+    declared = datasets.drop("metrics_path").unionByName(undone)
+    covered = {r.dataset_id: (r.observed, r.last_completed_at) for r in L.declared_lineage_coverage(declared, L.lineage_edges(events)).collect()}
+    assert covered == {
+        "orders": (True, ends[runs["orders"].run_id]), "blank": (True, ends[runs["blank"].run_id]), "missing": (True, None), "never": (False, None),
+    }
 
 
 def test_impact_and_staleness_match_python(spark, sf):

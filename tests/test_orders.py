@@ -23,6 +23,7 @@ CASES = [
     (P.top_products_by_dataset, S.TOP_PRODUCTS_SQL),
     (P.customer_concentration, S.CUSTOMER_CONCENTRATION_SQL),
     (P.curated_order_dedup, S.CURATED_ORDER_DEDUP_SQL),
+    (P.customer_retention, S.CUSTOMER_RETENTION_SQL),
 ]
 
 
