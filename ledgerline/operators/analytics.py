@@ -138,20 +138,17 @@ def customer_concentration(curated: DataFrame) -> DataFrame:
     per_customer = curated.groupBy("dataset_id", "customer_id").agg(
         exact_revenue_sum(F.col("gross_revenue")).alias("revenue"), F.count(F.lit(1)).alias("orders")
     )
-    ranked = per_customer.where(F.col("revenue").isNotNull())
-    order = F.struct((-F.col("revenue")).alias("r"), F.col("customer_id").alias("c"))
-    top = ranked.groupBy("dataset_id").agg(
-        F.min_by("customer_id", order).alias("top_customer_id"),
-        F.max("revenue").alias("top_customer_revenue"),
-    )
+    # Customers without revenue have no place in the order, so they are never the top one.
+    order = F.when(F.col("revenue").isNotNull(), F.struct((-F.col("revenue")).alias("r"), F.col("customer_id").alias("c")))
     totals = per_customer.groupBy("dataset_id").agg(
         F.count(F.lit(1)).alias("customers"),
         F.sum("orders").alias("orders"),
         exact_revenue_sum(F.col("revenue")).alias("total_revenue"),
+        F.min_by("customer_id", order).alias("top_customer_id"),
+        F.max("revenue").alias("top_customer_revenue"),
     )
-    j = totals.join(top, "dataset_id", "left")
     share = F.when(F.col("total_revenue") > 0, F.col("top_customer_revenue") / F.col("total_revenue"))
-    return j.select(
+    return totals.select(
         "dataset_id", "customers", F.col("orders").cast("long"), "total_revenue", "top_customer_id",
         "top_customer_revenue", share.alias("top_customer_share"),
     )

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerline.operators import analytics as A
 from ledgerline.operators import metrics as M
 from ledgerline.operators import orders as O
+from ledgerline.sources.files import scratch_folder
 from ledgerline.sources.tables import read_table
 
 
@@ -83,7 +84,11 @@ def revenue_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def backdated_orders(spark: SparkSession, tables_dir: str, days: int = 30) -> DataFrame:
-    return A.backdated_orders(O.curate_orders_with_dataset(_lines(spark, tables_dir)), days)
+    """Both the medians and the comparison read the order times, so these are decoded once into a staging table."""
+    staging = scratch_folder(spark, "order-times")
+    orders = O.curate_orders_with_dataset(_lines(spark, tables_dir))
+    orders.select("dataset_id", "order_id", "customer_id", "order_ts").write.parquet(staging)
+    return A.backdated_orders(spark.read.parquet(staging), days)
 
 
 def customer_concentration(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -178,7 +178,10 @@ def scan_output_folders(spark: SparkSession, datasets: DataFrame) -> DataFrame:
         )
     )
     roots = folders.select("dataset_id", F.regexp_replace("output_path", "/+$", "").alias("_root"))
-    j = found.join(roots, F.col("path").startswith(F.concat(F.col("_root"), F.lit("/"))))
+    # Each file meets its dataset by the name of one of the folders above it.
+    names = F.split("path", "/")
+    above = F.transform(F.sequence(F.lit(1), F.size(names) - 1), lambda depth: F.array_join(F.slice(names, 1, depth), "/"))
+    j = found.withColumn("_root", F.explode(above)).join(roots, "_root")
     return j.select(
         "path",
         "dataset_id",

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from ledgerline.operators import analytics as A
 from ledgerline.operators import metrics as M
 from ledgerline.operators import orders as O
-from ledgerline.plans.curation import run_curation
+from ledgerline.plans.curation import curate_inferred, run_curation
 
 # Orders made up for the test: two below the high-value mark, one right at it, two above.
 SAMPLE = [
@@ -290,3 +290,15 @@ def test_all_datasets_get_what_a_single_run_gives(spark, scratch):
         assert alone[:5] == got[name][:5] and alone.input_rows == n + 1
     stored = {r.dataset_id: r.curated_rows for r in read_metrics_json(spark, os.path.join(scratch, "met")).collect()}
     assert stored == {name: n for n, name in enumerate(ids, 1)}
+
+
+def test_inferred_types_survive_curation(spark, scratch):
+    # Made up for the test: whole-number ids and quantities, and one price given as text.
+    with open(os.path.join(scratch, "orders.json"), "w") as out:
+        out.write('{"order_id":7,"customer_id":"c1","quantity":2,"unit_price":"60.5","status":"new"}\n')
+        out.write('{"order_id":8,"customer_id":"c2","quantity":3,"unit_price":"unknown"}\n{"order_id":9,"quantity":1}\n')
+    curated = curate_inferred(spark, scratch)
+    types = dict(curated.dtypes)
+    assert (types["order_id"], types["quantity"], types["unit_price"]) == ("bigint", "bigint", "double")
+    got = sorted((r.order_id, r.quantity, r.status, r.gross_revenue) for r in curated.collect())
+    assert got == [(7, 2, "NEW", 121.0), (8, 3, None, None)]

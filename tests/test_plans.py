@@ -44,3 +44,13 @@ def test_profiles_move_no_texts_and_sort_no_lines(spark, sf):
             assert not [x for x in plan.split("\n") if "Exchange" in x and "line#" in x]
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
+
+
+def test_concentration_decodes_each_line_once(spark, sf):
+    plan = plan_of(orders.customer_concentration(spark, sf))
+    assert plan.count("FileScan") == 1
+
+
+def test_backdated_orders_read_staged_times(spark, sf):
+    plan = plan_of(orders.backdated_orders(spark, sf))
+    assert "line:string" not in plan
