@@ -22,9 +22,12 @@ from ledgerline.llm.staging import staged
 
 
 def keep_clear_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents without letters and those that two languages fit equally well."""
+    """Drops documents without letters and those that two languages fit equally well.
+
+    Documents in a language that no label teaches stay; without any labels, that is all that have letters.
+    """
     judged = identify_languages(docs, language_samples(docs))
-    return judged.where(~F.col("rejected")).select(docs.columns)
+    return judged.where(~F.col("rejected") | F.col("unknown")).select(docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -30,6 +30,8 @@ BLOCK_BYTES = 4096
 LEAST_MARGIN = 0.005
 # The first level whose matches are short enough to tell syllables apart.
 LEVEL = 5
+# A dictionary that saves less than this share of bytes doesn't know the text's language.
+LEAST_SAVED = 0.02
 
 _NO_LETTERS = re.compile(r"[\W\d_]+")
 
@@ -61,9 +63,10 @@ def language_samples(labelled: DataFrame, documents: int = SAMPLE_DOCUMENTS, cha
 class Classifier:
     def __init__(self, samples: dict[str, bytes]):
         self.languages = sorted(samples)
+        texts = [*[samples[x] for x in self.languages], b""]
+        # The last has no sample: what it leaves tells whether the others know a text at all.
         self.compressors = [
-            zstandard.ZstdCompressor(level=LEVEL, dict_data=self._dictionary(samples[x]), write_content_size=False)
-            for x in self.languages
+            zstandard.ZstdCompressor(level=LEVEL, dict_data=self._dictionary(x), write_content_size=False) for x in texts
         ]
 
     @staticmethod
@@ -72,18 +75,29 @@ class Classifier:
         made.precompute_compress(level=LEVEL)
         return made
 
+    def _size(self, data: bytes, language: int) -> int:
+        """Bytes that the dictionary at this place leaves of a text."""
+        blocks = (data[i : i + BLOCK_BYTES] for i in range(0, len(data), BLOCK_BYTES))
+        return sum(len(self.compressors[language].compress(b)) for b in blocks)
+
     def classify(self, text: str | None) -> tuple[str, float, float]:
         """(language, score, margin): the margin is the share of bytes that the next language needs more."""
         data = letters(text or "").encode()
         if not data.strip() or not self.languages:
             return UNDETERMINED, 0.0, 0.0
-        blocks = [data[i : i + BLOCK_BYTES] for i in range(0, len(data), BLOCK_BYTES)]
-        sizes = [sum(len(c.compress(b)) for b in blocks) for c in self.compressors]
-        ranked = sorted(zip(sizes, self.languages))
+        ranked = sorted((self._size(data, i), x) for i, x in enumerate(self.languages))
         margin = ranked[1][0] / ranked[0][0] - 1 if len(ranked) > 1 else 1.0
         # From 0 for equal sizes towards 1 for a clear lead.
         return ranked[0][1], margin / (margin + 0.05), margin
 
+    def unknown(self, text: str | None) -> bool:
+        """Whether a text has letters, but none of the dictionaries helps to compress it."""
+        data = letters(text or "").encode()
+        if not data.strip():
+            return False
+        most = (1 - LEAST_SAVED) * self._size(data, -1)
+        return all(self._size(data, i) > most for i in range(len(self.languages)))
+
 
 @lru_cache(maxsize=2)
 def _classifier(samples: tuple[tuple[str, bytes], ...]) -> Classifier:
@@ -91,23 +105,29 @@ def _classifier(samples: tuple[tuple[str, bytes], ...]) -> Classifier:
 
 
 def identify_languages(docs: DataFrame, samples: dict[str, bytes], least_margin: float = LEAST_MARGIN) -> DataFrame:
-    """`docs` with lang_pred, score (0 to 1) and rejected, which replace columns of these names.
+    """`docs` with lang_pred, score (0 to 1), rejected and unknown, which replace columns of these names.
+
+    `unknown` marks the rejected texts that do have letters, but in none of the sampled languages,
+    as opposed to those that two languages fit equally well.
 
     Defined cases: a null text, or one without letters, is undetermined and
     rejected; equal sizes go to the first language by name and are rejected; equal
     rows are each classified; an empty table gives no rows.
     """
-    made = [T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType()), T.StructField("rejected", T.BooleanType())]
+    made = [T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType()), T.StructField("rejected", T.BooleanType()), T.StructField("unknown", T.BooleanType())]
     kept = docs.drop(*[f.name for f in made])
     model = tuple(sorted(samples.items()))
 
     def classify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         classifier = _classifier(model)
         for batch in sliced(batches):
-            found = [classifier.classify(text.as_py()) for text in batch.column("text")]
+            texts = batch.column("text")
+            found = [classifier.classify(text.as_py()) for text in texts]
+            rejected = [x[0] == UNDETERMINED or x[2] < least_margin for x in found]
             columns = [
                 pa.array([x[0] for x in found], pa.string()), pa.array([x[1] for x in found], pa.float64()),
-                pa.array([x[0] == UNDETERMINED or x[2] < least_margin for x in found], pa.bool_()),
+                pa.array(rejected, pa.bool_()),
+                pa.array([r and classifier.unknown(text.as_py()) for r, text in zip(rejected, texts)], pa.bool_()),
             ]
             yield pa.RecordBatch.from_arrays([*batch.columns, *columns], names=[*batch.schema.names, *[f.name for f in made]])
 

@@ -1,5 +1,7 @@
 """The preparation pipeline on texts made up for the test."""
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 
 
@@ -29,3 +31,15 @@ def test_stages_take_effect(spark, sf, tmp_path):
     assert "jo.doe@" not in masked[10**6 + 4].text and masked[10**6 + 4].n_chars == len(masked[10**6 + 4].text)
     packed = corpus_pipeline.run(spark, str(tmp_path))
     assert {r.doc_id for r in packed.select("doc_id").distinct().collect()} == ids[-1]
+
+
+def test_documents_in_a_language_without_labels_stay(spark, sf):
+    source = spark.read.parquet(f"{sf}/documents.parquet")
+    rows = [(1, "Это простой текст. " * 40, None, None, 1), (2, "日本語", None, None, 1), (3, "12 + 3", None, None, 1), (4, None, None, None, 0)]
+    added = spark.createDataFrame(rows, source.schema)
+    unlabelled = source.where("text rlike '[a-z]'").withColumn("lang", F.lit(None).cast("string"))
+    kept = corpus_pipeline.keep_clear_languages(spark, unlabelled.unionByName(added), sf)
+    assert kept.count() == unlabelled.count() + 2
+    taught = source.where("lang is not null").withColumn("doc_id", F.col("doc_id") + 10)
+    kept = corpus_pipeline.keep_clear_languages(spark, taught.unionByName(added), sf)
+    assert {r.doc_id for r in kept.where("doc_id < 10").collect()} == {1, 2}
