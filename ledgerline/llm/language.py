@@ -3,12 +3,14 @@
 A text compresses best against a dictionary of its own language. Each language's
 dictionary is plain text from a bounded sample of labelled documents; a document
 gets the language whose dictionary leaves the fewest bytes, and is rejected
-when the runner-up is nearly as good.
+when the runner-up is nearly as good. Short texts are deflated with fixed codes, which
+pay for matches of a few letters already.
 """
 
 from __future__ import annotations
 
 import re
+import zlib
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -30,6 +32,9 @@ BLOCK_BYTES = 4096
 LEAST_MARGIN = 0.005
 # The first level whose matches are short enough to tell syllables apart.
 LEVEL = 5
+# Below so many bytes, zstd finds too little to shorten, and all languages would give the same size.
+SHORT_BYTES = 256
+DEFLATE_WINDOW = 32768
 # A dictionary that saves less than this share of bytes doesn't know the text's language.
 LEAST_SAVED = 0.02
 
@@ -64,10 +69,13 @@ class Classifier:
     def __init__(self, samples: dict[str, bytes]):
         self.languages = sorted(samples)
         texts = [*[samples[x] for x in self.languages], b""]
-        # The last has no sample: what it leaves tells whether the others know a text at all.
+        # The last of each has no sample: what it leaves tells whether the others know a text at all.
         self.compressors = [
             zstandard.ZstdCompressor(level=LEVEL, dict_data=self._dictionary(x), write_content_size=False) for x in texts
         ]
+        self.deflaters = [
+            zlib.compressobj(9, zlib.DEFLATED, -15, 9, zlib.Z_FIXED, x[-DEFLATE_WINDOW:].ljust(1)) for x in texts
+        ]
 
     @staticmethod
     def _dictionary(text: bytes) -> zstandard.ZstdCompressionDict:
@@ -77,6 +85,9 @@ class Classifier:
 
     def _size(self, data: bytes, language: int) -> int:
         """Bytes that the dictionary at this place leaves of a text."""
+        if len(data) < SHORT_BYTES:
+            deflater = self.deflaters[language].copy()
+            return len(deflater.compress(data)) + len(deflater.flush())
         blocks = (data[i : i + BLOCK_BYTES] for i in range(0, len(data), BLOCK_BYTES))
         return sum(len(self.compressors[language].compress(b)) for b in blocks)
 

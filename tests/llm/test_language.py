@@ -24,3 +24,11 @@ def test_odd_texts_and_columns(spark, sf):
     assert all(0 <= r.score <= 1 for r in got)
     assert identify_languages(docs.limit(0), samples).count() == 0
     assert {r.lang_pred for r in identify_languages(docs, {}).collect()} == {"und"}
+
+
+def test_short_texts_are_told_apart(spark, data_root):
+    docs = spark.read.parquet(f"{data_root}/sf0.1/documents.parquet").where("lang is not null")
+    short = docs.where("length(text) < 40")
+    rows = identify_languages(short, language_samples(docs.where("length(text) >= 40"))).collect()
+    assert len(rows) > 50
+    assert sum(r.lang_pred == r.lang and not r.rejected for r in rows) > 0.85 * len(rows)
