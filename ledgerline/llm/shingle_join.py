@@ -173,14 +173,21 @@ def similar_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCEN
 def without_near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """`docs` with one document of every group of similar ones: the one with the smallest id, once.
 
-    Documents without words, and those without an id, all stay.
+    Documents without words, and those without an id, all stay. Where one id stands for different texts,
+    each text counts as a document of its own, and goes after those with an id to themselves.
     """
-    found = similar_documents(docs, words, percent)
-    dropped = found.where("component_id <> doc_id").select("doc_id")
-    repeated = found.where("n_shingles > 0").groupBy("doc_id").count().where("count > 1").select("doc_id")
-    kept = docs.join(dropped, "doc_id", "left_anti")
-    once = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return kept.join(repeated, "doc_id", "left_anti").unionByName(once).select(docs.columns)
+    text = F.xxhash64("text")
+    shared = docs.where("doc_id is not null").groupBy("doc_id").agg((F.min(text) != F.max(text)).alias("_shared"))
+    shared = staged(shared.where("_shared"), "shared-ids")
+    # From 2^62 on, beyond the ids in use.
+    own = F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 2).bitwiseOR(F.lit(1 << 62))
+    docs_by_row = docs.join(shared, "doc_id", "left").withColumn("_row", F.when(F.col("_shared"), own).otherwise(F.col("doc_id").cast("long")))
+    found = similar_documents(docs_by_row.select(F.col("_row").alias("doc_id"), "text"), words, percent).withColumnRenamed("doc_id", "_row")
+    dropped = found.where("component_id <> _row").select("_row")
+    repeated = found.where("n_shingles > 0").groupBy("_row").count().where("count > 1").select("_row")
+    kept = docs_by_row.join(dropped, "_row", "left_anti")
+    once = kept.join(repeated, "_row", "left_semi").dropDuplicates(["_row"])
+    return kept.join(repeated, "_row", "left_anti").unionByName(once).select(docs.columns)
 
 
 def join_similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -58,3 +58,9 @@ def test_repeated_rows_and_missing_ids(spark):
     kept = [(r.doc_id, r.text) for r in without_near_copies(docs).collect()]
     assert sorted(kept, key=str) == sorted([(1, "a b c d"), (None, "a b c d"), (None, "other words"), (3, None), (3, None)], key=str)
     assert similar_documents(docs.limit(0)).count() == 0
+
+
+def test_different_texts_under_one_id_are_no_copies(spark):
+    rows = [(5, "a b c d e f"), (5, "g h i j k l"), (5, "g h i j k l"), (5, None), (3, "a b c d e f"), (9, "m n o p q r"), (9, "m n o p q r")]
+    kept = [tuple(r) for r in without_near_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()]
+    assert sorted(kept, key=str) == sorted([(3, "a b c d e f"), (5, "g h i j k l"), (5, None), (9, "m n o p q r")], key=str)
