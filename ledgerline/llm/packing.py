@@ -33,6 +33,8 @@ SEQUENCE_TOKENS = 1024
 WINDOW_SEQUENCES = 64
 END_OF_DOCUMENT = np.zeros(1, "<u4").tobytes()
 _FRACTION = 20
+# The small queues are laid out in so many groups, each by a task of its own.
+QUEUE_GROUPS = 4096
 
 
 @lru_cache(maxsize=1)
@@ -85,11 +87,25 @@ def shared_small_queues(parts: DataFrame, window_tokens: int) -> DataFrame:
     that many lanes exist, however many sources there are.
     """
     totals = parts.groupBy("queue").agg(F.sum("tokens").alias("total"))
-    windows = F.ceil(F.sum("total").over(Window.partitionBy(F.lit(0))) / window_tokens)
-    lanes = totals.select("queue", F.when(F.col("total") >= windows, F.col("queue")).alias("lane"))
+    windows = parts.agg(F.ceil(F.sum("tokens") / window_tokens).alias("windows"))
+    lanes = totals.crossJoin(F.broadcast(windows)).select("queue", F.when(F.expr("total >= windows"), F.col("queue")).alias("lane"))
     return parts.join(lanes, "queue")
 
 
+def laid_in_lanes(parts: DataFrame) -> DataFrame:
+    """Parts with `group`, and `first`, the place of each one's first token in its lane.
+
+    The lane without a name may hold any number of queues. They are grouped by their hash and counted
+    within each group; only the groups' totals are added up in one place.
+    """
+    parts = parts.withColumn("group", F.when(F.col("lane").isNull(), F.pmod(F.xxhash64("queue"), F.lit(QUEUE_GROUPS))))
+    groups = parts.where("lane is null").groupBy("group").agg(F.sum("tokens").alias("total"))
+    ahead = groups.select("group", (F.sum("total").over(Window.orderBy("group")) - F.col("total")).alias("ahead"))
+    in_order = Window.partitionBy("lane", "group").orderBy("queue", "part")
+    counted = parts.withColumn("first", F.sum("tokens").over(in_order) - F.col("tokens"))
+    return counted.join(F.broadcast(ahead), "group", "left").withColumn("first", F.col("first") + F.coalesce("ahead", F.lit(0))).drop("ahead")
+
+
 class Schedule:
     """Where each token of each lane goes. `shares` are the lanes' parts of a window and sum to 1."""
 
@@ -138,11 +154,7 @@ def pack_documents(
     window_tokens = sequence_tokens * window_sequences
     encoded = staged(tokenized(docs, ranks_path), "tokenized-documents")
     parts = encoded.groupBy("queue", "part").agg(F.sum("tokens").alias("tokens"))
-    in_order = Window.partitionBy("lane").orderBy("queue", "part")
-    parts = staged(
-        shared_small_queues(parts, window_tokens).withColumn("first", F.sum("tokens").over(in_order) - F.col("tokens")),
-        "queue-parts",
-    )
+    parts = staged(laid_in_lanes(shared_small_queues(parts, window_tokens)), "queue-parts")
     # At most `window_tokens` rows and one more, by the rule above.
     lanes = parts.groupBy("lane").agg(F.sum("tokens").alias("total")).orderBy("lane").collect()
     total = sum(x.total for x in lanes)
