@@ -71,7 +71,8 @@ def document_frequencies(docs: DataFrame) -> tuple[int, dict[bytes, int]]:
 
 class LicenseIndex:
     def __init__(self, documents: int, frequencies: dict[bytes, int], rare_words: int = RARE_WORDS):
-        self.idf = {w: math.log((documents + 1) / (frequencies.get(w, 0) + 1)) for n, _ in TEMPLATES.values() for w in words(n)}
+        # Above 0 even for a word that every document holds, so that a notice in all of them still counts.
+        self.idf = {w: math.log(1 + (documents + 1) / (frequencies.get(w, 0) + 1)) for n, _ in TEMPLATES.values() for w in words(n)}
         self.phrases = [(label, words(p)) for label, phrases in PHRASES.items() for p in phrases]
         self.keys = {label: words(key) for label, (_, key) in TEMPLATES.items()}
         self.lengths = {label: len(words(notice)) for label, (notice, _) in TEMPLATES.items()}

@@ -36,5 +36,12 @@ def test_notices_are_found_despite_changes_but_not_without_their_key_phrase(spar
     assert got == {1: ["bsd"], 2: [], 3: [], 4: []}
 
 
+def test_a_notice_that_every_document_holds_is_found(spark):
+    for label, (notice, _) in TEMPLATES.items():
+        for count in (1, 3):
+            docs = spark.createDataFrame([(i, f"file {i} {notice}") for i in range(count)], "doc_id long, text string").coalesce(1)
+            assert all(label in {n.label for n in r.notices} for r in scan_licenses(docs).collect())
+
+
 def test_empty_table(spark):
     assert scan_licenses(spark.createDataFrame([], "doc_id long, text string")).count() == 0
