@@ -104,8 +104,8 @@ def credential_parts(docs: DataFrame) -> DataFrame:
 def linked_parts(parts: DataFrame, reach: int = REACH) -> DataFrame:
     """row_id and span of each weak part that has what it needs within `reach` code points.
 
-    An interval join per document: parts meet in cells of `reach` code points,
-    and a semi join keeps a part once however many others stand near it.
+    An interval join per document: parts meet in cells of `reach` code points. A weak part is
+    filed in every cell it touches, since what completes it may follow a long one's end; each is kept once.
     """
     candidates = parts.where((F.size("weak") > 0) & (F.size("strong") + F.size("weak") > 1))
     every = candidates.select("row_id", F.explode(F.concat("strong", "weak")).alias("span"))
@@ -116,16 +116,18 @@ def linked_parts(parts: DataFrame, reach: int = REACH) -> DataFrame:
     )
     linked = []
     for kind, groups in NEEDS.items():
-        kept = every.where(F.col("span.kind") == kind).withColumn("cell", F.floor(F.col("span.start") / reach))
+        kept = every.where(F.col("span.kind") == kind)
         for group in groups:
             close = near.where(F.col("near_kind").isin(*group))
-            kept = kept.join(
+            # Filed anew for each group, whose parts may stand at opposite ends of a long span.
+            filed = kept.withColumn("cell", F.explode(F.sequence(F.floor(F.col("span.start") / reach), F.floor(F.col("span.end") / reach))))
+            kept = filed.join(
                 close,
-                (kept["row_id"] == close["row_id"]) & (kept["cell"] == close["cell"])
-                & (close["near_start"] <= kept["span.end"] + reach) & (close["near_end"] + reach >= kept["span.start"]),
+                (filed["row_id"] == close["row_id"]) & (filed["cell"] == close["cell"])
+                & (close["near_start"] <= filed["span.end"] + reach) & (close["near_end"] + reach >= filed["span.start"]),
                 "left_semi",
-            )
-        linked.append(kept.select("row_id", "span"))
+            ).select("row_id", "span").distinct()
+        linked.append(kept)
     return linked[0].unionByName(linked[1]).unionByName(linked[2])
 
 
