@@ -96,12 +96,13 @@ def _best(query_ids, queries, ids, vectors, k: int) -> Iterator[tuple[int, int,
 
 
 def nearest_neighbours(
-    vectors: DataFrame, queries: DataFrame, k: int = 20, search_share: float = SEARCH_SHARE, sample: int = SAMPLE
+    vectors: DataFrame, queries: DataFrame, k: int = 20, search_share: float = SEARCH_SHARE, sample: int = SAMPLE,
+    least_searched: int = LEAST_SEARCHED,
 ) -> DataFrame:
     """query_id, rank (from 1), vec_id, score: the k largest inner products found for every query.
 
     Both tables have vec_id and embedding; a query never finds its own id. Leaves
-    are opened until they hold `search_share` of all vectors once for every tree, and `LEAST_SEARCHED` at least, so small tables are searched
+    are opened until they hold `search_share` of all vectors once for every tree, and `least_searched` at least, so small tables are searched
     whole.
 
     Defined cases: vectors without a direction take no part; equal scores go
@@ -129,7 +130,7 @@ def nearest_neighbours(
     for row in filed.select(F.explode("leaf").alias("leaf")).groupBy("leaf").count().collect():  # one row a leaf
         sizes[row.leaf] = row["count"]
     total = int(sizes.sum()) // forest.trees
-    enough = max(LEAST_SEARCHED, math.ceil(search_share * total)) * forest.trees
+    enough = max(least_searched, math.ceil(search_share * total)) * forest.trees
     blocks = np.maximum(1, -(-sizes // BLOCK))
     query_blocks = max(1, -(-queries.count() // BLOCK))
 

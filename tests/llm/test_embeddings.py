@@ -53,6 +53,18 @@ def test_small_tables_are_searched_whole(spark):
     assert nearest_neighbours(rows.limit(0), rows).count() == 0
 
 
+def test_nine_in_ten_are_found_without_searching_all(spark):
+    vectors = np.random.default_rng(8).normal(size=(3000, 32)).astype("float32").astype("float64")
+    rows = table(spark, vectors)
+    found = nearest_neighbours(rows, rows.where("vec_id % 20 = 0"), k=20, least_searched=0).collect()
+    scores = vectors[::20] @ vectors.T
+    scores[np.arange(150), np.arange(0, 3000, 20)] = -np.inf
+    nearest = {(20 * i, j) for i, row in enumerate(scores) for j in np.argsort(-row)[:20].tolist()}
+    assert len(found) == len(nearest)
+    # Some are missed, so the search did leave out leaves.
+    assert 0.9 * len(nearest) <= len(nearest & {(r.query_id, r.vec_id) for r in found}) < len(nearest)
+
+
 def test_long_chain_is_one_component(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(300)] + [(1000, 1001)], "a long, b long")
     got = {r.id: r.component for r in connected_components(links).collect()}
