@@ -160,3 +160,31 @@ from datasets d left join f using (dataset_id)
 where d.output_exists
 group by d.dataset_id
 """
+
+METRICS_HISTORY_SQL = f"""
+with parsed as ({METRICS_FILES_SQL.replace("metric_files", "metrics_log")}), pairs as (
+  select d.path, p.path as previous_path, p.curated_rows, p.total_revenue,
+         row_number() over (partition by d.path order by p.written_at desc, p.path desc) as nearest
+  from parsed d join parsed p on p.dataset_id = d.dataset_id and p.parse_ok and (p.written_at, p.path) < (d.written_at, d.path)
+)
+select d.path, d.dataset_id, d.written_at, d.parse_ok, d.curated_rows, d.total_revenue, p.previous_path,
+       p.curated_rows as previous_curated_rows, p.total_revenue as previous_total_revenue,
+       d.curated_rows - p.curated_rows as curated_rows_change, d.total_revenue - p.total_revenue as total_revenue_change
+from parsed d left join pairs p on p.path = d.path and p.nearest = 1
+"""
+
+ROW_RECONCILIATION_SQL = f"""
+with latest as ({LATEST_METRICS_SQL}), parts as (
+  select f.dataset_id, f.modified_at, r.row_count
+  from output_files f left join part_footers r on r.path = f.path
+  where f.file_name like 'part-%.parquet' and f.file_name not like '%/%'
+), counted as (
+  select d.dataset_id, count(p.dataset_id) as parts, count(*) filter (where p.dataset_id is not null and p.row_count is null) as unreadable_parts,
+         coalesce(sum(p.row_count), 0)::bigint as part_rows, any_value(l.curated_rows) as stored_curated_rows,
+         case when any_value(l.written_at) is not null then count(*) filter (where p.modified_at > l.written_at) end as parts_after_metrics
+  from datasets d left join parts p using (dataset_id) left join latest l using (dataset_id)
+  where d.output_exists group by 1
+)
+select *, case when stored_curated_rows is not null then stored_curated_rows = part_rows and unreadable_parts = 0 end as matches
+from counted
+"""

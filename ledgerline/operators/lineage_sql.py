@@ -107,3 +107,18 @@ select g.dataset_uri, r.run_id as last_run_id, r.job.namespace as namespace, r.j
        g.last_completed_at, g.completed_runs
 from g join r on r.dataset_uri is not distinct from g.dataset_uri and r.rn = 1
 """
+
+OVERLAPPING_RUNS_SQL = """
+with spans as (
+  select run.run_id as run_id, min(event_time) as s, max(event_time) as e from lineage_events group by 1
+), writes as (
+  select distinct run.run_id as run_id, unnest(outputs) as o from lineage_events
+), w as (
+  select run_id, o.namespace || '://' || o.name as output_uri, s, e from writes join spans using (run_id)
+  where o.namespace || '://' || o.name is not null
+)
+select a.output_uri, a.run_id as first_run_id, b.run_id as second_run_id,
+       (epoch_us(least(a.e, b.e)) - epoch_us(b.s)) / 1000000.0 as overlap_seconds
+from w a join w b on a.output_uri = b.output_uri and (a.s < b.s or (a.s = b.s and a.run_id < b.run_id))
+where b.s < least(a.e, b.e)
+"""

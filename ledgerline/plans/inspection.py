@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.operators import inspection as I
 from ledgerline.operators import metrics as M
+from ledgerline.operators import metrics_store
 from ledgerline.schemas import PREFLIGHT_PREVIEW_CHARS, QUESTION_PREVIEW_CHARS
 from ledgerline.sources.files import scratch_folder
 from ledgerline.sources.tables import read_table
@@ -79,3 +80,12 @@ def upsert_run_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def output_folder_hygiene(spark: SparkSession, tables_dir: str) -> DataFrame:
     return I.output_folder_hygiene(read_table(spark, tables_dir, "datasets"), read_table(spark, tables_dir, "output_files"))
+
+
+def metrics_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return metrics_store.metrics_history(read_table(spark, tables_dir, "metrics_log"))
+
+
+def curated_row_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    tables = (read_table(spark, tables_dir, name) for name in ("datasets", "output_files", "part_footers"))
+    return metrics_store.curated_row_reconciliation(*tables, latest_metrics(spark, tables_dir))

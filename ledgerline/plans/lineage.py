@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.operators import lineage as L
+from ledgerline.operators import overlaps, rebuild
 from ledgerline.sources.tables import read_table
 
 
@@ -59,3 +60,11 @@ def dataset_last_writer(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def lineage_watermark_delays(spark: SparkSession, tables_dir: str) -> DataFrame:
     return L.watermark_delays(_events(spark, tables_dir))
+
+
+def rebuild_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rebuild.rebuild_plan(L.lineage_edges(_events(spark, tables_dir)))
+
+
+def overlapping_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return overlaps.overlapping_runs(_events(spark, tables_dir))

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerline.operators import analytics as A
 from ledgerline.operators import metrics as M
 from ledgerline.operators import orders as O
+from ledgerline.operators import raw_schema
 from ledgerline.sources.files import scratch_folder
 from ledgerline.sources.tables import read_table
 
@@ -102,3 +103,7 @@ def curated_order_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def customer_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.customer_retention(O.curate_orders(_lines(spark, tables_dir)))
+
+
+def raw_order_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return raw_schema.raw_order_schema(_lines(spark, tables_dir))

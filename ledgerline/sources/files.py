@@ -191,16 +191,51 @@ def scan_output_folders(spark: SparkSession, datasets: DataFrame) -> DataFrame:
     )
 
 
-def _read_head(path: str, n_chars: int) -> str:
-    """The first `n_chars` code points of a UTF-8 file, reading at most 4 bytes per character."""
+def list_files(spark: SparkSession, pattern: str) -> DataFrame:
+    """(path) of the files that match a pattern, empty ones included; only names are read.
+
+    Paths have the form in which `parent_folder` gives folders.
+    """
+    jvm = spark.sparkContext._jvm
+    glob = jvm.org.apache.hadoop.fs.Path(pattern)
+    found = glob.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(glob)
+    return spark.createDataFrame([(re.sub("^file:(//)?", "", x.getPath().toString()),) for x in found or ()], "path string")
+
+
+def _file_system(path: str):
+    """An executor's client for a file, and the file's name there."""
     import pyarrow.fs as pafs
 
-    if path.startswith("file:"):
-        fs, local = pafs.LocalFileSystem(), path[len("file:"):]
-        while local.startswith("//"):
-            local = local[1:]
-    else:
-        fs, local = pafs.FileSystem.from_uri(path)
+    if path.startswith(("file:", "/")):
+        return pafs.LocalFileSystem(), re.sub("^(file:)?/*", "/", path)
+    return pafs.FileSystem.from_uri(path)
+
+
+def part_footers(spark: SparkSession, files: DataFrame) -> DataFrame:
+    """(path, row_count) of each Parquet file in `files` (path), from its footer alone; files without a readable one are left out."""
+    import pandas as pd
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    def rows(path: str) -> int | None:
+        fs, local = _file_system(path)
+        try:
+            with fs.open_input_file(local) as file:
+                return pq.read_metadata(file).num_rows
+        except (pa.ArrowException, OSError):
+            return None
+
+    def read(batches):
+        for pdf in batches:
+            found = pd.DataFrame({"path": pdf["path"], "row_count": pd.array([rows(p) for p in pdf["path"]], "Int64")})
+            yield found[found["row_count"].notna()]
+
+    return files.select("path").repartition(spark.sparkContext.defaultParallelism).mapInPandas(read, "path string, row_count long")
+
+
+def _read_head(path: str, n_chars: int) -> str:
+    """The first `n_chars` code points of a UTF-8 file, reading at most 4 bytes per character."""
+    fs, local = _file_system(path)
     with fs.open_input_stream(local) as fh:
         data = fh.read(4 * n_chars)
     return data.decode("utf-8", errors="ignore")[:n_chars]

@@ -11,7 +11,7 @@ import duckdb
 
 TABLES = (
     "order_lines", "datasets", "output_files", "metric_files", "tickets",
-    "responses", "lineage_events", "questions", "assets",
+    "responses", "lineage_events", "questions", "assets", "metrics_log", "part_footers",
 )
 
 

@@ -24,6 +24,9 @@ CASES = [
     (I.metrics_drift, IS.METRICS_DRIFT_SQL),
     (I.upsert_run_metrics, IS.UPSERT_METRICS_SQL),
     (I.output_folder_hygiene, IS.FOLDER_HYGIENE_SQL),
+    (I.metrics_history, IS.METRICS_HISTORY_SQL),
+    (I.curated_row_reconciliation, IS.ROW_RECONCILIATION_SQL),
+    (L.overlapping_runs, LS.OVERLAPPING_RUNS_SQL),
     (L.distinct_lineage_events, LS.DISTINCT_EVENTS_SQL),
     (L.lineage_edges, LS.LINEAGE_EDGES_SQL),
     (L.lineage_edges_by_run, LS.RUN_EDGES_SQL),
