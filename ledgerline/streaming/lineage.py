@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerline.operators.lineage import lineage_edges
+from ledgerline.plans.publish import publish_keyed
 from ledgerline.schemas import LINEAGE_EVENT_SCHEMA
 
 
@@ -22,8 +23,8 @@ def lineage_edges_stream(
 
     The last completion time per edge is a running maximum kept in the state
     store, so duplicates change nothing and a late COMPLETE still moves it;
-    no watermark drops late events. Each micro-batch rewrites the edge table
-    from the state, one row per edge.
+    no watermark drops late events. Each micro-batch publishes the edges that it changed; read the
+    table with `plans.publish.read_keyed`.
     """
     events = (
         spark.readStream.schema(LINEAGE_EVENT_SCHEMA)
@@ -33,8 +34,8 @@ def lineage_edges_stream(
     edges = lineage_edges(events)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(edges_table)
+        publish_keyed(batch.sparkSession, batch, edges_table, "namespace", "job", "input_uri", "output_uri")
 
-    writer = edges.writeStream.outputMode("complete").option("checkpointLocation", checkpoint_path).foreachBatch(write)
+    writer = edges.writeStream.outputMode("update").option("checkpointLocation", checkpoint_path).foreachBatch(write)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
     return writer.start()
