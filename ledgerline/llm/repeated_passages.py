@@ -4,7 +4,8 @@ Each stretch of `length` bytes is led by its anchor: the few bytes within it who
 hash is lowest. Equal stretches have equal anchors wherever they stand, so only places
 that share an anchor are compared. A place is an anchor with all the bytes that it
 leads. Where places are equal, all but the first are repeats. Places that differ but
-share an anchor go to a run-length index, which finds the stretches they have in common.
+share an anchor and the bytes on one side of it go to a run-length index, which finds
+the stretches they have in common.
 """
 
 from __future__ import annotations
@@ -18,12 +19,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.llm.batches import sliced
-from ledgerline.llm.marks import marked
+from ledgerline.llm.marks import Marks, marked
 from ledgerline.llm.run_index import RunIndex
 from ledgerline.llm.staging import staged
 
 LENGTH = 100
-ANCHOR = 40
+ANCHOR = 32
 # Places that one index takes.
 INDEXED = 4096
 # Bytes that are searched for anchors at a time; a place in them fits the low bits of a hash.
@@ -49,17 +50,19 @@ def _lowest(values: np.ndarray, window: int) -> np.ndarray:
 
 
 def places(texts: list[bytes], length: int) -> tuple[np.ndarray, ...]:
-    """text, first and last (starts of the stretches an anchor leads), the anchor's hash and that of all its bytes, for short texts."""
+    """The places of short texts: text, first and last start of the stretches led, and hashes of the anchor, all bytes, and two sides.
+
+    A side is the anchor with the bytes before or after it, half of what a stretch has besides: every stretch holds one of them.
+    """
     ends = np.cumsum([len(text) for text in texts])
     data = b"".join(texts)
     if len(data) < length:
-        return tuple(np.zeros(0, kind) for kind in ("i8", "i8", "i8", "u8", "u8"))
+        return tuple(np.zeros(0, kind) for kind in ("i8", "i8", "i8", "u8", "u8", "u8", "u8"))
     eight = _joined(np.ndarray(len(data) - 7, "<u8", data, strides=(1,)).astype("u8"), np.uint64(length))
     sixteen = _joined(eight[:-8], eight[8:])
     thirty_two = _joined(sixteen[:-16], sixteen[16:])
-    anchors = _joined(thirty_two[:-8], eight[32:])
     place = np.uint64((1 << _PLACE_BITS) - 1)
-    leader = (_lowest((anchors & ~place) | np.arange(len(anchors), dtype="u8"), length - ANCHOR + 1) & place).astype("i8")
+    leader = (_lowest((thirty_two & ~place) | np.arange(len(thirty_two), dtype="u8"), length - ANCHOR + 1) & place).astype("i8")
     # No stretch crosses the end of a text.
     for end in ends.tolist():
         leader[max(0, end - length + 1) : end] = -1
@@ -69,11 +72,18 @@ def places(texts: list[bytes], length: int) -> tuple[np.ndarray, ...]:
     first, last = first[leader[first] >= 0], last[leader[first] >= 0]
     content = (last - first).astype("u8")
     for edge in (first, last):
-        for offset in [*range(0, length - 32, 32), length - 32]:
+        for offset in [*range(0, length - ANCHOR, ANCHOR), length - ANCHOR]:
             content = _joined(content, thirty_two[edge + offset])
     text = np.searchsorted(ends, first, "right")
-    start = np.append(0, ends)[text]
-    return text, first - start, last - start, anchors[leader[first]], content
+    start, anchor, half = np.append(0, ends)[text], leader[first], (length - ANCHOR + 1) // 2
+    sides = []
+    for at in (anchor - half, anchor):
+        hashes = [thirty_two[np.clip(at + offset, 0, len(thirty_two) - 1)] for offset in [*range(0, half, ANCHOR), half]]
+        side = np.full(len(at), len(sides), "u8")
+        for part in hashes:
+            side = _joined(side, part)
+        sides.append(side)
+    return text, first - start, last - start, thirty_two[anchor], content, *sides
 
 
 def document_places(texts: list[bytes], length: int) -> Iterator[tuple[np.ndarray, ...]]:
@@ -81,9 +91,9 @@ def document_places(texts: list[bytes], length: int) -> Iterator[tuple[np.ndarra
     held, numbers, starts, size = [], [], [], 0
 
     def found() -> tuple[np.ndarray, ...]:
-        text, first, last, anchor, content = places(held, length)
+        text, first, last, *hashes = places(held, length)
         start = np.array(starts, "i8")[text]
-        return np.array(numbers, "i8")[text], first + start, last + start, anchor, content
+        return np.array(numbers, "i8")[text], first + start, last + start, *hashes
 
     for number, text in enumerate(texts):
         for start in range(0, max(1, len(text) - length + 1), _BLOCK - length):
@@ -97,6 +107,51 @@ def document_places(texts: list[bytes], length: int) -> Iterator[tuple[np.ndarra
         yield found()
 
 
+def _found(batches: Iterator[pa.RecordBatch], column: int, length: int) -> Iterator[tuple[pa.RecordBatch, tuple[np.ndarray, ...]]]:
+    """Batches with the places of the texts in a column."""
+    for batch in sliced(batches):
+        for found in document_places([(text or "").encode() for text in batch.column(column).to_pylist()], length):
+            yield batch, found
+
+
+def _places_at(rows: DataFrame, wanted: Marks, length: int) -> DataFrame:
+    """The places of `rows` (row_id, text_id, text) whose anchors are marked."""
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, found in _found(batches, 2, length):
+            text, first, last, anchor, content, *_ = (x[wanted(found[3])] for x in found)
+            # The anchor's 64 bits and 32 more tell places apart.
+            yield pa.RecordBatch.from_arrays([
+                batch.column(0).take(pa.array(text)), batch.column(1).take(pa.array(text)), pa.array(first), pa.array(last + length),
+                pa.array(anchor.view("i8")), pa.array((content >> np.uint64(32)).astype("u4").view("i4")),
+            ], names=["row_id", "text_id", "first", "end", "anchor", "content"])
+
+    return rows.select("row_id", "text_id", "text").mapInArrow(find, "row_id long, text_id long, first long, end long, anchor long, content int")
+
+
+def _places_alike(rows: DataFrame, differing: Marks, length: int) -> DataFrame:
+    """Different places that share a side, with their bytes; each at its first row."""
+    def find_sides(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, found in _found(batches, 0, length):
+            *_, content, before, after = (x[differing(found[3])].view("i8") for x in found)
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([before, after])), pa.array(np.concatenate([content, content]))], names=["id", "content"])
+
+    sides = rows.select("text").mapInArrow(find_sides, "id long, content long").groupBy("id")
+    shared = marked(staged(sides.agg((F.min("content") != F.max("content")).alias("differ")).where("differ").select("id"), "shared-sides"))
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, found in _found(batches, 2, length):
+            text, first, last, anchor, content, *_ = (x[differing(found[3]) & (shared(found[5]) | shared(found[6]))] for x in found)
+            texts = {t: batch.column(2)[t].as_py().encode() for t in np.unique(text).tolist()}
+            parts = [texts[t][a : b + length] for t, a, b in zip(text.tolist(), first.tolist(), last.tolist())]
+            yield pa.RecordBatch.from_arrays([
+                batch.column(0).take(pa.array(text)), batch.column(1).take(pa.array(text)), pa.array(first),
+                pa.array(anchor.view("i8")), pa.array(content.view("i8")), pa.array(parts, pa.binary()),
+            ], names=["row_id", "text_id", "first", "anchor", "content", "bytes"])
+
+    found = rows.select("row_id", "text_id", "text").mapInArrow(find, "row_id long, text_id long, first long, anchor long, content long, bytes binary")
+    return found.groupBy("anchor", "content").agg(F.min(F.struct("row_id", "text_id", "first", "bytes")).alias("origin")).select("anchor", "origin.*")
+
+
 def _shared_spans(group: pa.Table, length: int) -> pa.Table:
     """The spans of these places that stand earlier in another of them."""
     group = group.sort_by([(name, "ascending") for name in ("row_id", "text_id", "first")])
@@ -146,41 +201,21 @@ def without_repeated_passages(docs: DataFrame, length: int = LENGTH, indexed: in
     rows = docs.select("doc_id", "text", F.coalesce(F.col("doc_id").cast("long"), F.lit((1 << 63) - 1)).alias("row_id"), F.xxhash64("text").alias("text_id"))
 
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in sliced(batches):
-            for *_, anchor, content in document_places([(x or "").encode() for x in batch.column(0).to_pylist()], length):
-                yield pa.RecordBatch.from_arrays([pa.array(anchor.view("i8")), pa.array(content.view("i8"))], names=["id", "content"])
-
-    met = rows.select("text").mapInArrow(anchors, "id long, content long").groupBy("id")
-    met = staged(met.agg(F.count("*").alias("n"), (F.min("content") != F.max("content")).alias("differ")).where("n > 1").select("id", "differ"), "shared-anchors")
-    shared, differing = marked(met.select("id")), marked(met.where("differ").select("id"))
-
-    def shared_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in sliced(batches):
-            texts = [(x or "").encode() for x in batch.column(2).to_pylist()]
-            for found in document_places(texts, length):
-                text, first, last, anchor, content = (x[shared(found[3])] for x in found)
-                parts = [texts[t][a : b + length] if d else None for t, a, b, d in zip(text.tolist(), first.tolist(), last.tolist(), differing(anchor).tolist())]
-                yield pa.RecordBatch.from_arrays([
-                    batch.column(0).take(pa.array(text)), batch.column(1).take(pa.array(text)), pa.array(first), pa.array(last + length),
-                    pa.array(anchor.view("i8")), pa.array(content.view("i8")), pa.array(parts, pa.binary()),
-                ], names=["row_id", "text_id", "first", "end", "anchor", "content", "bytes"])
-
-    schema = "row_id long, text_id long, first long, end long, anchor long, content long, bytes binary"
-    spots = staged(rows.select("row_id", "text_id", "text").mapInArrow(shared_places, schema), "shared-places")
+        for _, found in _found(batches, 0, length):
+            yield pa.RecordBatch.from_arrays([pa.array(found[3].view("i8"))], names=["id"])
+
+    met = staged(rows.select("text").mapInArrow(anchors, "id long").groupBy("id").count().where("count > 1").select("id"), "shared-anchors")
+    spots = staged(_places_at(rows, marked(met), length), "shared-places")
     spot = F.struct("row_id", "text_id", "first")
     origins = spots.groupBy("anchor", "content").agg(F.min(spot).alias("origin"))
-    copies = spots.drop("bytes").join(origins, ["anchor", "content"]).where(spot > F.col("origin")).select("row_id", "text_id", F.col("first").alias("start"), "end")
-
-    different = spots.where("bytes is not null").groupBy("anchor", "content").agg(F.min(F.struct("row_id", "text_id", "first", "bytes")).alias("origin"))
-    different = staged(different.select("anchor", "origin.*"), "different-places")
-    sizes = different.groupBy("anchor").count()
-    crowded = sizes.where(F.col("count") > indexed).select("anchor")
-    buckets = math.ceil(different.count() / indexed) or 1
-    bucket = F.pmod(F.xxhash64("anchor"), F.lit(buckets)).alias("bucket")
+    copies = spots.join(origins, ["anchor", "content"]).where(spot > F.col("origin")).select("row_id", "text_id", F.col("first").alias("start"), "end")
+
+    differing = spots.groupBy(F.col("anchor").alias("id")).agg((F.min("content") != F.max("content")).alias("differ")).where("differ").select("id")
+    different = staged(_places_alike(rows, marked(staged(differing, "differing-anchors")), length), "different-places")
+    crowded = different.groupBy("anchor").count().where(F.col("count") > indexed).select("anchor")
+    bucket = F.pmod(F.xxhash64("anchor"), F.lit(math.ceil(different.count() / indexed) or 1)).alias("bucket")
     spans = "row_id long, text_id long, start long, end long"
-    alike = different.join(crowded, "anchor", "left_anti").groupBy(bucket).applyInArrow(
-        lambda group: _shared_spans(group, length), spans
-    )
+    alike = different.join(crowded, "anchor", "left_anti").groupBy(bucket).applyInArrow(lambda group: _shared_spans(group, length), spans)
     stretches = different.join(crowded, "anchor", "left_semi").withColumn("at", F.explode(F.sequence(F.lit(0), F.length("bytes") - length))).select(
         "row_id", "text_id", (F.col("first") + F.col("at")).alias("start"), F.md5(F.substring("bytes", F.col("at") + 1, F.lit(length))).alias("digest")
     )
@@ -189,6 +224,7 @@ def without_repeated_passages(docs: DataFrame, length: int = LENGTH, indexed: in
     one_by_one = stretches.join(earliest, "digest").where(start > F.col("origin")).select("row_id", "text_id", "start", (F.col("start") + length).alias("end"))
 
     removed = copies.unionByName(alike).unionByName(one_by_one).groupBy("row_id", "text_id").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+    removed = staged(removed, "repeated-spans")
     schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_bytes long, spans array<struct<start: long, end: long>>, kept binary"
     return rows.join(removed, ["row_id", "text_id"], "left").select("doc_id", "text", "spans").mapInArrow(_without, schema)
 
