@@ -27,8 +27,8 @@ LENGTH = 100
 ANCHOR = 32
 # Places that one index takes.
 INDEXED = 4096
-# Bytes that are searched for anchors at a time; a place in them fits the low bits of a hash.
-_PLACE_BITS = 20
+# Bytes that are searched for anchors at a time: few enough to stay in a core's cache. A place in them fits the low bits of a hash.
+_PLACE_BITS = 15
 _BLOCK = (1 << _PLACE_BITS) - (1 << 12)
 _MIX = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
 
@@ -87,7 +87,7 @@ def places(texts: list[bytes], length: int) -> tuple[np.ndarray, ...]:
 
 
 def document_places(texts: list[bytes], length: int) -> Iterator[tuple[np.ndarray, ...]]:
-    """`places` of texts of any length, some megabytes at a time; a long text is cut into overlapping parts."""
+    """`places` of texts of any length, a block at a time; a long text is cut into overlapping parts."""
     held, numbers, starts, size = [], [], [], 0
 
     def found() -> tuple[np.ndarray, ...]:

@@ -7,7 +7,7 @@ import numpy as np
 
 def _ranks(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The order of the keys, and each key's place among the distinct ones."""
-    order = np.argsort(keys, kind="stable")
+    order = np.argsort(keys)
     ranks = np.empty(len(keys), "i8")
     ranks[order] = np.cumsum(np.append(False, keys[order[1:]] != keys[order[:-1]]))
     return order, ranks
@@ -27,9 +27,14 @@ class RunIndex:
         data = np.frombuffer(b"\0".join([*texts, b""]), "u1").astype("i8") + len(texts)
         # Each text ends with a mark of its own, smaller than any byte, so no two suffixes are equal.
         data[self.starts + self.sizes] = np.arange(len(texts))
-        order, ranks = _ranks(data)
-        step, longest, alike = 1, int(self.sizes.max(initial=0)) + 1, None
-        while step < longest:
+        step, longest, alike = min(4, length), int(self.sizes.max(initial=0)) + 1, None
+        # Up to four bytes make the first key, then each round doubles the bytes that are in order.
+        keys, base = data.copy(), len(texts) + 256
+        for offset in range(1, step):
+            keys *= base
+            keys[:-offset] += data[offset:]
+        order, ranks = _ranks(keys)
+        while step < longest and ranks[order[-1]] < len(ranks) - 1:
             if step <= length:
                 alike = step, ranks
             after = np.append(ranks[step:], np.zeros(min(step, len(ranks)), "i8"))
