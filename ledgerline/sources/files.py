@@ -72,6 +72,12 @@ def qualified_folders(spark: SparkSession, paths: list[str]) -> DataFrame:
     return spark.createDataFrame(list(zip(paths, folders)), "path string, folder string")
 
 
+def folder_sizes(spark: SparkSession, folders: list[str]) -> DataFrame:
+    """(folder, size_bytes) of the files directly in each folder, named as by `parent_folder`; no file is read."""
+    files = spark.read.format("binaryFile").load(folders).select(parent_folder(F.col("path")).alias("folder"), "length")
+    return files.groupBy("folder").agg(F.sum("length").alias("size_bytes"))
+
+
 def write_curated_parquet(curated: DataFrame, path: str) -> None:
     """Replaces the whole output folder with the curated rows."""
     curated.write.mode("overwrite").parquet(path)

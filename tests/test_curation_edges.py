@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from ledgerline.operators import analytics as A
 from ledgerline.operators import metrics as M
 from ledgerline.operators import orders as O
+from ledgerline.plans import curation
 from ledgerline.plans.curation import curate_inferred, run_curation
 
 # Orders made up for the test: two below the high-value mark, one right at it, two above.
@@ -302,3 +303,25 @@ def test_inferred_types_survive_curation(spark, scratch):
     assert (types["order_id"], types["quantity"], types["unit_price"]) == ("bigint", "bigint", "double")
     got = sorted((r.order_id, r.quantity, r.status, r.gross_revenue) for r in curated.collect())
     assert got == [(7, 2, "NEW", 121.0), (8, 3, None, None)]
+
+
+def test_files_follow_the_size_of_each_dataset(spark, scratch):
+    """A small dataset gives one file however many raw files it has, a large one is written by several tasks."""
+    order = {"order_id": "A", "customer_id": "C", "order_ts": "2025-01-01T00:00:00", "product": "p", "status": "new", "quantity": 1, "unit_price": 2.5}
+    for name, count in (("small", 40), ("large", 3000)):
+        os.makedirs(f"{scratch}/raw/{name}")
+        for part in range(8):
+            with open(f"{scratch}/raw/{name}/{part}.json", "w") as raw:
+                raw.write((json.dumps(order) + "\n") * (count // 8))
+    datasets = spark.createDataFrame(
+        [(n, f"{scratch}/raw/{n}", f"{scratch}/out/{n}", f"{scratch}/metrics/{n}.json") for n in ("small", "large")],
+        "dataset_id string, input_path string, output_path string, metrics_path string",
+    )
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # or slices as small as these are joined again
+    try:
+        rows = {r.dataset_id: (r.input_rows, r.total_revenue) for r in curation.run_curation_all(spark, datasets, slice_bytes=100_000).collect()}
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert rows == {"small": (40, 100.0), "large": (3000, 7500.0)}
+    parts = {n: [spark.read.parquet(f"{scratch}/out/{n}/{f}").count() for f in os.listdir(f"{scratch}/out/{n}") if f.startswith("part-")] for n in ("small", "large")}
+    assert parts["small"] == [40] and len(parts["large"]) > 1 and max(parts["large"]) < 2500
