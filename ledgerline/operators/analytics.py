@@ -7,10 +7,11 @@ customer, product or dataset costs one partial row per task. Global top-k uses
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.orders import exact_revenue_sum
+from ledgerline.operators.orders import curate, parse_order_lines
 from ledgerline.schemas import CURATED_COLUMNS
 
 MICROS_PER_DAY = 86_400_000_000
@@ -193,3 +194,23 @@ def customer_retention(curated: DataFrame) -> DataFrame:
         F.make_date(F.floor(F.col("first") / 12).cast("int"), F.col("first") % 12 + 1, F.lit(1)).alias("cohort_month"),
         (F.col("month") - F.col("first")).alias("months_later"), "customers", size.alias("cohort_size"),
     )
+
+
+def outlier_orders(order_lines: DataFrame, factor: float = 50) -> DataFrame:
+    """Curated orders whose revenue, without its sign, is more than `factor` times what their product typically brings.
+
+    Typical is the exact median of the product's positive revenues, counted value by value on each task first. Amounts are
+    compared as decimals, so exactly `factor` times isn't enough.
+    """
+    keys = ("dataset_id", "file_path", "line_no")
+    rows = curate(parse_order_lines(order_lines), keep=keys).where("product is not null and gross_revenue is not null")
+    typical = rows.where("gross_revenue > 0").groupBy("product").agg(F.median("gross_revenue").alias("typical_revenue"))
+
+    def exact(amount: str | Column) -> Column:
+        return F.col(amount).try_cast("decimal(28,3)") if isinstance(amount, str) else amount.try_cast("decimal(9,3)")
+
+    limit = exact(F.lit(factor)) * exact("typical_revenue")
+    # Amounts of 10^25 and more have no exact form here.
+    beyond = F.coalesce(F.abs(exact("gross_revenue")) > limit, F.abs("gross_revenue") > factor * F.col("typical_revenue"))
+    found = rows.join(typical, "product").where(beyond)
+    return found.select(*keys, "order_id", "product", "quantity", "unit_price", "gross_revenue", "typical_revenue")

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.operators.inspection import read_metrics_files
+from ledgerline.operators.ordered import with_last_before
 from ledgerline.schemas import METRICS_SCHEMA
 from ledgerline.sources.files import list_files, parent_folder
 
@@ -30,26 +31,14 @@ def load_metrics_root(spark: SparkSession, root: str, file_name: str = "metrics.
 
 
 def metrics_history(metrics_log: DataFrame) -> DataFrame:
-    """Each document of `metrics_log` (path, dataset_id, written_at, body) beside the last readable one before it.
-
-    Documents of a dataset are put in order a day at a time. A day's first documents take their
-    predecessor from the last readable document of the days before, of which each day has one, so a dataset with
-    very many documents is spread over as many tasks as it has days.
-    """
-    parsed = read_metrics_files(metrics_log).select("path", "dataset_id", "written_at", "parse_ok", "curated_rows", "total_revenue")
-    parsed = parsed.withColumn("_day", F.date_trunc("day", "written_at"))
-    readable = F.when(F.col("parse_ok"), F.struct("written_at", "path", "curated_rows", "total_revenue"))
-    by_day = Window.partitionBy("dataset_id", "_day").orderBy("written_at", "path").rowsBetween(Window.unboundedPreceding, -1)
-    before = Window.partitionBy("dataset_id").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
-    days = parsed.groupBy("dataset_id", "_day").agg(F.max(readable).alias("_last"))
-    days = days.select("dataset_id", "_day", F.last("_last", ignorenulls=True).over(before).alias("_earlier"))
-    found = parsed.withColumn("_same_day", F.last(readable, ignorenulls=True).over(by_day)).join(days, ["dataset_id", "_day"])
-    found = found.withColumn("_previous", F.coalesce("_same_day", "_earlier"))
+    """Each document of `metrics_log` (path, dataset_id, written_at, body) beside the last readable one of its dataset before it."""
     values = ("curated_rows", "total_revenue")
-    return found.select(
-        "path", "dataset_id", "written_at", "parse_ok", *values, F.col("_previous.path").alias("previous_path"),
-        *(F.col(f"_previous.{name}").alias(f"previous_{name}") for name in values),
-        *((F.col(name) - F.col(f"_previous.{name}")).alias(f"{name}_change") for name in values),
+    parsed = read_metrics_files(metrics_log).select("path", "dataset_id", "written_at", "parse_ok", *values)
+    readable = F.when(F.col("parse_ok"), F.struct("path", *values))
+    return with_last_before(parsed, ("dataset_id",), "written_at", ("path",), readable, "previous").select(
+        "path", "dataset_id", "written_at", "parse_ok", *values, F.col("previous.path").alias("previous_path"),
+        *(F.col(f"previous.{name}").alias(f"previous_{name}") for name in values),
+        *((F.col(name) - F.col(f"previous.{name}")).alias(f"{name}_change") for name in values),
     )
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.operators import lineage as L
-from ledgerline.operators import overlaps, rebuild
+from ledgerline.operators import overlaps, rebuild, run_effects
 from ledgerline.sources.tables import read_table
 
 
@@ -68,3 +68,11 @@ def rebuild_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def overlapping_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return overlaps.overlapping_runs(_events(spark, tables_dir))
+
+
+def processing_outages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return run_effects.processing_outages(_events(spark, tables_dir))
+
+
+def run_data_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return run_effects.run_data_reach(_events(spark, tables_dir))

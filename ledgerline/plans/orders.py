@@ -107,3 +107,7 @@ def customer_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def raw_order_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
     return raw_schema.raw_order_schema(_lines(spark, tables_dir))
+
+
+def outlier_orders(spark: SparkSession, tables_dir: str, factor: float = 50) -> DataFrame:
+    return A.outlier_orders(_lines(spark, tables_dir), factor)
