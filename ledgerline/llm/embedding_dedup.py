@@ -59,11 +59,11 @@ def near_duplicate_embeddings(vectors: DataFrame, threshold: float = THRESHOLD,
     """vec_id, n_links, component_id and kept for every row of `vectors` (vec_id, embedding).
 
     Defined cases: vectors without a direction link with nothing; equal rows are
-    vectors of their own that link with each other; an empty table gives no rows; other columns are
-    ignored. All vectors have one length.
+    vectors of their own that link with each other; those without an id link with nothing and are kept; an empty table gives no rows;
+    other columns are ignored. All vectors have one length.
     """
     rows = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), "embedding")
-    distinct = rows.where(usable()).groupBy("embedding").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies"))
+    distinct = rows.where(usable() & F.col("vec_id").isNotNull()).groupBy("embedding").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies"))
     width = dimensions(rows)
     tables, planes = table_shape(rows.count(), threshold)
     signs = np.random.default_rng(seed).normal(size=(width, tables * planes))
@@ -98,8 +98,8 @@ def near_duplicate_embeddings(vectors: DataFrame, threshold: float = THRESHOLD,
     return (
         rows.join(found, "embedding", "left")
         .select(
-            "vec_id", F.coalesce(F.col("copies") - 1 + F.coalesce("links", F.lit(0)), F.lit(0)).alias("n_links"),
-            F.coalesce("component", "id", "vec_id").alias("component_id"),
+            "vec_id", F.when(F.col("vec_id").isNull() | F.col("copies").isNull(), 0).otherwise(F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"),
+            F.when(F.col("vec_id").isNotNull(), F.coalesce("component", "id", "vec_id")).alias("component_id"),
         )
         .withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
     )

@@ -42,8 +42,9 @@ _NO_LETTERS = re.compile(r"[\W\d_]+")
 
 
 def letters(text: str) -> str:
-    """The words in lower case, with a space for all that stands between them."""
-    return _NO_LETTERS.sub(" ", text.lower())
+    """The words in lower case, with a space for all that stands between them; nothing if there is no letter."""
+    found = _NO_LETTERS.sub(" ", text.lower())
+    return found if any(map(str.isalpha, found)) else ""
 
 
 def language_samples(labelled: DataFrame, documents: int = SAMPLE_DOCUMENTS, characters: int = SAMPLE_CHARACTERS) -> dict[str, bytes]:

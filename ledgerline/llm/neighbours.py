@@ -105,12 +105,12 @@ def nearest_neighbours(
     are opened until they hold `search_share` of all vectors once for every tree, and `least_searched` at least, so small tables are searched
     whole.
 
-    Defined cases: vectors without a direction take no part; equal scores go
+    Defined cases: vectors without a direction or an id take no part; equal scores go
     to the smaller id; a repeated id counts once, with its best score; empty tables give no rows;
     other columns are ignored.
     """
     spark = vectors.sparkSession
-    vectors, queries = (x.where(usable()).select(F.col("vec_id").cast("long"), "embedding") for x in (vectors, queries))
+    vectors, queries = (x.where(usable() & F.col("vec_id").isNotNull()).select(F.col("vec_id").cast("long"), "embedding") for x in (vectors, queries))
     result = "query_id long, vec_id long, score double"
     width = dimensions(vectors)
     if not width:

@@ -106,6 +106,7 @@ def linked_parts(parts: DataFrame, reach: int = REACH) -> DataFrame:
 
     An interval join per document: parts meet in cells of `reach` code points. A weak part is
     filed in every cell it touches, since what completes it may follow a long one's end; each is kept once.
+    Parts that overlap don't complete each other: they are one text read in two ways.
     """
     candidates = parts.where((F.size("weak") > 0) & (F.size("strong") + F.size("weak") > 1))
     every = candidates.select("row_id", F.explode(F.concat("strong", "weak")).alias("span"))
@@ -124,7 +125,8 @@ def linked_parts(parts: DataFrame, reach: int = REACH) -> DataFrame:
             kept = filed.join(
                 close,
                 (filed["row_id"] == close["row_id"]) & (filed["cell"] == close["cell"])
-                & (close["near_start"] <= filed["span.end"] + reach) & (close["near_end"] + reach >= filed["span.start"]),
+                & (close["near_start"] <= filed["span.end"] + reach) & (close["near_end"] + reach >= filed["span.start"])
+                & ((close["near_start"] >= filed["span.end"]) | (close["near_end"] <= filed["span.start"])),
                 "left_semi",
             ).select("row_id", "span").distinct()
         linked.append(kept)

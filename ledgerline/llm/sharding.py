@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerline.llm.staging import staged
-from ledgerline.sources.files import scratch_folder
+from ledgerline.sources.files import list_files, scratch_folder
 
 SLOTS = 8192
 RECORD_OVERHEAD = 8
@@ -96,6 +96,12 @@ def store_map(slot_map: DataFrame, folder: str, version: int) -> DataFrame:
     return slot_map.sparkSession.read.schema(slot_map.schema).parquet(path)
 
 
+def newest_map(spark: SparkSession, folder: str) -> tuple[int, DataFrame] | None:
+    """The highest version stored below `folder` with its map, None if there is none."""
+    versions = [int(row.path.rpartition("=")[2]) for row in list_files(spark, f"{folder.rstrip('/')}/version=*").collect()]
+    return (max(versions), spark.read.parquet(f"{folder}/version={max(versions)}")) if versions else None
+
+
 def placed_records(records: DataFrame, slot_map: DataFrame, totals: DataFrame) -> DataFrame:
     """Each record with its shard and its place there, gapless from 0.
 
@@ -116,15 +122,19 @@ def placed_records(records: DataFrame, slot_map: DataFrame, totals: DataFrame) -
 
 
 def sharded_documents(docs: DataFrame, map_folder: str, shards: int = 24, slots: int = SLOTS) -> DataFrame:
-    """Every row of `docs` with a shard of nearly equal bytes, by the newest map stored in `map_folder`.
+    """Every row of `docs` with a shard of nearly equal bytes.
+
+    The newest map in `map_folder` is edited to even out the bytes, and stored as the next version; without one, the slots are first dealt
+    in turn. A stored map also decides how many slots there are.
 
     Defined cases: a null text counts as no bytes; equal rows share a slot and get
     places of their own; an empty table gives no rows; other columns are ignored.
     """
-    records = staged(slotted_records(docs, slots), "slotted-records")
+    newest = newest_map(docs.sparkSession, map_folder)
+    version, dealt = newest or (1, store_map(first_map(docs.sparkSession, shards, slots), map_folder, 1))
+    records = staged(slotted_records(docs, dealt.count()), "slotted-records")
     totals = staged(slot_totals(records).coalesce(1), "slot-totals")
-    dealt = store_map(first_map(docs.sparkSession, shards, slots), map_folder, 1)
-    balanced = store_map(rebalanced_map(dealt, totals, shards), map_folder, 2)
+    balanced = store_map(rebalanced_map(dealt, totals, shards), map_folder, version + 1)
     return placed_records(records, balanced, totals)
 
 

@@ -43,3 +43,18 @@ def test_documents_in_a_language_without_labels_stay(spark, sf):
     taught = source.where("lang is not null").withColumn("doc_id", F.col("doc_id") + 10)
     kept = corpus_pipeline.keep_clear_languages(spark, taught.unionByName(added), sf)
     assert {r.doc_id for r in kept.where("doc_id < 10").collect()} == {1, 2}
+
+
+def test_columns_of_the_caller_are_kept(spark, sf):
+    source = spark.read.parquet(f"{sf}/documents.parquet").where("lang is not null").limit(100)
+    docs = source.drop("n_chars").withColumns({name: F.concat(F.lit(f"{name} "), "doc_id") for name in ("score", "rejected", "unknown", "lang_pred")})
+    kept = corpus_pipeline.keep_clear_languages(spark, docs, sf)
+    assert kept.columns == docs.columns
+    rows = kept.collect()
+    assert rows and all(r[name] == f"{name} {r.doc_id}" for r in rows for name in ("score", "rejected", "unknown", "lang_pred"))
+    assert corpus_pipeline.mask_private_spans(spark, kept, sf).columns == docs.columns
+
+
+def test_an_empty_table_passes_every_stage(spark, sf, tmp_path):
+    spark.read.parquet(f"{sf}/documents.parquet").limit(0).write.parquet(f"{tmp_path}/documents.parquet")
+    assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0

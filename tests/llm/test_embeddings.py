@@ -69,3 +69,10 @@ def test_long_chain_is_one_component(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(300)] + [(1000, 1001)], "a long, b long")
     got = {r.id: r.component for r in connected_components(links).collect()}
     assert got == dict.fromkeys(range(301), 0) | {1000: 1000, 1001: 1000}
+
+
+def test_vectors_without_an_id(spark):
+    rows = spark.createDataFrame([(None, [1.0, 2.0]), (1, [1.0, 2.0]), (2, [1.0, 2.1]), (None, [5.0, -1.0]), (None, None)], "vec_id long, embedding array<float>")
+    found = sorted(((r.vec_id, r.n_links, r.component_id, r.kept) for r in near_duplicate_embeddings(rows).collect()), key=str)
+    assert found == [(1, 1, 1, True), (2, 1, 1, False), *[(None, 0, None, True)] * 3]
+    assert [(r.query_id, r.vec_id) for r in nearest_neighbours(rows, rows).orderBy("query_id").collect()] == [(1, 2), (2, 1)]

@@ -16,10 +16,10 @@ def test_held_out_accuracy(spark, data_root):
 
 def test_odd_texts_and_columns(spark, sf):
     samples = language_samples(spark.read.parquet(f"{sf}/documents.parquet"))
-    rows = [(1, None), (2, ""), (3, "12 + 3 = 15 !"), (4, "the thing and the other " * 20000), (4, "日本語")]
+    rows = [(1, None), (2, ""), (3, "12 + 3 = 15 !"), (4, "the thing and the other " * 20000), (4, "日本語"), (5, "² ½ Ⅷ")]
     docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("score", F.lit("other"))
     got = identify_languages(docs, samples).collect()
-    assert [r.lang_pred == "und" for r in got] == [True, True, True, False, False]
+    assert [r.lang_pred == "und" for r in got] == [True, True, True, False, False, True]
     assert [r.rejected for r in got][:4] == [True, True, True, False]
     assert all(0 <= r.score <= 1 for r in got)
     assert identify_languages(docs.limit(0), samples).count() == 0

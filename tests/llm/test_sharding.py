@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from ledgerline.llm.sharding import first_map, placed_records, rebalanced_map, sharded_documents, slot_totals, slotted_records
+from ledgerline.llm.sharding import first_map, newest_map, placed_records, rebalanced_map, sharded_documents, slot_totals, slotted_records
 
 
 def documents(spark):
@@ -34,5 +34,16 @@ def test_growth_moves_slots_only_into_the_new_shard(spark):
     assert placed_records(records, old, totals).count() == 3005
 
 
+def test_a_later_run_edits_the_stored_map(spark, scratch):
+    docs = documents(spark)
+    first = {r.virtual_slot: r.shard for r in sharded_documents(docs, scratch, shards=5, slots=512).collect()}
+    version, stored = newest_map(spark, scratch)
+    assert version == 2 and {r.virtual_slot: r.shard for r in stored.collect()}.items() >= first.items()
+    again = {r.virtual_slot: r.shard for r in sharded_documents(docs, scratch, shards=5).collect()}
+    assert again == first and newest_map(spark, scratch)[0] == 3
+    grown = {r.virtual_slot: r.shard for r in sharded_documents(docs, scratch, shards=6).collect()}
+    assert {shard for slot, shard in grown.items() if shard != first[slot]} == {5} and newest_map(spark, scratch)[0] == 4
+
+
 def test_empty_table(spark, scratch):
     assert sharded_documents(spark.createDataFrame([], "doc_id long, text string"), scratch).count() == 0
