@@ -26,8 +26,11 @@ def keep_clear_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Documents in a language that no label teaches stay; without any labels, that is all that have letters.
     """
-    judged = identify_languages(docs, language_samples(docs))
-    return judged.where(~F.col("rejected") | F.col("unknown")).select(docs.columns)
+    # Columns of the classifier's names are set aside.
+    names = {name: f"own {name}" for name in ("lang_pred", "score", "rejected", "unknown") if name in docs.columns}
+    judged = identify_languages(docs.withColumnsRenamed(names), language_samples(docs))
+    kept = judged.where(~F.col("rejected") | F.col("unknown"))
+    return kept.select([F.col(f"`{names.get(name, name)}`").alias(name) for name in docs.columns])
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -36,8 +39,10 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def mask_private_spans(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replaces personal data by its kind; n_chars follows the new text."""
+    """Replaces personal data by its kind; n_chars, where there is one, follows the new text."""
     masked = mask_personal_data(docs, SpanClassifier(vote_counts(docs)))
+    if "n_chars" not in docs.columns:
+        return masked
     return masked.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
