@@ -207,7 +207,9 @@ def without_repeated_passages(docs: DataFrame, length: int = LENGTH, indexed: in
     met = staged(rows.select("text").mapInArrow(anchors, "id long").groupBy("id").count().where("count > 1").select("id"), "shared-anchors")
     spots = staged(_places_at(rows, marked(met), length), "shared-places")
     spot = F.struct("row_id", "text_id", "first")
-    origins = spots.groupBy("anchor", "content").agg(F.min(spot).alias("origin"))
+    # Written first, so that the join can split a place that very many documents share.
+    origins = spots.groupBy("anchor", "content").agg(F.min(spot).alias("origin"), F.count("*").alias("n")).where("n > 1").drop("n")
+    origins = staged(origins, "repeated-places")
     copies = spots.join(origins, ["anchor", "content"]).where(spot > F.col("origin")).select("row_id", "text_id", F.col("first").alias("start"), "end")
 
     differing = spots.groupBy(F.col("anchor").alias("id")).agg((F.min("content") != F.max("content")).alias("differ")).where("differ").select("id")
