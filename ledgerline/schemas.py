@@ -70,23 +70,6 @@ SUMMARY_HEADING = "What was noted before this run:\n"
 QUESTION_PREVIEW_CHARS = 1200
 PREFLIGHT_PREVIEW_CHARS = 1600
 
-DATASET_REF = T.StructType(
-    [T.StructField("namespace", T.StringType(), True), T.StructField("name", T.StringType(), True)]
-)
-
-LINEAGE_EVENT_SCHEMA = T.StructType(
-    [
-        T.StructField("event_type", T.StringType()),
-        T.StructField("event_time", T.TimestampType()),
-        T.StructField("run", T.StructType([T.StructField("run_id", T.StringType())])),
-        T.StructField("job", DATASET_REF),
-        T.StructField("inputs", T.ArrayType(DATASET_REF)),
-        T.StructField("outputs", T.ArrayType(DATASET_REF)),
-        T.StructField("producer", T.StringType()),
-        T.StructField("received_at", T.TimestampType()),
-    ]
-)
-
 RESPONSE_SCHEMA = T.StructType(
     [
         T.StructField("response_id", T.LongType()),
