@@ -1,15 +1,16 @@
-"""Similarity join of documents on their word n-grams, filtered under many token orders.
-
-Put the shingles of two similar documents into one random order, and the first of
-either is most likely the same. Documents are compared only if their first
-shingles agree under several orders at once; many such filters, each with orders of
-its own, leave a pair at the threshold a chance of 10^-12 to pass none. What
-passes is verified on the whole shingle sets. Equal sets are compared once, as one.
+"""Similarity join of documents on their word n-grams, with prefix filters under several token orders.
+
+Put the shingles of all documents into one order, whichever it is: two documents above
+the threshold then share one of their first few. The first order puts rare shingles first,
+so its index holds few documents in one place, and passages that many documents share
+stand too late to enter it. Documents that meet there must also share enough of their first shingles under
+every other order before their whole shingle sets are compared. No link can be lost on the way.
+Equal sets are compared once, as one.
 """
 
 from __future__ import annotations
 
-import math
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,24 +21,19 @@ from pyspark.sql import functions as F
 
 from ledgerline.llm.batches import sliced
 from ledgerline.llm.components import connected_components, local_roots
+from ledgerline.llm.marks import marked
 from ledgerline.llm.staging import staged
 
 WORDS = 3
 PERCENT = 90
-# Orders that must agree at once: more keep documents apart that share a common passage.
-ORDERS = 4
-MISS_CHANCE = 1e-12
+# Orders beside the one by rarity.
+ORDERS = 2
 BLOCK = 256
 _COLUMNS = 8192
-_TOKENS = 1024
-# Bits that tell which documents met; they fit into 8 MB at any size.
-_MARKS = 1 << 26
-_MARKS_A_ROW = 1 << 15
-
-
-def filters_needed(percent: int, orders: int = ORDERS) -> int:
-    """Filters after which a pair right at the threshold is missed with `MISS_CHANCE`; closer pairs are missed far less."""
-    return math.ceil(math.log(MISS_CHANCE) / math.log(1 - (percent / 100) ** orders))
+# Cells that count shingles. Shingles that share one only change the order, never the result.
+_CELLS = 1 << 22
+_PART = 1 << 15
+_COUNTS = "part int, counts binary"
 
 
 def shingles(text: str | None, words: int = WORDS) -> np.ndarray:
@@ -52,62 +48,142 @@ def shingles(text: str | None, words: int = WORDS) -> np.ndarray:
     return grams[np.append(True, grams[1:] != grams[:-1])] if length else grams
 
 
-class OrderFilters:
-    """The first shingle under every order, joined into one key for each filter."""
+def digest(grams: np.ndarray) -> bytes | None:
+    return xxhash.xxh3_128_digest(grams) if len(grams) else None
 
-    def __init__(self, filters: int, orders: int = ORDERS, seed: int = 3):
-        rng = np.random.default_rng(seed)
-        self.shape = filters, orders
-        self.salts, self.factors = (rng.integers(1, 1 << 32, filters * orders, "u4") | np.uint32(1) for _ in range(2))
 
-    def keys(self, grams: np.ndarray) -> np.ndarray:
-        tokens = (grams >> np.uint64(32)).astype("u4")
-        first = np.full(len(self.salts), 2**32 - 1, "u4")
-        for at in range(0, len(tokens), _TOKENS):
-            ranks = (tokens[at : at + _TOKENS, None] ^ self.salts) * self.factors
-            np.minimum(first, ranks.min(axis=0), out=first)
-        keys = np.arange(self.shape[0], dtype="u8")
-        for column in first.reshape(self.shape).T:
-            keys = (keys ^ (keys >> np.uint64(31)) ^ column) * np.uint64(0xD6E8FEB86659FD93)
-        return keys.view("i8")
+class Prefixes:
+    """The first shingles of a document under each order, as many as a threshold needs.
 
+    Of n shingles a linked document shares at least `percent` percent, so it can lack the first n - share of any order, but
+    not one more. Each shingle added to the prefix of both must be shared as well.
+    """
 
-def _linked(group: pa.Table, percent: int) -> pa.Table:
-    """(id, root) for the linked documents of two blocks, or of one with itself."""
-    ids, block = group["id"].to_numpy(), group["block"].to_numpy()
-    sets = [np.frombuffer(x.as_py(), "u8") for x in group["shingles"]]
-    sizes = np.array([len(x) for x in sets])
-    tokens, places, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-    # A shingle that only one document has can't be shared.
+    def __init__(self, counts: np.ndarray, percent: int, orders: int = ORDERS, seed: int = 3):
+        self.counts, self.percent = counts, percent
+        self.factors = np.random.default_rng(seed).integers(1, 1 << 63, orders + 1, "u8") | np.uint64(1)
+
+    def _first(self, grams: np.ndarray, ranks: np.ndarray, length: int) -> np.ndarray:
+        """The `length` first by rank, and whatever ties with the last of them."""
+        return grams if length >= len(grams) else grams[ranks <= np.partition(ranks, length - 1)[length - 1]]
+
+    def _needed(self, grams: np.ndarray) -> int:
+        return len(grams) + self.percent * len(grams) // -100 + 1
+
+    def rare(self, grams: np.ndarray) -> np.ndarray:
+        """Places in the index: one of them at least is shared with each linked document."""
+        ranks = self.counts[cells(grams)].astype("u8") << np.uint64(32) | grams * self.factors[0] >> np.uint64(32)
+        return self._first(grams, ranks, self._needed(grams))
+
+    def others(self, grams: np.ndarray) -> tuple[int, list[np.ndarray]]:
+        """How many shingles a linked document shares at least with each of the prefixes, and these."""
+        needed = self._needed(grams)
+        length = min(len(grams), needed + needed // 4)
+        return length - needed + 1, [self._first(grams, grams * factor, length) for factor in self.factors[1:]]
+
+
+def cells(grams: np.ndarray) -> np.ndarray:
+    return (grams & np.uint64(_CELLS - 1)).astype("i8")
+
+
+def _packed(sums: dict[int, np.ndarray]) -> pa.RecordBatch:
+    counts = pa.array([zlib.compress(x, 1) for x in sums.values()], pa.binary())
+    return pa.RecordBatch.from_arrays([pa.array(sums, pa.int32()), counts], names=["part", "counts"])
+
+
+def _added(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    sums: dict[int, np.ndarray] = {}
+    for batch in batches:
+        for part, counts in zip(batch.column(0).to_pylist(), batch.column(1)):
+            sums[part] = sums.get(part, np.uint32(0)) + np.frombuffer(zlib.decompress(counts.as_py()), "u4")
+    yield _packed(sums)
+
+
+def shingle_counts(parts: DataFrame) -> np.ndarray:
+    """The counts of all tasks added up on the executors; 16 MB at any size of the corpus."""
+    counts = np.zeros((_CELLS // _PART, _PART), "u4")
+    for row in parts.mapInArrow(_added, _COUNTS).repartition("part").mapInArrow(_added, _COUNTS).toLocalIterator():
+        counts[row["part"]] = np.frombuffer(zlib.decompress(row["counts"]), "u4")
+    return counts.ravel()
+
+
+def _shared(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """How many tokens each of the sets `left` shares with each of `right`."""
+    _, places, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    # A token that only one set has can't be shared.
     column = np.where(counts > 1, np.cumsum(counts > 1) - 1, -1)[places]
-    row, column = np.repeat(np.arange(len(ids)), sizes)[column >= 0], column[column >= 0]
-    first, last = group["first_block"][0].as_py(), group["last_block"][0].as_py()
-    left = np.flatnonzero(block == first)
-    right = left if first == last else np.flatnonzero(block == last)
-    shared = np.zeros((len(left), len(right)), "f4")
+    row = np.repeat(np.arange(len(sets)), [len(x) for x in sets])[column >= 0]
+    column = column[column >= 0]
     by_column = np.argsort(column, kind="stable")
     row, column = row[by_column], column[by_column]
+    shared = np.zeros((len(left), len(right)), "f4")
     for start in range(0, int((counts > 1).sum()), _COLUMNS):
         a, b = np.searchsorted(column, (start, start + _COLUMNS))
-        held = np.zeros((len(ids), min(_COLUMNS, int(column[b - 1]) - start + 1)), "f4")
+        held = np.zeros((len(sets), min(_COLUMNS, int(column[b - 1]) - start + 1)), "f4")
         held[row[a:b], column[a:b] - start] = 1
         shared += held[left] @ held[right].T
-    union = sizes[left][:, None] + sizes[right] - shared
-    a, b = np.nonzero(100 * shared.astype("f8") >= percent * union)
+    return shared
+
+
+def _sides(group: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """Places of the documents of both blocks; of one block twice, if it is compared with itself."""
+    block = group["block"].to_numpy()
+    return np.flatnonzero(block == group["first_block"][0].as_py()), np.flatnonzero(block == group["last_block"][0].as_py())
+
+
+def _candidates(group: pa.Table) -> pa.Table:
+    """The documents that share enough with another one under every order."""
+    left, right = _sides(group)
+    least = group["least"].to_numpy()
+    needed = np.minimum(least[left][:, None], least[right])
+    met = left[:, None] != right
+    for order in zip(*group["prefixes"].to_pylist()):
+        met &= _shared([np.frombuffer(x, "u8") for x in order], left, right) >= needed
+    kept = np.union1d(left[met.any(axis=1)], right[met.any(axis=0)])
+    return group.drop_columns(["least", "prefixes"]).take(pa.array(kept, pa.int64()))
+
+
+def _linked(group: pa.Table, percent: int) -> pa.Table:
+    """(a, b) for the linked documents of two blocks: each with the smallest id that links reach."""
+    ids, (left, right) = group["id"].to_numpy(), _sides(group)
+    sets = [np.frombuffer(x.as_py(), "u8") for x in group["shingles"]]
+    sizes = np.array([len(x) for x in sets])
+    shared = _shared(sets, left, right)
+    a, b = np.nonzero(100 * shared.astype("f8") >= percent * (sizes[left][:, None] + sizes[right] - shared))
     a, b = left[a], right[b]
     roots = local_roots(ids, a[ids[a] != ids[b]], b[ids[a] != ids[b]])
     kept = roots != ids
-    return pa.table({"id": ids[kept], "root": roots[kept]})
+    return pa.table({"a": ids[kept], "b": roots[kept]})
+
 
+def _links(paired: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links among documents dealt to pairs of blocks: filtered on prefixes, then verified on whole sets."""
+    document, pair = ["id", "digest"], ["key", "first_block", "last_block"]
+    paired = paired.select(*document, "key", "block", F.least("block", "other").alias("first_block"), F.greatest("block", "other").alias("last_block"))
+    candidates = paired.join(sets.select(*document, "least", "prefixes"), document).groupBy(*pair).applyInArrow(_candidates, paired.schema)
+    whole = staged(candidates, "candidate-documents").join(sets.select(*document, "shingles"), document)
+    return staged(whole.groupBy(*pair).applyInArrow(lambda group: _linked(group, percent), "a long, b long").distinct(), "document-links")
 
-def marked(ids: DataFrame) -> np.ndarray:
-    """A bit for each remainder of the ids by `_MARKS`, joined on the executors into rows of 4 kB."""
-    place = F.pmod("id", F.lit(_MARKS))
-    rows = ids.groupBy(F.floor(place / _MARKS_A_ROW).alias("row")).agg(F.bitmap_construct_agg(place % _MARKS_A_ROW).alias("bits"))
-    marks = np.zeros((_MARKS // _MARKS_A_ROW, _MARKS_A_ROW // 8), "u1")
-    for row in rows.collect():
-        marks[row["row"]] = np.frombuffer(row["bits"], "u1")
-    return marks.ravel()
+
+def _document_links(met: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links that connect all similar documents among those that met (id, digest, key, n).
+
+    Near copies meet in many places. So each document is first compared in its fullest place only, and there with one block
+    of it. Then come the places where documents are still unconnected, with all their blocks.
+    """
+    blocks = F.ceil(F.col("n") / BLOCK)
+    met = met.withColumn("blocks", blocks).withColumn("block", F.pmod(F.xxhash64("digest"), blocks))
+    every = F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)
+    fullest = met.groupBy("id", "digest").agg(F.max(F.struct("n", "key")).alias("place")).select("place.key").distinct()
+    fullest = staged(fullest, "fullest-places")
+    first = met.join(fullest, "key", "left_semi").withColumn("other", F.explode(F.when(F.col("block") == 0, every).otherwise(F.array(F.lit(0).cast("long")))))
+    links = _links(first, sets, percent)
+    components = staged(connected_components(links), "first-components")
+    placed = met.join(components, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    open_places = placed.groupBy("key").agg((F.min("component") < F.max("component")).alias("open"), F.max("blocks").alias("most")).where("open")
+    open_places = open_places.join(fullest.withColumn("compared", F.lit(True)), "key", "left").where("most > 1 or compared is null")
+    rest = met.join(open_places.select("key"), "key", "left_semi").withColumn("other", F.explode(every))
+    return components.select(F.col("id").alias("a"), F.col("component").alias("b")).unionByName(_links(rest, sets, percent))
 
 
 def similar_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCENT, orders: int = ORDERS) -> DataFrame:
@@ -115,55 +191,61 @@ def similar_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCEN
 
     Documents link when their sets of `words`-word shingles share `percent`
     percent of their union or more; component_id is the smallest doc_id that
-    links reach.
+    links reach. `orders` orders filter candidates beside the order by rarity.
 
     Defined cases: a document without words has no shingles and links with nothing; equal rows are each
     reported; rows with one id count as one document; a row without an id takes the component of an equal text, if
     there is one; an empty table gives no rows; other columns are ignored.
     """
-    filters = OrderFilters(filters_needed(percent, orders), orders)
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names = ["doc_id", "n_shingles", "digest", "part", "counts"]
+        counts = np.zeros(_CELLS, "u4")
         for batch in sliced(batches):
             sets = [shingles(text.as_py(), words) for text in batch.column(1)]
-            yield pa.RecordBatch.from_arrays([
-                batch.column(0), pa.array([len(x) for x in sets], pa.int64()),
-                pa.array([xxhash.xxh3_128_digest(x) if len(x) else None for x in sets], pa.binary()),
-                pa.array([filters.keys(x) if len(x) else None for x in sets], pa.list_(pa.int64())),
-            ], names=["doc_id", "n_shingles", "digest", "keys"])
-
-    described = staged(rows.mapInArrow(describe, "doc_id long, n_shingles long, digest binary, keys array<long>"), "shingled-documents")
-    distinct = staged(
-        described.where("doc_id is not null and digest is not null")
-        .groupBy("digest", "keys").agg(F.min("doc_id").alias("id")), "distinct-documents",
-    )
-    placed = distinct.select("id", "digest", F.explode("keys").alias("key"))
-    # Filters that bring together the very same documents are one bucket.
-    buckets = placed.groupBy("key").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("digest")).alias("members")).where("n > 1")
-    buckets = buckets.groupBy("n", "members").agg(F.min("key").alias("key"))
-    met = staged(placed.join(buckets.select("key", F.ceil(F.col("n") / BLOCK).alias("blocks")), "key"), "met-documents")
-
-    marks = marked(met)
-
-    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for grams in sets:
+                counts[cells(grams)] += 1
+            sizes, digests = pa.array([len(x) for x in sets], pa.int64()), pa.array([digest(x) for x in sets], pa.binary())
+            yield pa.RecordBatch.from_arrays([batch.column(0), sizes, digests, pa.nulls(len(sets), pa.int32()), pa.nulls(len(sets), pa.binary())], names=names)
+        if counts.any():
+            packed = _packed(dict(enumerate(counts.reshape(-1, _PART))))
+            empty = [pa.nulls(packed.num_rows, kind) for kind in (pa.int64(), pa.int64(), pa.binary())]
+            yield pa.RecordBatch.from_arrays([*empty, *packed.columns], names=names)
+
+    described = staged(rows.mapInArrow(describe, f"doc_id long, n_shingles long, digest binary, {_COUNTS}"), "shingled-documents")
+    prefixes = Prefixes(shingle_counts(described.where("part is not null").select("part", "counts")), percent, orders)
+    described = described.where("part is null").drop("part", "counts")
+
+    def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches):
-            place = batch.column(0).fill_null(0).to_numpy() % _MARKS
-            batch = batch.filter(pa.array((marks[place >> 3] >> (place & 7) & 1).astype(bool)))
             sets = [shingles(text.as_py(), words) for text in batch.column(1)]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([xxhash.xxh3_128_digest(x) for x in sets], pa.binary()), pa.array([x.tobytes() for x in sets], pa.binary())],
-                names=["id", "digest", "shingles"],
-            )
-
-    compared = (
-        met.join(rows.mapInArrow(hashed, "id long, digest binary, shingles binary"), ["id", "digest"])
-        .withColumn("block", F.pmod(F.xxhash64("digest"), F.col("blocks")))
-        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-        .select("id", "shingles", "key", "block", F.least("block", "other").alias("first_block"), F.greatest("block", "other").alias("last_block"))
-    )
-    links = compared.groupBy("key", "first_block", "last_block").applyInArrow(lambda group: _linked(group, percent), "id long, root long")
-    components = connected_components(staged(links.select(F.col("id").alias("a"), F.col("root").alias("b")).distinct(), "document-links"))
+            places = pa.array([prefixes.rare(x).view("i8") if len(x) else None for x in sets], pa.list_(pa.int64()))
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([digest(x) for x in sets], pa.binary()), places], names=["id", "digest", "places"])
+
+    indexed = rows.where("doc_id is not null").mapInArrow(index, "id long, digest binary, places array<long>").where("digest is not null")
+    distinct = staged(indexed.groupBy("digest", "places").agg(F.min("id").alias("id")), "distinct-documents")
+    placed = distinct.select("id", "digest", F.explode("places").alias("key"))
+    # Places where the very same documents meet are one.
+    shared = placed.groupBy("key").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("digest")).alias("members")).where("n > 1")
+    shared = shared.groupBy("n", "members").agg(F.min("key").alias("key"))
+    met = staged(placed.join(shared.select("key", "n"), "key"), "met-documents")
+    wanted = marked(met.select("id").distinct())
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in sliced(batches):
+            batch = batch.filter(pa.array(wanted(batch.column(0).to_numpy())))
+            sets = [x for x in ((i, shingles(text.as_py(), words)) for i, text in zip(batch.column(0).to_pylist(), batch.column(1))) if len(x[1])]
+            others = [prefixes.others(x) for _, x in sets]
+            yield pa.RecordBatch.from_arrays([
+                pa.array([i for i, _ in sets], pa.int64()), pa.array([digest(x) for _, x in sets], pa.binary()),
+                pa.array([x.tobytes() for _, x in sets], pa.binary()), pa.array([least for least, _ in others], pa.int64()),
+                pa.array([[x.tobytes() for x in found] for _, found in others], pa.list_(pa.binary())),
+            ], names=["id", "digest", "shingles", "least", "prefixes"])
+
+    sets = rows.where("doc_id is not null").mapInArrow(compare, "id long, digest binary, shingles binary, least long, prefixes array<binary>")
+    sets = staged(sets.join(met.select("id", "digest").distinct(), ["id", "digest"], "left_semi"), "compared-documents")
+    components = connected_components(_document_links(met, sets, percent))
     named = distinct.join(components, "id", "left").select("digest", F.coalesce("component", "id").alias("component_id"))
     return described.join(named, "digest", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
