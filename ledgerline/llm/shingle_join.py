@@ -56,30 +56,36 @@ class Prefixes:
     """The first shingles of a document under each order, as many as a threshold needs.
 
     Of n shingles a linked document shares at least `percent` percent, so it can lack the first n - share of any order, but
-    not one more. Each shingle added to the prefix of both must be shared as well.
+    not one more. Every shingle by which the prefixes of both are longer must be shared as well.
     """
 
     def __init__(self, counts: np.ndarray, percent: int, orders: int = ORDERS, seed: int = 3):
         self.counts, self.percent = counts, percent
         self.factors = np.random.default_rng(seed).integers(1, 1 << 63, orders + 1, "u8") | np.uint64(1)
 
-    def _first(self, grams: np.ndarray, ranks: np.ndarray, length: int) -> np.ndarray:
-        """The `length` first by rank, and whatever ties with the last of them."""
-        return grams if length >= len(grams) else grams[ranks <= np.partition(ranks, length - 1)[length - 1]]
-
-    def _needed(self, grams: np.ndarray) -> int:
-        return len(grams) + self.percent * len(grams) // -100 + 1
+    def least(self, grams: np.ndarray) -> int:
+        """How many shingles of each prefix are shared with any linked document, down to the smallest that can be linked."""
+        smallest = len(grams) - self._missing(len(grams))
+        return self._length(smallest) - self._missing(smallest)
 
     def rare(self, grams: np.ndarray) -> np.ndarray:
-        """Places in the index: one of them at least is shared with each linked document."""
-        ranks = self.counts[cells(grams)].astype("u8") << np.uint64(32) | grams * self.factors[0] >> np.uint64(32)
-        return self._first(grams, ranks, self._needed(grams))
+        return self._first(grams, self.counts[cells(grams)].astype("u8") << np.uint64(32) | grams * self.factors[0] >> np.uint64(32))
+
+    def others(self, grams: np.ndarray) -> list[np.ndarray]:
+        return [self._first(grams, grams * factor) for factor in self.factors[1:]]
+
+    def _missing(self, size: int) -> int:
+        return size + self.percent * size // -100
 
-    def others(self, grams: np.ndarray) -> tuple[int, list[np.ndarray]]:
-        """How many shingles a linked document shares at least with each of the prefixes, and these."""
-        needed = self._needed(grams)
-        length = min(len(grams), needed + needed // 4)
-        return length - needed + 1, [self._first(grams, grams * factor, length) for factor in self.factors[1:]]
+    def _length(self, size: int) -> int:
+        """A quarter more than brings linked documents together, so that one shared shingle is not enough for long texts."""
+        needed = self._missing(size) + 1
+        return min(size, needed + needed // 4)
+
+    def _first(self, grams: np.ndarray, ranks: np.ndarray) -> np.ndarray:
+        """The first shingles by rank, and whatever ties with the last of them."""
+        length = self._length(len(grams))
+        return grams if length == len(grams) else grams[ranks <= np.partition(ranks, length - 1)[length - 1]]
 
 
 def cells(grams: np.ndarray) -> np.ndarray:
@@ -220,32 +226,36 @@ def similar_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCEN
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches):
             sets = [shingles(text.as_py(), words) for text in batch.column(1)]
-            places = pa.array([prefixes.rare(x).view("i8") if len(x) else None for x in sets], pa.list_(pa.int64()))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([digest(x) for x in sets], pa.binary()), places], names=["id", "digest", "places"])
-
-    indexed = rows.where("doc_id is not null").mapInArrow(index, "id long, digest binary, places array<long>").where("digest is not null")
-    distinct = staged(indexed.groupBy("digest", "places").agg(F.min("id").alias("id")), "distinct-documents")
-    placed = distinct.select("id", "digest", F.explode("places").alias("key"))
+            yield pa.RecordBatch.from_arrays([
+                batch.column(0), pa.array([digest(x) for x in sets], pa.binary()),
+                pa.array([prefixes.least(x) if len(x) else None for x in sets], pa.int64()),
+                pa.array([prefixes.rare(x).view("i8") if len(x) else None for x in sets], pa.list_(pa.int64())),
+            ], names=["id", "digest", "least", "places"])
+
+    indexed = rows.where("doc_id is not null").mapInArrow(index, "id long, digest binary, least long, places array<long>").where("digest is not null")
+    distinct = staged(indexed.groupBy("digest", "least", "places").agg(F.min("id").alias("id")), "distinct-documents")
+    placed = distinct.select("id", "digest", "least", F.explode("places").alias("key"))
     # Places where the very same documents meet are one.
     shared = placed.groupBy("key").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("digest")).alias("members")).where("n > 1")
-    shared = shared.groupBy("n", "members").agg(F.min("key").alias("key"))
-    met = staged(placed.join(shared.select("key", "n"), "key"), "met-documents")
+    shared = shared.groupBy("n", "members").agg(F.min("key").alias("key"), F.count("*").alias("places"))
+    met = staged(placed.join(shared.select("key", "n", "places"), "key"), "met-documents")
+    # A document that shares fewer places with all others together has no link.
+    enough = met.groupBy("id", "digest").agg((F.sum("places") >= F.max("least")).alias("enough")).where("enough")
+    met = staged(met.select("id", "digest", "key", "n").join(enough.select("id", "digest"), ["id", "digest"]), "likely-documents")
     wanted = marked(met.select("id").distinct())
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches):
             batch = batch.filter(pa.array(wanted(batch.column(0).to_numpy())))
             sets = [x for x in ((i, shingles(text.as_py(), words)) for i, text in zip(batch.column(0).to_pylist(), batch.column(1))) if len(x[1])]
-            others = [prefixes.others(x) for _, x in sets]
             yield pa.RecordBatch.from_arrays([
                 pa.array([i for i, _ in sets], pa.int64()), pa.array([digest(x) for _, x in sets], pa.binary()),
-                pa.array([x.tobytes() for _, x in sets], pa.binary()), pa.array([least for least, _ in others], pa.int64()),
-                pa.array([[x.tobytes() for x in found] for _, found in others], pa.list_(pa.binary())),
+                pa.array([x.tobytes() for _, x in sets], pa.binary()), pa.array([prefixes.least(x) for _, x in sets], pa.int64()),
+                pa.array([[first.tobytes() for first in prefixes.others(x)] for _, x in sets], pa.list_(pa.binary())),
             ], names=["id", "digest", "shingles", "least", "prefixes"])
 
     sets = rows.where("doc_id is not null").mapInArrow(compare, "id long, digest binary, shingles binary, least long, prefixes array<binary>")
-    sets = staged(sets.join(met.select("id", "digest").distinct(), ["id", "digest"], "left_semi"), "compared-documents")
-    components = connected_components(_document_links(met, sets, percent))
+    components = connected_components(_document_links(met, staged(sets, "compared-documents"), percent))
     named = distinct.join(components, "id", "left").select("digest", F.coalesce("component", "id").alias("component_id"))
     return described.join(named, "digest", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")

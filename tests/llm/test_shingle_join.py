@@ -2,7 +2,9 @@
 
 import random
 
-from ledgerline.llm.shingle_join import similar_documents, without_near_copies
+import numpy as np
+
+from ledgerline.llm.shingle_join import _CELLS, Prefixes, similar_documents, without_near_copies
 
 
 def sets(text, words):
@@ -64,3 +66,20 @@ def test_different_texts_under_one_id_are_no_copies(spark):
     rows = [(5, "a b c d e f"), (5, "g h i j k l"), (5, "g h i j k l"), (5, None), (3, "a b c d e f"), (9, "m n o p q r"), (9, "m n o p q r")]
     kept = [tuple(r) for r in without_near_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()]
     assert sorted(kept, key=str) == sorted([(3, "a b c d e f"), (5, "g h i j k l"), (5, None), (9, "m n o p q r")], key=str)
+
+
+def test_linked_sets_share_enough_of_every_prefix():
+    """Random sets right at the threshold, of equal sizes and of sizes as different as a link allows."""
+    rng = np.random.default_rng(5)
+    for percent in (80, 90):
+        prefixes = Prefixes(rng.integers(0, 5, _CELLS, "u4"), percent)
+        for _ in range(3000):
+            union = int(rng.integers(1, 400))
+            tokens = rng.integers(0, 1 << 63, union, "u8")
+            apart = union - -(-percent * union // 100)
+            only_a = int(rng.choice([0, apart // 2, apart]))
+            a, b = tokens[apart - only_a :], np.concatenate([tokens[: apart - only_a], tokens[apart:]])
+            least = max(prefixes.least(a), prefixes.least(b))
+            assert least >= 1
+            for x, y in zip([prefixes.rare(a), *prefixes.others(a)], [prefixes.rare(b), *prefixes.others(b)]):
+                assert len(np.intersect1d(x, y)) >= least
