@@ -3,8 +3,9 @@
 Put the shingles of all documents into one order, whichever it is: two documents above
 the threshold then share one of their first few. The first order puts rare shingles first,
 so its index holds few documents in one place, and passages that many documents share
-stand too late to enter it. Documents that meet there must also share enough of their first shingles under
-every other order before their whole shingle sets are compared. No link can be lost on the way.
+stand too late to enter it. Documents that meet there, and that no chain of links connects yet, must also have sketches
+that differ little and share enough of their first shingles under every other order before their whole
+shingle sets are compared. No link can be lost on the way.
 Equal sets are compared once, as one.
 """
 
@@ -30,10 +31,12 @@ PERCENT = 90
 ORDERS = 2
 BLOCK = 256
 _COLUMNS = 8192
+_SKETCH_BITS = 4096
 # Cells that count shingles. Shingles that share one only change the order, never the result.
 _CELLS = 1 << 22
 _PART = 1 << 15
 _COUNTS = "part int, counts binary"
+_PAIRED = ["id", "digest", "component", "key", "block", "first_block", "last_block"]
 
 
 def shingles(text: str | None, words: int = WORDS) -> np.ndarray:
@@ -52,6 +55,14 @@ def digest(grams: np.ndarray) -> bytes | None:
     return xxhash.xxh3_128_digest(grams) if len(grams) else None
 
 
+def sketch(grams: np.ndarray) -> bytes:
+    """For each bit whether an odd number of shingles falls on it.
+
+    Shared shingles cancel out, so two sketches differ in no more bits than the sets do in shingles, however large they are.
+    """
+    return np.packbits(np.bincount((grams >> np.uint64(40)).astype("i8") % _SKETCH_BITS, minlength=_SKETCH_BITS) & 1 == 1).tobytes()
+
+
 class Prefixes:
     """The first shingles of a document under each order, as many as a threshold needs.
 
@@ -137,16 +148,38 @@ def _sides(group: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     return np.flatnonzero(block == group["first_block"][0].as_py()), np.flatnonzero(block == group["last_block"][0].as_py())
 
 
+def _apart(group: pa.Table, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    component = group["component"].to_numpy()
+    return component[left][:, None] != component[right]
+
+
+def _taken(group: pa.Table, met: np.ndarray, left: np.ndarray, right: np.ndarray) -> pa.Table:
+    """The documents of the pairs `met`, without the columns that were compared."""
+    kept = np.union1d(left[met.any(axis=1)], right[met.any(axis=0)])
+    return group.select(_PAIRED).take(pa.array(kept, pa.int64()))
+
+
+def _alike(group: pa.Table, percent: int) -> pa.Table:
+    """The documents whose sketch is close enough to one of another component."""
+    left, right = _sides(group)
+    met, sizes = _apart(group, left, right), group["size"].to_numpy()
+    if met.any():
+        bits = np.unpackbits(np.frombuffer(b"".join(group["sketch"].to_pylist()), "u1").reshape(len(sizes), -1), axis=1).astype("f4")
+        odd = bits.sum(axis=1)
+        differing = odd[left][:, None] + odd[right] - 2 * (bits[left] @ bits[right].T)
+        met &= (100 + percent) * differing.astype("f8") <= (100 - percent) * (sizes[left][:, None] + sizes[right])
+    return _taken(group, met, left, right)
+
+
 def _candidates(group: pa.Table) -> pa.Table:
-    """The documents that share enough with another one under every order."""
+    """The documents that share enough with one of another component under every order."""
     left, right = _sides(group)
     least = group["least"].to_numpy()
     needed = np.minimum(least[left][:, None], least[right])
-    met = left[:, None] != right
+    met = _apart(group, left, right)
     for order in zip(*group["prefixes"].to_pylist()):
         met &= _shared([np.frombuffer(x, "u8") for x in order], left, right) >= needed
-    kept = np.union1d(left[met.any(axis=1)], right[met.any(axis=0)])
-    return group.drop_columns(["least", "prefixes"]).take(pa.array(kept, pa.int64()))
+    return _taken(group, met, left, right)
 
 
 def _linked(group: pa.Table, percent: int) -> pa.Table:
@@ -163,10 +196,11 @@ def _linked(group: pa.Table, percent: int) -> pa.Table:
 
 
 def _links(paired: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links among documents dealt to pairs of blocks: filtered on prefixes, then verified on whole sets."""
+    """Links between components, among documents dealt to pairs of blocks: filtered on sketches and prefixes, then verified on whole sets."""
     document, pair = ["id", "digest"], ["key", "first_block", "last_block"]
-    paired = paired.select(*document, "key", "block", F.least("block", "other").alias("first_block"), F.greatest("block", "other").alias("last_block"))
-    candidates = paired.join(sets.select(*document, "least", "prefixes"), document).groupBy(*pair).applyInArrow(_candidates, paired.schema)
+    paired = paired.withColumns({"first_block": F.least("block", "other"), "last_block": F.greatest("block", "other")}).select(_PAIRED)
+    alike = paired.join(sets.select(*document, "size", "sketch"), document).groupBy(*pair).applyInArrow(lambda group: _alike(group, percent), paired.schema)
+    candidates = staged(alike, "alike-documents").join(sets.select(*document, "least", "prefixes"), document).groupBy(*pair).applyInArrow(_candidates, paired.schema)
     whole = staged(candidates, "candidate-documents").join(sets.select(*document, "shingles"), document)
     return staged(whole.groupBy(*pair).applyInArrow(lambda group: _linked(group, percent), "a long, b long").distinct(), "document-links")
 
@@ -183,12 +217,12 @@ def _document_links(met: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     fullest = met.groupBy("id", "digest").agg(F.max(F.struct("n", "key")).alias("place")).select("place.key").distinct()
     fullest = staged(fullest, "fullest-places")
     first = met.join(fullest, "key", "left_semi").withColumn("other", F.explode(F.when(F.col("block") == 0, every).otherwise(F.array(F.lit(0).cast("long")))))
-    links = _links(first, sets, percent)
+    links = _links(first.withColumn("component", F.col("id")), sets, percent)
     components = staged(connected_components(links), "first-components")
     placed = met.join(components, "id", "left").withColumn("component", F.coalesce("component", "id"))
     open_places = placed.groupBy("key").agg((F.min("component") < F.max("component")).alias("open"), F.max("blocks").alias("most")).where("open")
     open_places = open_places.join(fullest.withColumn("compared", F.lit(True)), "key", "left").where("most > 1 or compared is null")
-    rest = met.join(open_places.select("key"), "key", "left_semi").withColumn("other", F.explode(every))
+    rest = placed.join(open_places.select("key"), "key", "left_semi").withColumn("other", F.explode(every))
     return components.select(F.col("id").alias("a"), F.col("component").alias("b")).unionByName(_links(rest, sets, percent))
 
 
@@ -250,11 +284,12 @@ def similar_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCEN
             sets = [x for x in ((i, shingles(text.as_py(), words)) for i, text in zip(batch.column(0).to_pylist(), batch.column(1))) if len(x[1])]
             yield pa.RecordBatch.from_arrays([
                 pa.array([i for i, _ in sets], pa.int64()), pa.array([digest(x) for _, x in sets], pa.binary()),
-                pa.array([x.tobytes() for _, x in sets], pa.binary()), pa.array([prefixes.least(x) for _, x in sets], pa.int64()),
+                pa.array([x.tobytes() for _, x in sets], pa.binary()), pa.array([len(x) for _, x in sets], pa.int64()),
+                pa.array([sketch(x) for _, x in sets], pa.binary()), pa.array([prefixes.least(x) for _, x in sets], pa.int64()),
                 pa.array([[first.tobytes() for first in prefixes.others(x)] for _, x in sets], pa.list_(pa.binary())),
-            ], names=["id", "digest", "shingles", "least", "prefixes"])
+            ], names=["id", "digest", "shingles", "size", "sketch", "least", "prefixes"])
 
-    sets = rows.where("doc_id is not null").mapInArrow(compare, "id long, digest binary, shingles binary, least long, prefixes array<binary>")
+    sets = rows.where("doc_id is not null").mapInArrow(compare, "id long, digest binary, shingles binary, size long, sketch binary, least long, prefixes array<binary>")
     components = connected_components(_document_links(met, staged(sets, "compared-documents"), percent))
     named = distinct.join(components, "id", "left").select("digest", F.coalesce("component", "id").alias("component_id"))
     return described.join(named, "digest", "left").select(

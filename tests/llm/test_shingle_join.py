@@ -3,8 +3,9 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 
-from ledgerline.llm.shingle_join import _CELLS, Prefixes, similar_documents, without_near_copies
+from ledgerline.llm.shingle_join import _CELLS, Prefixes, _alike, similar_documents, sketch, without_near_copies
 
 
 def sets(text, words):
@@ -83,3 +84,20 @@ def test_linked_sets_share_enough_of_every_prefix():
             assert least >= 1
             for x, y in zip([prefixes.rare(a), *prefixes.others(a)], [prefixes.rare(b), *prefixes.others(b)]):
                 assert len(np.intersect1d(x, y)) >= least
+
+
+def test_only_close_and_unconnected_documents_are_compared_further():
+    """Sets of 1,000 shingles: right at the threshold, and with half of their shingles shared."""
+    rng = np.random.default_rng(7)
+    tokens = rng.integers(0, 1 << 63, 3000, "u8") << np.uint64(1)
+    base, linked, half = tokens[:1000], tokens[52:1052], tokens[500:1500]
+
+    def kept(components, *sets):
+        columns = {
+            "id": range(len(sets)), "digest": [b""] * len(sets), "component": components, "key": [1] * len(sets), "block": [0] * len(sets),
+            "first_block": [0] * len(sets), "last_block": [0] * len(sets), "size": [len(x) for x in sets], "sketch": [sketch(x) for x in sets],
+        }
+        return _alike(pa.table({name: pa.array(values) for name, values in columns.items()}), 90)["id"].to_pylist()
+
+    assert kept([0, 1, 2], base, linked, half) == [0, 1]
+    assert kept([0, 0, 2], base, linked, half) == []
