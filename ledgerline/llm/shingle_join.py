@@ -31,6 +31,8 @@ PERCENT = 90
 ORDERS = 2
 BLOCK = 256
 _COLUMNS = 8192
+# Shingles that are matched at a time, so that long documents don't pile up in a worker.
+_TOKENS = 1 << 20
 _SKETCH_BITS = 4096
 # Cells that count shingles. Shingles that share one only change the order, never the result.
 _CELLS = 1 << 22
@@ -125,7 +127,14 @@ def shingle_counts(parts: DataFrame) -> np.ndarray:
 
 
 def _shared(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """How many tokens each of the sets `left` shares with each of `right`."""
+    """How many tokens each of the sorted sets `left` shares with each of `right`."""
+    parts = 1 + sum(map(len, sets)) // _TOKENS
+    edges = np.array([(i << 64) // parts for i in range(1, parts)], "u8")
+    cuts = [[0, *np.searchsorted(x, edges), len(x)] for x in sets]
+    return sum(_shared_part([x[cut[i] : cut[i + 1]] for x, cut in zip(sets, cuts)], left, right) for i in range(parts))
+
+
+def _shared_part(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray) -> np.ndarray:
     _, places, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
     # A token that only one set has can't be shared.
     column = np.where(counts > 1, np.cumsum(counts > 1) - 1, -1)[places]
