@@ -12,7 +12,7 @@ import pyarrow.parquet as pq
 from ledgerline.operators.metrics_store import load_metrics_root, metrics_history
 from ledgerline.operators.raw_schema import raw_order_schema
 from ledgerline.plans import orders
-from ledgerline.sources.files import list_files, part_footers
+from ledgerline.sources.files import list_files, part_footers, write_documents
 
 
 def implied(values):
@@ -86,6 +86,12 @@ def test_metrics_are_loaded_from_their_folders(spark, scratch):
     }
 
 
+def test_documents_are_stored_as_they_are(spark, scratch):
+    texts = {f"{scratch}/{name}/metrics.json": text for name, text in (("001", '{"é": 1}\n'), ("1", ""), ("a b", "x\r\ny"))}
+    write_documents(spark.createDataFrame(list(texts.items()), "path string, body string"))
+    assert {path: Path(path).read_bytes().decode() for path in texts} == texts
+
+
 def test_history_passes_over_unreadable_documents(spark):
     day = dt.datetime(2025, 3, 1)
     log = [
