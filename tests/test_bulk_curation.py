@@ -41,3 +41,17 @@ def test_all_outputs_are_replaced_in_one_write(spark, scratch, single_writes):
     rows = curation.run_curation_all(spark, made_up_datasets(spark, scratch, names)).collect()
     assert {r.dataset_id: r.curated_rows for r in rows} == {n: i for i, n in enumerate(names, 1)}
     assert stored(spark, scratch, names) == [1, 2, 3] and single_writes == []
+
+
+def test_runs_share_a_write_and_fail_alone(spark, scratch, single_writes):
+    names = ["a", "b", "c", "d"]
+    datasets = made_up_datasets(spark, scratch, names)
+    runs = curation.run_curation_with_lineage(spark, datasets, f"{scratch}/events").collect()
+    assert {r.dataset_id: (r.state, r.curated_rows) for r in runs} == {n: ("COMPLETE", i) for i, n in enumerate(names, 1)}
+    assert stored(spark, scratch, names) == [1, 2, 3, 4] and single_writes == []
+
+    # Nothing can be written below a file.
+    barred = datasets.replace(f"{scratch}/out/b", f"{scratch}/raw/b/a.json/out", "output_path")
+    runs = {r.dataset_id: r for r in curation.run_curation_with_lineage(spark, barred, f"{scratch}/events").collect()}
+    assert {n: r.state for n, r in runs.items()} == {"a": "COMPLETE", "b": "FAIL", "c": "COMPLETE", "d": "COMPLETE"}
+    assert runs["b"].error and stored(spark, scratch, names) == [1, 2, 3, 4]
