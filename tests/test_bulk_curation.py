@@ -55,3 +55,11 @@ def test_runs_share_a_write_and_fail_alone(spark, scratch, single_writes):
     runs = {r.dataset_id: r for r in curation.run_curation_with_lineage(spark, barred, f"{scratch}/events").collect()}
     assert {n: r.state for n, r in runs.items()} == {"a": "COMPLETE", "b": "FAIL", "c": "COMPLETE", "d": "COMPLETE"}
     assert runs["b"].error and stored(spark, scratch, names) == [1, 2, 3, 4]
+
+
+def test_events_of_many_runs_share_files(spark, scratch):
+    datasets = made_up_datasets(spark, scratch, [f"d{i}" for i in range(40)])
+    curation.run_curation_with_lineage(spark, datasets, f"{scratch}/events")
+    events = files.read_lineage_events(spark, f"{scratch}/events")
+    assert events.count() == 80 and events.select("run.run_id").distinct().count() == 40
+    assert len([n for n in os.listdir(f"{scratch}/events") if n.startswith("part-")]) <= 2 * spark.sparkContext.defaultParallelism < 80
