@@ -5,6 +5,7 @@ import os
 import pytest
 
 from ledgerline.plans import curation
+from ledgerline.plans.repair import repair_outputs
 from ledgerline.sources import files
 
 
@@ -63,3 +64,12 @@ def test_events_of_many_runs_share_files(spark, scratch):
     events = files.read_lineage_events(spark, f"{scratch}/events")
     assert events.count() == 80 and events.select("run.run_id").distinct().count() == 40
     assert len([n for n in os.listdir(f"{scratch}/events") if n.startswith("part-")]) <= 2 * spark.sparkContext.defaultParallelism < 80
+
+
+def test_damaged_outputs_are_repaired_in_one_write(spark, scratch, single_writes):
+    datasets = made_up_datasets(spark, scratch, ["a", "b", "c"])
+    damaged = spark.createDataFrame([("a", "mismatch"), ("c", "unreadable")], "dataset_id string, reason string")
+    report = repair_outputs(spark, datasets, damaged, f"{scratch}/events").collect()
+    assert {r.dataset_id: (r.state, r.curated_rows) for r in report} == {"a": ("COMPLETE", 1), "c": ("COMPLETE", 3)}
+    assert stored(spark, scratch, ["a", "c"]) == [1, 3] and single_writes == []
+    assert os.listdir(f"{scratch}/out/b") == ["part-earlier.parquet"]
