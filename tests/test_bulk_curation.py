@@ -5,6 +5,7 @@ import os
 import pytest
 
 from ledgerline.plans import curation
+from ledgerline.plans.guided_runs import run_guided_curation
 from ledgerline.plans.repair import repair_outputs
 from ledgerline.sources import files
 
@@ -73,3 +74,11 @@ def test_damaged_outputs_are_repaired_in_one_write(spark, scratch, single_writes
     assert {r.dataset_id: (r.state, r.curated_rows) for r in report} == {"a": ("COMPLETE", 1), "c": ("COMPLETE", 3)}
     assert stored(spark, scratch, ["a", "c"]) == [1, 3] and single_writes == []
     assert os.listdir(f"{scratch}/out/b") == ["part-earlier.parquet"]
+
+
+def test_guided_runs_share_a_write(spark, scratch, single_writes):
+    datasets = made_up_datasets(spark, scratch, ["a", "b", "c"])
+    # The model is made up for the test.
+    report = run_guided_curation(spark, datasets, lambda: lambda system_prompt, prompt: "noted", f"{scratch}/events").collect()
+    assert {r.dataset_id: (r.failed_step, r.curated_rows, r.summary) for r in report} == {n: (None, i, "noted") for i, n in enumerate("abc", 1)}
+    assert single_writes == []
