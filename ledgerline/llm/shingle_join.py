@@ -204,13 +204,25 @@ def _linked(group: pa.Table, percent: int) -> pa.Table:
     return pa.table({"a": ids[kept], "b": roots[kept]})
 
 
+def _compared_once(paired: DataFrame) -> DataFrame:
+    """Leaves out pairs of blocks in which the very same documents are compared as in another one.
+
+    Long documents meet in hundreds of places, and most of these differ only in documents that have been filtered out.
+    """
+    pair = ["key", "first_block", "last_block"]
+    side = F.xxhash64("id", "digest", F.col("block") == F.col("first_block"), F.col("block") == F.col("last_block"))
+    groups = paired.groupBy(*pair).agg(F.count("*").alias("n"), F.bit_xor(side).alias("members"))
+    first = groups.groupBy("n", "members").agg(F.min(F.struct(*pair)).alias("pair")).select("pair.*")
+    return paired.join(first, pair, "left_semi")
+
+
 def _links(paired: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Links between components, among documents dealt to pairs of blocks: filtered on sketches and prefixes, then verified on whole sets."""
     document, pair = ["id", "digest"], ["key", "first_block", "last_block"]
     paired = paired.withColumns({"first_block": F.least("block", "other"), "last_block": F.greatest("block", "other")}).select(_PAIRED)
     alike = paired.join(sets.select(*document, "size", "sketch"), document).groupBy(*pair).applyInArrow(lambda group: _alike(group, percent), paired.schema)
-    candidates = staged(alike, "alike-documents").join(sets.select(*document, "least", "prefixes"), document).groupBy(*pair).applyInArrow(_candidates, paired.schema)
-    whole = staged(candidates, "candidate-documents").join(sets.select(*document, "shingles"), document)
+    candidates = _compared_once(staged(alike, "alike-documents")).join(sets.select(*document, "least", "prefixes"), document).groupBy(*pair).applyInArrow(_candidates, paired.schema)
+    whole = _compared_once(staged(candidates, "candidate-documents")).join(sets.select(*document, "shingles"), document)
     return staged(whole.groupBy(*pair).applyInArrow(lambda group: _linked(group, percent), "a long, b long").distinct(), "document-links")
 
 
@@ -277,7 +289,18 @@ def similar_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCEN
 
     indexed = rows.where("doc_id is not null").mapInArrow(index, "id long, digest binary, least long, places array<long>").where("digest is not null")
     distinct = staged(indexed.groupBy("digest", "least", "places").agg(F.min("id").alias("id")), "distinct-documents")
-    placed = distinct.select("id", "digest", "least", F.explode("places").alias("key"))
+    # Most places hold one document. Tasks leave them out before anything else than the places is shuffled.
+    places = distinct.select(F.explode("places").alias("id")).groupBy("id").count()
+    several = marked(staged(places.where("count > 1").select("id"), "shared-places"))
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in sliced(batches):
+            keys = batch.column(3).flatten().to_numpy()
+            row, kept = np.repeat(np.arange(batch.num_rows), batch.column(3).value_lengths()), several(keys)
+            documents = batch.select([0, 1, 2]).take(pa.array(row[kept], pa.int64()))
+            yield pa.RecordBatch.from_arrays([*documents.columns, pa.array(keys[kept], pa.int64())], names=["id", "digest", "least", "key"])
+
+    placed = distinct.select("id", "digest", "least", "places").mapInArrow(place, "id long, digest binary, least long, key long")
     # Places where the very same documents meet are one.
     shared = placed.groupBy("key").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("digest")).alias("members")).where("n > 1")
     shared = shared.groupBy("n", "members").agg(F.min("key").alias("key"), F.count("*").alias("places"))

@@ -5,7 +5,7 @@ import random
 import numpy as np
 import pyarrow as pa
 
-from ledgerline.llm.shingle_join import _CELLS, Prefixes, _alike, similar_documents, sketch, without_near_copies
+from ledgerline.llm.shingle_join import _CELLS, Prefixes, _alike, _compared_once, similar_documents, sketch, without_near_copies
 
 
 def sets(text, words):
@@ -101,3 +101,10 @@ def test_only_close_and_unconnected_documents_are_compared_further():
 
     assert kept([0, 1, 2], base, linked, half) == [0, 1]
     assert kept([0, 0, 2], base, linked, half) == []
+
+
+def test_documents_that_meet_in_many_places_are_compared_once(spark):
+    rows = [(i, b"%d" % i, i, key, 0, 0, 0) for key in range(50) for i in (1, 2)] + [(i, b"%d" % i, i, 50, 0, 0, 0) for i in (1, 2, 3)]
+    rows += [(i, b"%d" % i, i, 51, i - 1, 0, 1) for i in (1, 2)]
+    paired = spark.createDataFrame(rows, "id long, digest binary, component long, key long, block long, first_block long, last_block long")
+    assert sorted((r.key, r.id) for r in _compared_once(paired).collect()) == [(0, 1), (0, 2), (50, 1), (50, 2), (50, 3), (51, 1), (51, 2)]
