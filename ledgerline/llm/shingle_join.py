@@ -15,6 +15,7 @@ import zlib
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
@@ -342,11 +343,22 @@ def without_near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> D
     own = F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 2).bitwiseOR(F.lit(1 << 62))
     docs_by_row = docs.join(shared, "doc_id", "left").withColumn("_row", F.when(F.col("_shared"), own).otherwise(F.col("doc_id").cast("long")))
     found = similar_documents(docs_by_row.select(F.col("_row").alias("doc_id"), "text"), words, percent).withColumnRenamed("doc_id", "_row")
-    dropped = found.where("component_id <> _row").select("_row")
-    repeated = found.where("n_shingles > 0").groupBy("_row").count().where("count > 1").select("_row")
-    kept = docs_by_row.join(dropped, "_row", "left_anti")
-    once = kept.join(repeated, "_row", "left_semi").dropDuplicates(["_row"])
-    return kept.join(repeated, "_row", "left_anti").unionByName(once).select(docs.columns)
+    copies = found.where("_row is not null").groupBy("_row").agg(
+        F.max(F.col("component_id") != F.col("_row")).alias("_dropped"), (F.count_if(F.col("n_shingles") > 0) > 1).alias("_repeated")
+    )
+    copies = staged(copies.where("_dropped or _repeated"), "copied-documents")
+    wanted = marked(copies.select(F.col("_row").alias("id")))
+
+    @F.pandas_udf("boolean")
+    def copied(rows: pd.Series) -> pd.Series:
+        return pd.Series(wanted(rows.to_numpy("i8")))
+
+    # Only documents that may have copies are shuffled.
+    marks = docs_by_row.withColumn("_copied", F.col("_row").isNotNull() & copied(F.coalesce("_row", F.lit(0))))
+    judged = marks.where("_copied").join(copies, "_row", "left").where("_dropped is null or not _dropped")
+    once = judged.where("_repeated").dropDuplicates(["_row"])
+    others = judged.where("_repeated is null or not _repeated")
+    return marks.where("not _copied").select(docs.columns).unionByName(others.select(docs.columns)).unionByName(once.select(docs.columns))
 
 
 def join_similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
