@@ -82,3 +82,14 @@ def test_guided_runs_share_a_write(spark, scratch, single_writes):
     report = run_guided_curation(spark, datasets, lambda: lambda system_prompt, prompt: "noted", f"{scratch}/events").collect()
     assert {r.dataset_id: (r.failed_step, r.curated_rows, r.summary) for r in report} == {n: (None, i, "noted") for i, n in enumerate("abc", 1)}
     assert single_writes == []
+
+
+def test_many_folders_are_listed_in_few_tasks(spark, scratch):
+    few = 4 * spark.sparkContext.defaultParallelism
+    datasets = made_up_datasets(spark, scratch, [f"d{i}" for i in range(few + 10)])
+    spark.sparkContext.setJobGroup("listing", "reads of many folders")
+    files.read_order_files(spark, [r.input_path for r in datasets.collect()])
+    tracker = spark.sparkContext.statusTracker()
+    stages = [tracker.getStageInfo(s) for job in tracker.getJobIdsForGroup("listing") for s in tracker.getJobInfo(job).stageIds]
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert max(stage.numTasks for stage in stages) <= few
