@@ -93,3 +93,15 @@ def test_many_folders_are_listed_in_few_tasks(spark, scratch):
     stages = [tracker.getStageInfo(s) for job in tracker.getJobIdsForGroup("listing") for s in tracker.getJobInfo(job).stageIds]
     spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
     assert max(stage.numTasks for stage in stages) <= few
+
+
+def test_new_metrics_documents_are_not_written_one_by_one(spark, scratch, monkeypatch):
+    single, write = [], files.write_document
+    monkeypatch.setattr(files, "write_document", lambda spark, text, path: (single.append(path), write(spark, text, path)))
+    datasets = made_up_datasets(spark, scratch, ["a", "b"])
+    # An earlier document with a checksum, which has to go with the new text.
+    os.makedirs(f"{scratch}/metrics")
+    write(spark, "{}", f"{scratch}/metrics/b.json")
+    curation.run_curation_all(spark, datasets)
+    assert {path for path in single if path.endswith(".json")} == {f"{scratch}/metrics/b.json"}
+    assert {r.curated_rows for r in files.read_metrics_json(spark, f"{scratch}/metrics").collect()} == {1, 2}
