@@ -165,24 +165,37 @@ def _shared_spans(group: pa.Table, length: int) -> pa.Table:
     return pa.table(found, pa.schema([(name, pa.int64()) for name in found]))
 
 
+def _runs(start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Overlapping and adjoining spans made into one."""
+    order = np.argsort(start)
+    start, end = start[order], np.maximum.accumulate(end[order])
+    apart = start[1:] > end[:-1]
+    return start[np.append(True, apart)], end[np.append(apart, True)]
+
+
 def _without(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Cuts the listed spans out of each text."""
     for batch in sliced(batches):
-        sizes, spans, kept = [], [], []
-        for text, found in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist()):
-            data = np.frombuffer((text or "").encode(), "u1")
-            borders = np.zeros(len(data) + 1, "i4")
-            for span in found or ():
-                borders[span["start"]] += 1
-                borders[span["end"]] -= 1
-            cut = np.cumsum(borders[:-1]) > 0
-            edges = np.flatnonzero(np.diff(cut.astype("i1"), prepend=0, append=0)).reshape(-1, 2)
+        sizes, counts, starts, ends, kept = [], [], [np.zeros(0, "i8")], [np.zeros(0, "i8")], []
+        spans = batch.column(2).flatten()
+        all_starts, all_ends = (spans.field(name).to_numpy() for name in ("start", "end"))
+        after = np.cumsum(batch.column(2).value_lengths().fill_null(0).to_numpy()).tolist()
+        for text, a, b in zip(batch.column(1).to_pylist(), [0, *after], after):
+            data = (text or "").encode()
             sizes.append(len(data))
-            spans.append([{"start": a, "end": b} for a, b in edges.tolist()])
-            kept.append(data[~cut].tobytes())
-        span = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
+            if a == b:
+                counts.append(0)
+                kept.append(data)
+                continue
+            start, end = _runs(all_starts[a:b], all_ends[a:b])
+            counts.append(len(start))
+            starts.append(start)
+            ends.append(end)
+            kept.append(b"".join([data[x:y] for x, y in zip([0, *end.tolist()], [*start.tolist(), len(data)])]))
+        found = pa.StructArray.from_arrays([pa.array(np.concatenate(x)) for x in (starts, ends)], names=["start", "end"])
+        found = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *counts]), pa.int32()), found)
         yield pa.RecordBatch.from_arrays(
-            [batch.column(0), pa.array(sizes, pa.int64()), pa.array(spans, span), pa.array(kept, pa.binary())], names=["doc_id", "n_bytes", "spans", "kept"]
+            [batch.column(0), pa.array(sizes, pa.int64()), found, pa.array(kept, pa.binary())], names=["doc_id", "n_bytes", "spans", "kept"]
         )
 
 

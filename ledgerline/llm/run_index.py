@@ -5,12 +5,12 @@ from __future__ import annotations
 import numpy as np
 
 
-def _ranks(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The order of the keys, and each key's place among the distinct ones."""
+def _ranked(keys: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The order of the keys, the first of `rows` that holds each key in this order, and the rows whose key is not the only one of its kind."""
     order = np.argsort(keys)
-    ranks = np.empty(len(keys), "i8")
-    ranks[order] = np.cumsum(np.append(False, keys[order[1:]] != keys[order[:-1]]))
-    return order, ranks
+    keys = keys[order]
+    new = np.append(True, keys[1:] != keys[:-1])
+    return order, np.maximum.accumulate(np.where(new, rows, 0)), rows[~(new & np.append(new[1:], True))]
 
 
 class RunIndex:
@@ -33,13 +33,19 @@ class RunIndex:
         for offset in range(1, step):
             keys *= base
             keys[:-offset] += data[offset:]
-        order, ranks = _ranks(keys)
-        while step < longest and ranks[order[-1]] < len(ranks) - 1:
+        ranks = np.empty(len(keys), "i8")
+        order, first, tied = _ranked(keys, np.arange(len(keys)))
+        ranks[order] = first
+        while step < longest and len(tied):
             if step <= length:
                 alike = step, ranks
-            after = np.append(ranks[step:], np.zeros(min(step, len(ranks)), "i8"))
-            order, ranks = _ranks(ranks * (len(ranks) + 1) + after)
-            step *= 2
+            # Only rows that are still tied are sorted again.
+            places = order[tied]
+            after = np.append(ranks, 0)[np.minimum(places + step, len(ranks))]
+            again, first, left = _ranked(ranks[places] * (len(ranks) + 1) + after, tied)
+            order[tied], ranks = places[again], ranks.copy()
+            ranks[places[again]] = first
+            tied, step = left, 2 * step
         self._keep_runs(data[order - 1], len(texts))
         self._keep_matches(order, *(alike or (1, ranks)), length)
 
@@ -66,14 +72,16 @@ class RunIndex:
 
         All texts are streamed at once from their last byte to the first, each byte leading to the row of the one before.
         """
-        found = np.zeros(int((self.sizes + 1).sum()), bool)
+        size = int((self.sizes + 1).sum())
+        found = np.zeros(size, bool)
+        # Searching for the run and match of every single row would take most of the time.
+        runs, matches = (np.repeat(np.arange(len(rows), dtype="i4"), np.diff(np.append(rows, size))) for rows in (self.run_rows, self.match_rows))
+        steps = self.run_leads - self.run_rows
         text = np.arange(len(self.sizes))
         rows, places = text.copy(), self.starts + self.sizes
         for _ in range(int(self.sizes.max(initial=0))):
             more = places > self.starts[text]
             text, rows, places = text[more], rows[more], places[more] - 1
-            run = np.searchsorted(self.run_rows, rows, "right") - 1
-            rows = self.run_leads[run] + rows - self.run_rows[run]
-            match = np.searchsorted(self.match_rows, rows, "right") - 1
-            found[places] = self.match_places[match] < places
+            rows = rows + steps[runs[rows]]
+            found[places] = self.match_places[matches[rows]] < places
         return [found[start : start + size] for start, size in zip(self.starts, self.sizes)]

@@ -90,3 +90,11 @@ def test_index_grows_with_what_is_new():
     once, often = RunIndex([text], 100), RunIndex([text] * 50, 100)
     assert len(often.run_rows) <= len(once.run_rows) + 50
     assert len(often.match_rows) <= len(once.match_rows) + 50 * 100
+
+
+def test_index_sorts_again_only_what_is_tied(monkeypatch):
+    rng = random.Random(8)
+    text, sizes, argsort = bytes(rng.choices(range(1, 256), k=5000)), [], np.argsort
+    monkeypatch.setattr(np, "argsort", lambda keys, **options: (sizes.append(len(keys)), argsort(keys, **options))[1])
+    RunIndex([text, text[:200]], 100)
+    assert sum(sizes) < 4 * (5000 + 200)
