@@ -3,7 +3,7 @@
 Put the shingles of all documents into one order, whichever it is: two documents above
 the threshold then share one of their first few. The first order puts rare shingles first,
 so its index holds few documents in one place, and passages that many documents share
-stand too late to enter it. Documents that meet there, and that no chain of links connects yet, must also have sketches
+stand too late to enter it. Only documents that agree with another one in whole parts of their shingles are indexed. Documents that meet there, and that no chain of links connects yet, must also have sketches
 that differ little and share enough of their first shingles under every other order before their whole
 shingle sets are compared. No link can be lost on the way.
 Equal sets are compared once, as one.
@@ -12,6 +12,7 @@ Equal sets are compared once, as one.
 from __future__ import annotations
 
 import zlib
+from bisect import bisect_right
 from collections.abc import Iterator
 
 import numpy as np
@@ -102,6 +103,36 @@ class Prefixes:
         return grams if length == len(grams) else grams[ranks <= np.partition(ranks, length - 1)[length - 1]]
 
 
+class Parts:
+    """Digests of the parts of a document, of which linked documents have several in common.
+
+    Linked documents differ in few shingles. Dealt to more parts than that by their hashes, the shingles of both agree in all other
+    parts. The number of parts follows from a class of sizes; a link never spans more than two neighbouring classes, so a
+    document is dealt once for its own class and once for the next.
+    """
+
+    def __init__(self, percent: int):
+        self.percent, self.starts = percent, [1]
+        while self.starts[-1] < 1 << 40:
+            start = self.starts[-1]
+            self.starts.append(max(start + 1, start * 21 // 20, 100 * (start - 1) // percent + 1))
+
+    def dealt(self, grams: np.ndarray) -> list[tuple[np.ndarray, int]]:
+        """For both classes the digests of the parts that hold shingles, and how many of them any linked document shares."""
+        own = bisect_right(self.starts, len(grams)) - 1
+        return [self._digests(grams, size) for size in (own, own + 1)]
+
+    def _digests(self, grams: np.ndarray, size: int) -> tuple[np.ndarray, int]:
+        differing = 2 * (self.starts[size + 1] - 1) * (100 - self.percent) // (100 + self.percent)
+        # A quarter more, so that a part or two in common is not enough for long texts.
+        count = differing + 1 + differing // 4
+        part = (grams >> np.uint64(32)) * np.uint64(count) >> np.uint64(32)
+        first = np.flatnonzero(np.append(True, part[1:] != part[:-1]))
+        digests = (np.add.reduceat(grams, first) ^ np.uint64(size)) * np.uint64(0x9E3779B97F4A7C15)
+        # Parts that are empty in both documents agree as well.
+        return digests ^ (digests >> np.uint64(32)), len(first) - differing
+
+
 def cells(grams: np.ndarray) -> np.ndarray:
     return (grams & np.uint64(_CELLS - 1)).astype("i8")
 
@@ -278,17 +309,31 @@ def similar_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCEN
     described = staged(rows.mapInArrow(describe, f"doc_id long, n_shingles long, digest binary, {_COUNTS}"), "shingled-documents")
     prefixes = Prefixes(shingle_counts(described.where("part is not null").select("part", "counts")), percent, orders)
     described = described.where("part is null").drop("part", "counts")
+    firsts = staged(described.where("doc_id is not null and digest is not null").groupBy("digest").agg(F.min("doc_id").alias("id")), "distinct-texts")
+    first, parts = marked(firsts.select("id")), Parts(percent)
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in sliced(batches):
+            sets = [shingles(text.as_py(), words) for text in batch.column(1).filter(pa.array(first(batch.column(0).to_numpy())))]
+            found = [digests for x in sets if len(x) for digests, _ in parts.dealt(x)]
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([np.zeros(0, "u8"), *found]).view("i8"))], names=["id"])
+
+    dealt = rows.where("doc_id is not null").mapInArrow(deal, "id long").groupBy("id").count()
+    agreed = marked(staged(dealt.where("count > 1").select("id"), "shared-parts"))
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches):
+            batch = batch.filter(pa.array(first(batch.column(0).to_numpy())))
             sets = [shingles(text.as_py(), words) for text in batch.column(1)]
+            near = [len(x) > 0 and any(agreed(digests).sum() >= shared for digests, shared in parts.dealt(x)) for x in sets]
+            batch, sets = batch.filter(pa.array(near, pa.bool_())), [x for x, kept in zip(sets, near) if kept]
             yield pa.RecordBatch.from_arrays([
                 batch.column(0), pa.array([digest(x) for x in sets], pa.binary()),
-                pa.array([prefixes.least(x) if len(x) else None for x in sets], pa.int64()),
-                pa.array([prefixes.rare(x).view("i8") if len(x) else None for x in sets], pa.list_(pa.int64())),
+                pa.array([prefixes.least(x) for x in sets], pa.int64()),
+                pa.array([prefixes.rare(x).view("i8") for x in sets], pa.list_(pa.int64())),
             ], names=["id", "digest", "least", "places"])
 
-    indexed = rows.where("doc_id is not null").mapInArrow(index, "id long, digest binary, least long, places array<long>").where("digest is not null")
+    indexed = rows.where("doc_id is not null").mapInArrow(index, "id long, digest binary, least long, places array<long>")
     distinct = staged(indexed.groupBy("digest", "least", "places").agg(F.min("id").alias("id")), "distinct-documents")
     # Most places hold one document. Tasks leave them out before anything else than the places is shuffled.
     places = distinct.select(F.explode("places").alias("id")).groupBy("id").count()
@@ -324,7 +369,7 @@ def similar_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCEN
 
     sets = rows.where("doc_id is not null").mapInArrow(compare, "id long, digest binary, shingles binary, size long, sketch binary, least long, prefixes array<binary>")
     components = connected_components(_document_links(met, staged(sets, "compared-documents"), percent))
-    named = distinct.join(components, "id", "left").select("digest", F.coalesce("component", "id").alias("component_id"))
+    named = firsts.join(components, "id", "left").select("digest", F.coalesce("component", "id").alias("component_id"))
     return described.join(named, "digest", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
     )

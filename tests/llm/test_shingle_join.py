@@ -5,7 +5,7 @@ import random
 import numpy as np
 import pyarrow as pa
 
-from ledgerline.llm.shingle_join import _CELLS, Prefixes, _alike, _compared_once, similar_documents, sketch, without_near_copies
+from ledgerline.llm.shingle_join import _CELLS, Parts, Prefixes, _alike, _compared_once, similar_documents, sketch, without_near_copies
 
 
 def sets(text, words):
@@ -86,6 +86,27 @@ def test_linked_sets_share_enough_of_every_prefix():
                 assert len(np.intersect1d(x, y)) >= least
 
 
+def test_linked_sets_agree_in_whole_parts():
+    """Random sets right at the threshold share enough parts, and sets with half of their shingles in common don't."""
+    rng = np.random.default_rng(6)
+
+    def agreeing(parts, a, b):
+        shared = {d for digests, _ in parts.dealt(b) for d in digests.tolist()}
+        return any(sum(d in shared for d in digests.tolist()) >= least for digests, least in parts.dealt(a))
+
+    for percent in (80, 90):
+        parts = Parts(percent)
+        for _ in range(3000):
+            union = int(rng.integers(1, 600))
+            tokens = rng.integers(0, 1 << 64, union, "u8")
+            apart = union - -(-percent * union // 100)
+            only_a = int(rng.choice([0, apart // 2, apart]))
+            a, b = np.sort(tokens[apart - only_a :]), np.sort(np.concatenate([tokens[: apart - only_a], tokens[apart:]]))
+            assert agreeing(parts, a, b) and agreeing(parts, b, a)
+        tokens = rng.integers(0, 1 << 64, 600, "u8")
+        assert not agreeing(parts, np.sort(tokens[:400]), np.sort(tokens[200:]))
+
+
 def test_only_close_and_unconnected_documents_are_compared_further():
     """Sets of 1,000 shingles: right at the threshold, and with half of their shingles shared."""
     rng = np.random.default_rng(7)
