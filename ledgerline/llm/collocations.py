op12_collocations: number words once, send only phrases that may be frequent

Symptom: Shuffled data grew faster than the texts (0.10 to 0.51 GB: power 1.22), and every phrase length split and hashed all texts again.
Evidence: Of 1143 MB shuffled over 0.51 GB, 649 MB were word pairs, 93 % of them rows of pairs too rare to count. The four slowest passes over the texts took 65 to 97 s of task time each.
Fix: Write the texts once as ids of their frequent words. For two and three words, count phrases roughly in shared places first and shuffle only those whose place holds enough.
Effect: at 0.6 GB of input CPU 1177 -> 1029 s, shuffle 1.06 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 3.10 -> 3.89 GB, longest task 20 -> 27 s, peak JVM execution memory of a task 122 -> 122 MB; at 6 GB of input CPU 10226 -> 6329 s, shuffle 15.19 -> 8.52 GB, spill 0.00 -> 0.00 GB, read 30.55 -> 57.98 GB, longest task 56 -> 60 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 0.6 GB of input CPU 702 -> 486 s, shuffle 0.27 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 0.91 -> 0.89 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 103 -> 103 MB.

@@ -3,8 +3,10 @@
 A stripe holds, for one phrase, how often each word came next. Tasks count stripes
 of their own texts, and stripes of one phrase merge by adding up word by word.
 Merged stripes give the longer phrases, and show whether a phrase hardly occurs but
-inside a longer one. Phrases grow by a word in each pass over the texts: only those
-whose first and last words are already known to be frequent are counted.
+inside a longer one. Phrases grow by a word in each pass: only those whose first and
+last words are already known to be frequent are counted. Texts are read as numbered
+words there. Most phrases are rare, so a rough count, in places that several phrases
+share, first tells which ones may be frequent; only these get stripes.
 """
 
 from __future__ import annotations
@@ -20,7 +22,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.llm.batches import sliced
 from ledgerline.llm.chunks import ChunkCache
-from ledgerline.llm.marks import Marks, marked
+from ledgerline.llm.marks import ROW_BITS, Marks, collected, marked, table_size
 from ledgerline.llm.staging import staged
 
 LONGEST = 5
@@ -30,6 +32,10 @@ BEST = 2000
 HELD = 1 << 21
 # The stripe of one phrase is merged in so many parts, as one word may start a good share of all phrases.
 PARTS = 64
+# Pieces of text in a row of numbered words.
+PIECES = 100
+# Phrases up to this length are roughly counted first. Longer ones hold several frequent phrases, so few of them are rare.
+ROUGHLY = 3
 _TIDY = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ.,;:!?\r\v\f\t", b"abcdefghijklmnopqrstuvwxyz\n\n\n\n\n\n\n\n\n ")
 _BORDER = 0
 
@@ -117,13 +123,61 @@ def _packed(bucket: int, phrases: np.ndarray, words: np.ndarray, counts: np.ndar
 _STRIPES = pa.schema([("bucket", pa.int64()), *((name, pa.binary()) for name in ("phrases", "lengths", "words", "counts"))])
 
 
-def _stripes(docs: DataFrame, length: int, frequent: Marks, buckets: int) -> DataFrame:
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, held = WordIds(), []
+def _numbered(docs: DataFrame, frequent: Marks) -> DataFrame:
+    """The texts as ids of their frequent words, with one border for whatever stands between these; each row starts with a border."""
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        numbers = WordIds()
+        for batch in sliced(batches):
+            for lang, words in by_language(batch):
+                ids = np.append(np.uint64(_BORDER), numbers.array(lang, words))
+                ids[~frequent(ids)] = _BORDER
+                ids = ids[np.append(True, (ids[1:] != _BORDER) | (ids[:-1] != _BORDER))]
+                starts = np.flatnonzero(ids == _BORDER)[::PIECES]
+                yield pa.RecordBatch.from_arrays([pa.ListArray.from_arrays(np.append(starts, len(ids)).astype("i4"), ids.view("i8"))], names=["ids"])
+
+    return docs.mapInArrow(number, "ids array<long>")
+
 
-        def counted() -> Iterator[pa.RecordBatch]:
-            phrases, words = (np.concatenate(x) for x in zip(*held))
+def _gathered(batches: Iterator[pa.RecordBatch], length: int, frequent: Marks, likely: Marks | None = None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The followers in numbered texts, about `HELD` at a time; only those that make a `likely` phrase, if given."""
+    held = []
+    for batch in sliced(batches):
+        phrases, words = followers(batch.column(0).flatten().to_numpy().view("u8"), length, frequent)
+        if likely:
+            kept = likely(extended(phrases, words))
+            phrases, words = phrases[kept], words[kept]
+        held.append((phrases, words))
+        if sum(len(x) for x, _ in held) > HELD:
+            yield tuple(np.concatenate(x) for x in zip(*held))
             held.clear()
+    if held:
+        yield tuple(np.concatenate(x) for x in zip(*held))
+
+
+def likely_phrases(texts: DataFrame, length: int, frequent: Marks, least: int, size: int) -> Marks:
+    """Marks for every phrase of `length` words that occurs `least` times, and for rarer ones that share a place with others."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for phrases, words in _gathered(batches, length, frequent):
+            places, counts = np.unique(extended(phrases, words) & np.uint64(size - 1), return_counts=True)
+            rows, first = np.unique(places // np.uint64(ROW_BITS), return_index=True)
+            borders = np.append(first, len(places)).astype("i4")
+            yield pa.RecordBatch.from_arrays([
+                pa.array(rows.view("i8")), pa.ListArray.from_arrays(borders, (places % np.uint64(ROW_BITS)).astype("i2")),
+                pa.ListArray.from_arrays(borders, np.minimum(counts, least).astype("i4")),
+            ], names=["row", "places", "counts"])
+
+    def mark(group: pa.Table) -> pa.Table:
+        places, counts = (group[name].combine_chunks().flatten().to_numpy() for name in ("places", "counts"))
+        enough = np.bincount(places, counts, ROW_BITS) >= least
+        return pa.table({"row": group["row"][:1], "bits": [np.packbits(enough, bitorder="little").tobytes()]})
+
+    counted = texts.mapInArrow(count, "row long, places array<short>, counts array<int>")
+    return collected(counted.groupBy("row").applyInArrow(mark, "row long, bits binary"), size)
+
+
+def _stripes(texts: DataFrame, length: int, frequent: Marks, likely: Marks | None, buckets: int) -> DataFrame:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for phrases, words in _gathered(batches, length, frequent, likely):
             phrases, words, counts = merge_stripes(phrases, words, np.ones(len(phrases), "i8"))
             part = words % np.uint64(PARTS)
             bucket = extended(phrases, part) % np.uint64(buckets)
@@ -132,15 +186,7 @@ def _stripes(docs: DataFrame, length: int, frequent: Marks, buckets: int) -> Dat
             rows = [_packed(int(bucket[at[0]]), phrases[at], words[at], counts[at]) for at in np.split(order, borders) if len(at)]
             yield pa.RecordBatch.from_pylist(rows, _STRIPES)
 
-        for batch in sliced(batches):
-            for lang, words in by_language(batch):
-                held.append(followers(ids.array(lang, words), length, frequent))
-            if sum(len(x) for x, _ in held) > HELD:
-                yield from counted()
-        if held:
-            yield from counted()
-
-    return docs.mapInArrow(count, "bucket long, phrases binary, lengths binary, words binary, counts binary")
+    return texts.mapInArrow(count, "bucket long, phrases binary, lengths binary, words binary, counts binary")
 
 
 def _frequent_followers(group: pa.Table, least: int) -> pa.Table:
@@ -174,12 +220,17 @@ def collocations(docs: DataFrame, least_count: int = LEAST_COUNT, best: int = BE
     counted = docs.mapInArrow(_count_words, "lang string, word string, id long, n long")
     words = staged(counted.groupBy("lang", "word", "id").agg(F.sum("n").alias("n")), "words")
     totals = words.groupBy("lang").agg(F.sum("n").alias("total"))
-    buckets = 1 + (words.agg(F.sum("n")).first()[0] or 0) // HELD
+    total = words.agg(F.sum("n")).first()[0] or 0
+    # With two places for `least_count` words, rare phrases seldom fill one.
+    buckets, places = 1 + total // HELD, table_size(2 * total // least_count)
     frequent = staged(words.where(F.col("n") >= least_count), "frequent-words")
     level = frequent.select("lang", F.array("word").alias("words"), "id", "n")
     levels = [level]
+    texts = staged(_numbered(docs, marked(frequent.select("id"))), "numbered-words")
     for length in range(2, longest + 1):
-        stripes = _stripes(docs, length, marked(level.select("id")), buckets)
+        shorter = marked(level.select("id"))
+        likely = likely_phrases(texts, length, shorter, least_count, places) if length <= ROUGHLY else None
+        stripes = _stripes(texts, length, shorter, likely, buckets)
         found = stripes.groupBy("bucket").applyInArrow(lambda group: _frequent_followers(group, least_count), "first_id long, word_id long, id long, n long")
         known = level.select(F.col("id").alias("first_id"), "lang", F.col("words").alias("first"))
         last = frequent.select(F.col("id").alias("word_id"), "word")

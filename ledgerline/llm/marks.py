@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 BITS_AN_ID = 16
 # 64 MB. Beyond 33 million ids the table fills up: it then lets more through, but still every id it was made of.
 MOST_BITS = 1 << 29
-_ROW_BITS = 1 << 15
+ROW_BITS = 1 << 15
 
 
 class Marks:
@@ -23,14 +23,24 @@ class Marks:
         return (self.bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype("u1") & 1).astype(bool)
 
 
+def table_size(bits: int) -> int:
+    """The next power of two, from one row to `MOST_BITS`."""
+    return min(MOST_BITS, max(ROW_BITS, 1 << (bits - 1).bit_length()))
+
+
+def collected(rows: DataFrame, size: int) -> Marks:
+    """Marks from the rows (row, bits) of a table of `size` bits; missing rows have no marks."""
+    bits = np.zeros((size // ROW_BITS, ROW_BITS // 8), "u1")
+    for row in rows.toLocalIterator():
+        bits[row["row"]] = np.frombuffer(row["bits"], "u1")
+    return Marks(bits.ravel())
+
+
 def marked(ids: DataFrame) -> Marks:
     """Marks for the hashed ids of a table with the one column `id`; the size follows their number up to `MOST_BITS`."""
-    size = min(MOST_BITS, max(_ROW_BITS, 1 << (BITS_AN_ID * ids.count() - 1).bit_length()))
+    size = table_size(BITS_AN_ID * ids.count())
     place = F.col("id").bitwiseAND(F.lit(size - 1))
-    places = ids.select(F.shiftright(place, 15).alias("row"), place.bitwiseAND(F.lit(_ROW_BITS - 1)).alias("place"))
+    places = ids.select(F.shiftright(place, 15).alias("row"), place.bitwiseAND(F.lit(ROW_BITS - 1)).alias("place"))
     # One task joins the bits of a row, so no row is sent more than once.
     rows = places.repartition("row").groupBy("row").agg(F.bitmap_construct_agg("place").alias("bits"))
-    bits = np.zeros((size // _ROW_BITS, _ROW_BITS // 8), "u1")
-    for row in rows.toLocalIterator():
-        bits[row["row"]] = np.frombuffer(row["bits"], "u1")
-    return Marks(bits.ravel())
+    return collected(rows, size)

@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 import numpy as np
 
 from ledgerline.llm import collocations as C
+from ledgerline.llm.marks import marked
 
 
 def expected(rows, least, best, longest=5):
@@ -68,3 +69,20 @@ def test_stripes_merge_in_any_order():
     for phrase, word, n in zip(phrases, words, counts):
         totals[int(phrase), int(word)] += int(n)
     assert dict(totals) == {(int(p), int(w)): int(n) for p, w, n in zip(*whole)}
+
+
+def test_only_phrases_that_may_be_frequent_get_stripes(spark):
+    """Pairs of 60 frequent words: one pair is frequent too, all others are rare."""
+    rng = random.Random(3)
+    words = [f"w{i}" for i in range(60)]
+    rows = [("en", "x y. " + " ".join(rng.sample(words, 60))) for _ in range(50)]
+    docs = spark.createDataFrame(rows + [(None, None), ("en", "")], "lang string, text string").repartition(3)
+    ids = C.WordIds().array("en", [b"x", b"y"] + [word.encode() for word in words])
+    frequent = marked(spark.createDataFrame([(int(i),) for i in ids.view("i8")], "id long"))
+    texts = C._numbered(docs.where("lang = 'en'"), frequent)
+    likely = C.likely_phrases(texts, 2, frequent, 50, 1 << 15)
+    assert likely(C.extended(ids[:1], ids[1:2])).all()
+    rare = C.extended(np.repeat(ids[2:], 60), np.tile(ids[2:], 60))
+    assert likely(rare).sum() < 10
+    stripes = C._stripes(texts, 2, frequent, likely, 1).collect()
+    assert sum(len(row["words"]) // 8 for row in stripes) < 20
