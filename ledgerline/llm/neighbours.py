@@ -25,6 +25,8 @@ TREES = 4
 DEPTH = 5
 SAMPLE = 20_000
 BLOCK = 4096
+# Queries that are ranked at once against a block of vectors.
+QUERIES = 256
 # Vectors without structure need much of the index opened to find nine in ten of the nearest; embeddings
 # with clusters need far less.
 SEARCH_SHARE = 0.55
@@ -82,17 +84,26 @@ class Forest:
         return opened
 
 
-def _best(query_ids, queries, ids, vectors, k: int) -> Iterator[tuple[int, int, float]]:
-    """(query, vector, inner product) of the k best for each query; ties go to smaller ids."""
-    for query_id, query, rough in zip(query_ids, queries, queries @ vectors.T):
-        others = np.flatnonzero(ids != query_id)
-        if len(others) > k:
+def best(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, k: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """(queries, vectors, inner products) of the k best for each query, some queries at a time; ties go to smaller ids."""
+    by_id = np.argsort(ids, kind="stable")
+    ids, vectors = ids[by_id], vectors[by_id]
+    for start in range(0, len(queries), QUERIES):
+        asked, asked_ids = queries[start : start + QUERIES], query_ids[start : start + QUERIES]
+        rough = asked @ vectors.T
+        rough[asked_ids[:, None] == ids] = -np.inf
+        near = rough > -np.inf
+        if len(ids) > k:
             # Fast products may differ in the last bit; whatever is near the border is scored again.
-            border = np.partition(rough[others], len(others) - k)[len(others) - k]
-            others = others[rough[others] >= border - 1e-9 * max(1.0, abs(border))]
-        scores = (vectors[others] * query).sum(axis=1)
-        for i in np.lexsort((ids[others], -scores))[:k]:
-            yield int(query_id), int(ids[others[i]]), float(scores[i])
+            border = np.partition(rough, len(ids) - k, axis=1)[:, len(ids) - k]
+            near &= rough >= (border - 1e-9 * np.maximum(1.0, np.abs(border)))[:, None]
+        rows, columns = np.nonzero(near)
+        # In parts, as copies of one vector are all near the border.
+        parts = [slice(i, i + BLOCK) for i in range(0, len(rows), BLOCK)]
+        scores = np.concatenate([np.zeros(0), *((vectors[columns[part]] * asked[rows[part]]).sum(axis=1) for part in parts)])
+        order = np.lexsort((-scores, rows.astype("u2")))
+        order = order[np.arange(len(rows)) - np.searchsorted(rows, rows) < k]
+        yield asked_ids[rows[order]], ids[columns[order]], scores[order]
 
 
 def nearest_neighbours(
@@ -152,10 +163,10 @@ def nearest_neighbours(
     )
 
     def rank(members: pa.Table, asked: pa.Table) -> pa.Table:
-        found = []
+        found = [(np.zeros(0, "i8"), np.zeros(0, "i8"), np.zeros(0))]
         if members.num_rows and asked.num_rows:
-            found = list(_best(asked["vec_id"].to_numpy(), matrix(asked["embedding"]), members["vec_id"].to_numpy(), matrix(members["embedding"]), k))
-        return pa.table({name: pa.array([x[i] for x in found], kind) for i, (name, kind) in enumerate((("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.float64())))})
+            found += best(asked["vec_id"].to_numpy(), matrix(asked["embedding"]), members["vec_id"].to_numpy(), matrix(members["embedding"]), k)
+        return pa.table([np.concatenate(x) for x in zip(*found)], names=["query_id", "vec_id", "score"])
 
     key = ["leaf", "block", "query_block"]
     found = members.groupBy(*key).cogroup(asked.groupBy(*key)).applyInArrow(rank, result)

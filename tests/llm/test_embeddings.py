@@ -4,7 +4,7 @@ import numpy as np
 
 from ledgerline.llm.components import connected_components
 from ledgerline.llm.embedding_dedup import near_duplicate_embeddings
-from ledgerline.llm.neighbours import nearest_neighbours
+from ledgerline.llm.neighbours import QUERIES, best, nearest_neighbours
 
 SCHEMA = "vec_id long, embedding array<float>, codes string"
 # Vectors without a direction.
@@ -65,6 +65,24 @@ def test_nine_in_ten_are_found_without_searching_all(spark):
     assert 0.9 * len(nearest) <= len(nearest & {(r.query_id, r.vec_id) for r in found}) < len(nearest)
 
 
+def test_many_queries_are_ranked_at_once():
+    """With copies, repeated ids and queries that are in the block themselves."""
+    rng = np.random.default_rng(5)
+    vectors = rng.normal(size=(90, 8))
+    vectors[:40] = vectors[0]
+    ids, asked = rng.permutation(90) // 2, rng.integers(0, 60, 2 * QUERIES + 7)
+    queries = vectors[rng.integers(0, 90, len(asked))]
+    for k in (1, 20, 89, 200):
+        found = list(best(asked, queries, ids, vectors, k))
+        assert len(found) == 3
+        expected = []
+        for query_id, query in zip(asked, queries):
+            scores = (vectors * query).sum(axis=1)
+            order = [i for i in np.lexsort((ids, -scores)) if ids[i] != query_id][:k]
+            expected += [(query_id, ids[i], scores[i]) for i in order]
+        assert [row for part in found for row in zip(*part)] == expected
+
+
 def test_long_chain_is_one_component(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(300)] + [(1000, 1001)], "a long, b long")
     got = {r.id: r.component for r in connected_components(links).collect()}
