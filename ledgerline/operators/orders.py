duplicate_order_ids: send two short rows a line instead of three

Symptom: Over 1.6 million lines (0.04 GB of Parquet) 139 MB were shuffled.
Evidence: Counting two distinct columns beside all rows made Spark expand each line to three rows; 4.7 million rows and 93 MB went through the first shuffle, over half of that being 256-bit digests of texts.
Fix: Count occurrences with the distinct texts, so that a line gives two rows, and keep 128 bits of each digest. Values are still made distinct across all tasks before they meet at their order id.
Effect: at 1 GB of input CPU 854 -> 614 s, shuffle 1.59 -> 1.04 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.44 GB, longest task 44 -> 33 s, peak JVM execution memory of a task 805 -> 738 MB; at 6 GB of input CPU 3207 -> 2360 s, shuffle 9.69 -> 6.35 GB, spill 5.43 -> 0.00 GB, read 2.63 -> 2.63 GB, longest task 80 -> 54 s, peak JVM execution memory of a task 1141 -> 805 MB; with hot keys, at 1 GB of input CPU 631 -> 771 s, shuffle 1.61 -> 1.05 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.44 GB, longest task 32 -> 42 s, peak JVM execution memory of a task 805 -> 738 MB.

@@ -138,18 +138,21 @@ def status_inventory(order_lines: DataFrame) -> DataFrame:
 def duplicate_order_ids(order_lines: DataFrame) -> DataFrame:
     """Order ids on two or more raw rows; `versions` counts distinct line texts among them.
 
-    Partial aggregation runs before the shuffle, so a reused id costs one row
-    per task and distinct text, not one per line; texts travel as digests.
+    Each line gives its text, with the number of its occurrences, and its dataset. These are
+    made distinct before they meet at their order id, so a much reused id is no burden to one
+    task. Texts travel as the first 128 bits of their SHA-256 digest.
     """
     decoded = decode_lines(order_lines, keep=("dataset_id",))
     rows = decoded.where(~F.col("blank") & F.col("order_id").isNotNull())
+    text = F.substring(F.unhex(F.sha2("line", 256)), 1, 16)
+    values = F.array(
+        F.struct(text.alias("text"), F.lit(None).cast("string").alias("dataset"), F.lit(1).alias("n")),
+        F.struct(F.lit(None).cast("binary").alias("text"), F.col("dataset_id").alias("dataset"), F.lit(0).alias("n")),
+    )
+    distinct = rows.select("order_id", F.inline(values)).groupBy("order_id", "text", "dataset").agg(F.sum("n").alias("n"))
     return (
-        rows.groupBy("order_id")
-        .agg(
-            F.count(F.lit(1)).alias("occurrences"),
-            F.count_distinct(F.unhex(F.sha2("line", 256))).alias("versions"),
-            F.count_distinct("dataset_id").alias("datasets"),
-        )
+        distinct.groupBy("order_id")
+        .agg(F.sum("n").alias("occurrences"), F.count("text").alias("versions"), F.count("dataset").alias("datasets"))
         .where(F.col("occurrences") >= 2)
     )
 

@@ -1,6 +1,7 @@
 import pytest
 
 from ledgerline.operators import order_sql as S
+from ledgerline.operators.orders import duplicate_order_ids
 from ledgerline.plans import orders as P
 
 from .oracle import assert_same
@@ -32,3 +33,13 @@ CASES = [
 def test_order_queries_match_sql(spark, request, folder, job, sql):
     tables = request.getfixturevalue(folder)
     assert_same(job(spark, tables), tables, sql)
+
+
+def test_reused_order_ids_send_two_rows_a_line(spark):
+    """Lines made up for the test: copies, a second version, no dataset, no id, no text, and an id that occurs once."""
+    a, b, once, no_id = '{"order_id":"a"}', '{"order_id":"b"}', '{"order_id":"c"}', '{"order_id":null}'
+    rows = [("x", a), ("x", a), ("y", a), (None, a + " "), (None, b), (None, b), ("x", once), ("x", no_id), ("x", no_id), ("x", None), ("x", " "), ("x", "b")]
+    found = duplicate_order_ids(spark.createDataFrame(rows, "dataset_id string, line string"))
+    assert sorted(tuple(row) for row in found.collect()) == [("a", 4, 2, 2), ("b", 2, 1, 0)]
+    plan = found._jdf.queryExecution().toString()
+    assert "Expand" not in plan and plan.split("Optimized Logical Plan")[1].split("Physical Plan")[0].count("Aggregate") == 2
